@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.durations import duration_seconds, duration_valid
 from tallyspark.operators import broadcast as B
 from tallyspark.operators.graph import connected_components
 from tallyspark.sources.tables import load_table
@@ -287,3 +288,112 @@ SELECT node AS LogIdentifierID, group_id,
     CAST(COUNT(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size
 FROM comp
 """
+
+
+# --- deliveries of delimited files ---------------------------------------------------------
+
+# Declared column types of delivered broadcast log files, in file order.
+BROADCAST_LOG_TYPES: dict[str, str] = {
+    "BroadcastLogID": "bigint",
+    "LogServiceID": "bigint",
+    "LogDate": "date",
+    "SequenceNO": "bigint",
+    "AudienceTargetAgeID": "bigint",
+    "CategoryID": "bigint",
+    "ClosedCaptionID": "bigint",
+    "CountryOfOriginID": "bigint",
+    "ProgramClassID": "bigint",
+    "Duration": "string",
+    "StartTime": "string",
+    "EndTime": "string",
+    "LogEntryDate": "date",
+    "ProductionNO": "string",
+    "ProgramTitle": "string",
+}
+
+# Declared column types of a delivered call-sign file.
+CALL_SIGN_TYPES: dict[str, str] = {
+    "LogIdentifierID": "string",
+    "UndertakingNO": "bigint",
+    "Undertaking_Name": "string",
+}
+
+
+def _typed(name: str, kind: str):
+    raw = F.col(name)
+    if kind == "date":
+        return F.try_to_date(raw, "yyyy-MM-dd")
+    if kind == "string":
+        return raw
+    return raw.try_cast(kind)
+
+
+def ingest_broadcast_logs(
+    spark: SparkSession, path: str, output_path: str, quarantine_path: str, sep: str = "|"
+) -> DataFrame:
+    """Load delivered broadcast log files under the declared schema.
+
+    Every column is read as text and typed with ``try_cast``; a row is valid when its
+    BroadcastLogID, LogServiceID and LogDate are present and well typed and its Duration has
+    two-digit hours, minutes and seconds. Invalid rows go, as delivered, with a reason to
+    ``quarantine_path``; valid rows, typed and with duration_seconds, replace ``output_path`` as
+    Parquet partitioned by LogDate. Returns the stored valid rows.
+    """
+    from tallyspark.sources.delimited import read_delimited_as_text, read_header, require_columns
+
+    header = read_header(spark, path, sep=sep)
+    require_columns(header, list(BROADCAST_LOG_TYPES), path)
+    raw = read_delimited_as_text(spark, path, header, sep=sep)
+    typed = raw.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in ("BroadcastLogID", "LogServiceID", "LogDate")],
+        *[_typed(c, t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],
+    )
+
+    def bad(c: str):
+        return F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
+
+    reason = (
+        F.when(F.col("_raw_BroadcastLogID").isNull(), "BroadcastLogID missing")
+        .when(bad("BroadcastLogID"), "BroadcastLogID not a number")
+        .when(F.col("_raw_LogServiceID").isNull(), "LogServiceID missing")
+        .when(bad("LogServiceID"), "LogServiceID not a number")
+        .when(F.col("_raw_LogDate").isNull(), "LogDate missing")
+        .when(bad("LogDate"), "LogDate not a yyyy-MM-dd date")
+        .when(~duration_valid("Duration"), "Duration not HH:MM:SS")
+    )
+    checked = typed.withColumn("reason", reason)
+    checked.where(F.col("reason").isNotNull()).select(
+        "reason", *[F.col(f"_raw_{c}").alias(c) for c in ("BroadcastLogID", "LogServiceID", "LogDate")], "Duration"
+    ).write.mode("overwrite").parquet(quarantine_path)
+    valid = checked.where(F.col("reason").isNull()).select(
+        *BROADCAST_LOG_TYPES, duration_seconds("Duration").alias("duration_seconds")
+    )
+    valid.write.mode("overwrite").partitionBy("LogDate").parquet(output_path)
+    stored = spark.read.parquet(output_path)
+    return stored.select(
+        *[F.col(c).cast(t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],
+        F.col("duration_seconds").cast("int"),
+    )
+
+
+def ingest_call_signs(spark: SparkSession, path: str, quote: str = "$", sep: str = ",") -> DataFrame:
+    """Read a delivered call-sign file: header line, optional byte-order mark, custom quote.
+
+    Fails when a declared column is missing from the header. Text keeps its exact content,
+    outer spaces included.
+    """
+    from tallyspark.sources.delimited import read_delimited_as_text, read_header, require_columns
+
+    header = read_header(spark, path, sep=sep, quote=quote)
+    require_columns(header, list(CALL_SIGN_TYPES), path)
+    raw = read_delimited_as_text(spark, path, header, sep=sep, quote=quote)
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in CALL_SIGN_TYPES.items()])
+
+
+BROADCAST_LOGS_CSV_INGEST_SQL = f"""
+SELECT *, {DURATION_SECONDS_SQL_EXPR} AS duration_seconds FROM broadcast_logs
+WHERE BroadcastLogID IS NOT NULL AND LogServiceID IS NOT NULL AND LogDate IS NOT NULL
+  AND regexp_matches(Duration, '(?s)^[0-9]{{2}}.[0-9]{{2}}.[0-9]{{2}}')
+"""
+
+CALL_SIGNS_CSV_INGEST_SQL = "SELECT LogIdentifierID, UndertakingNO, Undertaking_Name FROM call_signs"
