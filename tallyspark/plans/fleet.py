@@ -261,3 +261,9 @@ SELECT date, serial_number, model, capacity_bytes, failure, smart_1_normalized,
     smart_9_raw, smart_187_raw, smart_194_raw, smart_197_raw
 FROM drive_days
 """
+
+DRIVE_FAILURE_STREAM_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT date, serial_number, model, failure FROM drive_days)
+SELECT date, model, CAST(COUNT(*) AS BIGINT) AS drive_days, CAST(COUNT(*) FILTER (WHERE failure = 1) AS BIGINT) AS failures
+FROM d GROUP BY date, model
+"""
