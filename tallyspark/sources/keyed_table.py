@@ -44,21 +44,22 @@ def merge_by_key(
     rows = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     stored = _exists(spark, path)
     if stored is None:
-        pick(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        pick(rows).select(*rows.columns).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     stored = stored.select(*rows.columns)
     touched = rows.select(BUCKET).distinct()
-    current = stored.join(touched, BUCKET, "left_semi")
-    merged = pick(current.unionByName(rows))
-    changed_buckets = merged.subtract(current).select(BUCKET).distinct()
-    replacement = merged.join(changed_buckets, BUCKET, "left_semi")
+    current = stored.join(touched, BUCKET, "left_semi").select(*rows.columns)
+    merged = pick(current.unionByName(rows)).select(*rows.columns)
+    # At most ``buckets`` small integers come back to the driver.
+    changed = [r[0] for r in merged.subtract(current).select(BUCKET).distinct().collect()]
+    if not changed:
+        return
+    replacement = merged.where(F.col(BUCKET).isin(changed))
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     replacement.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    if staged.limit(1).count() == 0:
-        return
     (
-        staged.select(*rows.columns)
+        spark.read.parquet(staging)
+        .select(*rows.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
