@@ -3,8 +3,10 @@
 Nodes are linked through hubs: two nodes that belong to the same hub are connected. Working on
 node-hub memberships (a star per hub) instead of node-node pairs keeps the edge count linear in
 the memberships even when one hub holds a large share of the nodes. Each round is two grouped
-minimums with map-side partial aggregation; the number of rounds is bounded by the diameter of
-the node-hub graph, and labels are checkpointed every round so the lineage stays short.
+minimums with map-side partial aggregation followed by one pointer-jumping step (a node takes
+the label of its label), which halves the remaining distance to the component minimum, so the
+number of rounds grows with the logarithm of the diameter rather than with the diameter.
+Labels are checkpointed every round so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -29,13 +31,21 @@ def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: i
     for _ in range(max_rounds):
         hub_label = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = links.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
+        proposed = labels.join(offered, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            F.col("label").alias("old"),
+        )
+        # Pointer jumping: every label is itself a node of the component with a label no larger.
+        jumps = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
         updated = (
-            labels.join(offered, "node", "left")
+            proposed.join(jumps, "label", "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"),
+                F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"),
+                "old",
             )
+            .withColumn("moved", F.col("label") < F.col("old"))
             .checkpoint()
         )
         moved = updated.where(F.col("moved")).limit(1).count()
