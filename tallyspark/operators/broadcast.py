@@ -4,11 +4,12 @@ The fact table is ``broadcast_logs`` (one row per aired segment). ``log_identifi
 channel service to its call signs, ``program_classes`` and ``category_codes`` are code tables and
 ``call_signs`` names the owner of each call sign.
 
-Every job that ends per call sign or per class first aggregates the fact table per
-``(LogServiceID, ProgramClassID)``.  That partial aggregate runs map-side, so the shuffle carries
-at most services x classes rows whatever the size of the logs, a hot service cannot overload a
-task, and the joins to the link and code tables work on that small table instead of the facts.
-Sums are distributive, so the result is the same as joining every log row first.
+Every job that ends per call sign or per class first aggregates the fact table per service (or
+per service and class), with the fixed-size class code table looked up map-side. The partial
+aggregate runs before the shuffle, so the shuffle carries at most services x classes rows per
+task whatever the size of the logs, a hot service cannot overload a task, and the join to the
+link table works on that small table instead of the facts. Sums are distributive, so the result
+is the same as joining every log row first.
 """
 
 from __future__ import annotations
@@ -82,8 +83,15 @@ def _weight_of(code: Column, weights: Mapping[str, float]) -> Column:
 
 
 def _service_totals(logs: DataFrame, classes: DataFrame, commercial: Column) -> DataFrame:
-    per_class = service_class_airtime(logs).join(class_codes(classes), "ProgramClassID", "left")
-    return per_class.groupBy("LogServiceID").agg(
+    """Per service: summed ``commercial`` seconds and all valid seconds.
+
+    The class code table has a fixed, small size, so it is broadcast and looked up map-side;
+    the logs then go through a single partial aggregate per service before the only shuffle.
+    """
+    coded = logs.select(
+        "LogServiceID", "ProgramClassID", duration_seconds("Duration").alias("duration")
+    ).join(F.broadcast(class_codes(classes)), "ProgramClassID", "left")
+    return coded.groupBy("LogServiceID").agg(
         F.sum(commercial).alias("duration_commercial"),
         F.sum("duration").alias("duration_total"),
     )

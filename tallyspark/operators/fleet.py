@@ -35,11 +35,15 @@ NUMERIC_COLUMNS: tuple[str, ...] = (
 
 
 def dedup_drive_days(drive_days: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per (date, serial_number), narrowed to ``columns`` (plus the two keys)."""
+    """One row per (date, serial_number), narrowed to ``columns`` (plus the two keys).
+
+    Copies agree on every column, so a distinct over the narrowed columns keeps exactly one row
+    per key; it runs as a hash aggregate with map-side partial de-duplication.
+    """
     if columns is not None:
         keep = ["date", "serial_number"] + [c for c in columns if c not in ("date", "serial_number")]
         drive_days = drive_days.select(*keep)
-    return drive_days.dropDuplicates(["date", "serial_number"])
+    return drive_days.distinct()
 
 
 def distinct_rows(drive_days: DataFrame) -> DataFrame:
