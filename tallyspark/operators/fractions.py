@@ -57,19 +57,26 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _combine_batch(nums: pd.Series, dens: pd.Series) -> pd.DataFrame:
-    """Add the partial sums of each batch exactly; fail when the result exceeds 64 bits."""
+def _combine_batch(nums: pd.Series, dens: pd.Series, unusable: pd.Series) -> pd.DataFrame:
+    """Add the partial sums of each batch exactly; null for batches with an unusable fraction.
+
+    Fails when a sum does not fit in 64-bit integers.
+    """
     from fractions import Fraction
 
     lo, hi = -(2**63), 2**63 - 1
     out_n, out_d = [], []
-    for ns, ds in zip(nums, dens):
+    for ns, ds, bad in zip(nums, dens, unusable):
+        if bad:
+            out_n.append(None)
+            out_d.append(None)
+            continue
         total = sum((Fraction(int(a), int(b)) for a, b in zip(ns, ds)), Fraction(0))
         if not (lo <= total.numerator <= hi and total.denominator <= hi):
             raise ArithmeticError(f"fraction sum {total} does not fit in 64-bit integers")
         out_n.append(total.numerator)
         out_d.append(total.denominator)
-    return pd.DataFrame({"num": out_n, "den": out_d})
+    return pd.DataFrame({"num": pd.array(out_n, dtype="Int64"), "den": pd.array(out_d, dtype="Int64")})
 
 
 def batch_sums(fractions: DataFrame) -> DataFrame:
@@ -94,12 +101,6 @@ def batch_sums(fractions: DataFrame) -> DataFrame:
         F.collect_list("den").alias("dens"),
     )
     combine = pandas_udf(_combine_batch, "struct<num:bigint, den:bigint>")
-    usable = per_batch.where(F.col("unusable") == 0).withColumn("total", combine("nums", "dens"))
-    unusable = per_batch.where(F.col("unusable") > 0)
-    return usable.select(
+    return per_batch.withColumn("total", combine("nums", "dens", F.col("unusable") > 0)).select(
         "batch_id", "fractions", F.col("total.num").alias("num"), F.col("total.den").alias("den")
-    ).unionByName(
-        unusable.select(
-            "batch_id", "fractions", F.lit(None).cast("bigint").alias("num"), F.lit(None).cast("bigint").alias("den")
-        )
     )
