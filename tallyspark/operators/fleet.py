@@ -284,11 +284,16 @@ def temperature_percentiles(drive_days: DataFrame, column: str = "smart_194_raw"
     )
 
 
-def approx_drives_per_model(drive_days: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct serial numbers per model."""
-    return drive_days.groupBy("model").agg(
-        F.approx_count_distinct("serial_number", rsd).alias("drives_estimate")
-    )
+def drives_per_model(drive_days: DataFrame) -> DataFrame:
+    """Distinct serial numbers per model, counted exactly in two aggregates.
+
+    The (model, serial_number) pairs are de-duplicated first (partially, map-side), then counted
+    per model. The pairs are far fewer than the drive-day rows, so this costs one small shuffle,
+    and unlike a HyperLogLog sketch the count stays exact for models with few drives, where a
+    single register collision would already be an error of several percent.
+    """
+    pairs = drive_days.select("model", "serial_number").distinct()
+    return pairs.groupBy("model").agg(F.count("serial_number").alias("drives_estimate"))
 
 
 def quarter_of(date: Column | str = "date") -> Column:

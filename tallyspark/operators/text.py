@@ -102,9 +102,14 @@ def words_per_book(words: DataFrame) -> DataFrame:
     return per_book.withColumn("book_share", (F.col("count") / total).cast("double"))
 
 
-def approx_distinct_words(words: DataFrame, key: str = "book_id", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words per ``key`` (relative standard deviation ``rsd``)."""
-    return words.groupBy(key).agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+def distinct_words(words: DataFrame, key: str = "book_id") -> DataFrame:
+    """Vocabulary size per ``key``: distinct words, counted exactly in two aggregates.
+
+    (key, word) pairs are de-duplicated with map-side partial aggregation and then counted, so
+    a large book spreads over many tasks; the count is exact, which a sketch cannot promise for
+    small books.
+    """
+    return words.select(key, "word").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_words"))
 
 
 def book_line_profile(lines: DataFrame) -> DataFrame:

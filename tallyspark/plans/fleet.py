@@ -119,8 +119,8 @@ def drive_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_drives_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct drives per model."""
-    return FL.approx_drives_per_model(_drives(spark, tables_dir))
+    """Number of distinct drives per model (counted exactly)."""
+    return FL.drives_per_model(_drives(spark, tables_dir))
 
 
 def drive_days_by_quarter_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,3 +267,7 @@ WITH d AS (SELECT DISTINCT date, serial_number, model, failure FROM drive_days)
 SELECT date, model, CAST(COUNT(*) AS BIGINT) AS drive_days, CAST(COUNT(*) FILTER (WHERE failure = 1) AS BIGINT) AS failures
 FROM d GROUP BY date, model
 """
+
+APPROX_DRIVES_PER_MODEL_SQL = """
+SELECT model, CAST(COUNT(DISTINCT serial_number) AS BIGINT) AS drives_estimate FROM drive_days GROUP BY model
+"""

@@ -67,8 +67,8 @@ def book_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size of each book."""
-    return T.approx_distinct_words(_words(spark, tables_dir, keep=["book_id"]))
+    """Vocabulary size of each book (counted exactly)."""
+    return T.distinct_words(_words(spark, tables_dir, keep=["book_id"]))
 
 
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
@@ -130,3 +130,7 @@ SELECT book_id, CAST(COUNT(*) AS BIGINT) AS lines,
     MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
 FROM novel_lines GROUP BY book_id
 """
+
+DISTINCT_WORDS_PER_BOOK_SQL = f"""
+SELECT book_id, CAST(COUNT(DISTINCT word) AS BIGINT) AS distinct_words FROM ({LINE_TOKENS_SQL}) GROUP BY book_id
+"""

@@ -65,3 +65,18 @@ def test_batch_sum_overflow_fails(spark):
     rows = [(1, 1, [big, 1]), (2, 1, [big, 1]), (3, 1, [big, 1])]
     with pytest.raises(Exception):
         FO.batch_sums(frame(spark, rows)).collect()
+
+
+def test_batch_sums_on_sample_table(spark, small_dir):
+    from tallyspark.plans.fractions import fraction_batch_sum
+    from tallyspark.sources.tables import load_table
+
+    rows = load_table(spark, small_dir, "fractions").collect()
+    want = {}
+    for r in rows:
+        count, total, ok = want.get(r["batch_id"], (0, Fraction(0), True))
+        f = r["frac"]
+        usable = f is not None and len(f) == 2 and None not in f and f[1] != 0
+        want[r["batch_id"]] = (count + 1, total + Fraction(f[0], f[1]) if usable else total, ok and usable)
+    got = {r["batch_id"]: (r["fractions"], r["num"], r["den"]) for r in fraction_batch_sum(spark, small_dir).collect()}
+    assert got == {b: (c, t.numerator if ok else None, t.denominator if ok else None) for b, (c, t, ok) in want.items()}

@@ -31,6 +31,8 @@ CASES = [
     (text.words_per_book, text.WORDS_PER_BOOK_SQL),
     (text.line_tokens, text.LINE_TOKENS_SQL),
     (text.book_line_profile, text.BOOK_LINE_PROFILE_SQL),
+    (text.approx_distinct_words_per_book, text.DISTINCT_WORDS_PER_BOOK_SQL),
+    (fleet.approx_drives_per_model, fleet.APPROX_DRIVES_PER_MODEL_SQL),
     (fleet.drive_reliability_summary, fleet.RELIABILITY_SUMMARY_SQL),
     (fleet.most_reliable_drives, fleet.MOST_RELIABLE_DRIVES_SQL),
     (fleet.reliable_drives_for_capacities, fleet.RELIABLE_DRIVES_FOR_CAPACITIES_SQL),

@@ -87,6 +87,6 @@ def test_approx_distinct_is_close(spark):
     df = spark.createDataFrame(rows, "line_id long, book_id long, line_no int, value string")
     words = T.tokens(df, keep=["book_id"])
     exact = {r["book_id"]: r["n"] for r in words.groupBy("book_id").agg(F.countDistinct("word").alias("n")).collect()}
-    approx = {r["book_id"]: r["distinct_words"] for r in T.approx_distinct_words(words).collect()}
+    approx = {r["book_id"]: r["distinct_words"] for r in T.distinct_words(words).collect()}
     for book, n in exact.items():
         assert abs(approx[book] - n) <= 0.05 * n
