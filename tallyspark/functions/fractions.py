@@ -7,6 +7,8 @@ which Spark has no function for, is an Arrow-batched pandas UDF over whole colum
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,15 +55,16 @@ def validity_class(frac: Column | str) -> Column:
     )
 
 
-def _gcd_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    import numpy as np
+def _gcd_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    import numpy as np  # loaded once per task, before the batch loop
 
-    return pd.Series(np.gcd(a.to_numpy(dtype="int64"), b.to_numpy(dtype="int64")))
+    for a, b in batches:
+        yield pd.Series(np.gcd(a.to_numpy(dtype="int64"), b.to_numpy(dtype="int64")))
 
 
 def gcd(a: Column, b: Column) -> Column:
     """Greatest common divisor of two non-null bigint columns, batch by batch (gcd(0, b) = |b|)."""
-    return pandas_udf(_gcd_batch, "bigint")(a, b)
+    return pandas_udf(_gcd_batches, "bigint")(a, b)
 
 
 def to_double(frac: Column | str) -> Column:

@@ -120,7 +120,9 @@ def undertaking_channel_groups(spark: SparkSession, tables_dir: str) -> DataFram
             F.concat(F.lit("undertaking:"), F.col("UndertakingNO").cast("string")).alias("hub"),
         )
     )
-    nodes = memberships.select("node")
+    nodes = ids.select(F.col("LogIdentifierID").alias("node")).union(
+        owners.select(F.col("LogIdentifierID").alias("node"))
+    ).distinct()
     groups = connected_components(memberships, nodes)
     return groups.select(
         F.col("node").alias("LogIdentifierID"),

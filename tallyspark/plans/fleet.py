@@ -134,18 +134,21 @@ def store_model_summary(
 ) -> DataFrame:
     """Register the fleet rows as a view, store the per-model summary as a named Parquet table.
 
-    The summary is computed in SQL over the view; the table is created or replaced at
-    ``location``. Returns the rows read back from the stored table.
+    The summary is a SQL statement over the view (a CTE de-duplicates the drive-days first);
+    the table is created or replaced at ``location``. Returns the rows read back from the
+    stored table.
     """
     drive_days.createOrReplaceTempView(view_name)
-    summary = spark.sql(
+    spark.sql(
         f"""
+        CREATE OR REPLACE TEMP VIEW `{view_name}_summary` AS
+        WITH days AS (SELECT DISTINCT date, serial_number, model, failure FROM `{view_name}`)
         SELECT model, COUNT(*) AS drive_days, COUNT_IF(failure = 1) AS failures,
                CAST(COUNT_IF(failure = 1) AS DOUBLE) / COUNT(*) AS failure_rate
-        FROM (SELECT DISTINCT date, serial_number, model, failure FROM `{view_name}`)
-        GROUP BY model
+        FROM days GROUP BY model
         """
     )
+    summary = spark.table(f"{view_name}_summary")
     summary.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table_name)
     return spark.table(table_name)
 
