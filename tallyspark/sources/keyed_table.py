@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,17 @@ def merge_by_key(
     stored = stored.select(*rows.columns)
     touched = rows.select(BUCKET).distinct()
     current = stored.join(touched, BUCKET, "left_semi").select(*rows.columns)
-    merged = pick(current.unionByName(rows)).select(*rows.columns)
-    # At most ``buckets`` small integers come back to the driver.
-    changed = [r[0] for r in merged.subtract(current).select(BUCKET).distinct().collect()]
-    if not changed:
-        return
-    replacement = merged.where(F.col(BUCKET).isin(changed))
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    replacement.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    # ``merged`` covers only the touched buckets and feeds two jobs, so it is cached between them.
+    merged = pick(current.unionByName(rows)).select(*rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most ``buckets`` small integers come back to the driver.
+        changed = [r[0] for r in merged.subtract(current).select(BUCKET).distinct().collect()]
+        if not changed:
+            return
+        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        merged.where(F.col(BUCKET).isin(changed)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    finally:
+        merged.unpersist()
     (
         spark.read.parquet(staging)
         .select(*rows.columns)

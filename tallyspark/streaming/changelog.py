@@ -27,3 +27,13 @@ def read_current(spark: SparkSession, table_path: str, keys: Sequence[str]) -> D
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table_path: str, keys: Sequence[str], output_path: str) -> DataFrame:
+    """Write the current value of every key to ``output_path`` as one plain Parquet table.
+
+    A maintenance step for long-running jobs: readers can switch to the compacted table, and a
+    new change log can start from it. The change log itself is left untouched.
+    """
+    read_current(spark, table_path, keys).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)

@@ -36,6 +36,7 @@ def test_call_signs_missing_column_fails(spark, workdir):
 
 
 def test_broadcast_delivery_quarantines_bad_rows(spark, workdir):
+    # Invented delivery rows, some malformed on purpose.
     header = "BroadcastLogID|LogServiceID|LogDate|SequenceNO|AudienceTargetAgeID|CategoryID|ClosedCaptionID|CountryOfOriginID|ProgramClassID|Duration|StartTime|EndTime|LogEntryDate|ProductionNO|ProgramTitle"
     rows = [
         "1|10|2022-07-01|1|||||301|00:01:00.0000000|06:00:00|06:01:00|2022-07-02|P1|Title",

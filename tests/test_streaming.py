@@ -44,3 +44,37 @@ def test_drive_stream_drops_repeats_across_batches(spark, workdir):
     assert got == {(d, "M"): (3, 1), (d + dt.timedelta(days=1), "M"): (1, 0)}
     batch = FL.dedup_drive_days(spark.createDataFrame(rows, schema))
     assert batch.count() == 4
+
+
+def test_bounded_lateness_drops_rows_older_than_the_watermark(spark, workdir):
+    d = dt.date(2022, 7, 1)
+    schema = "date date, serial_number string, model string, capacity_bytes long, failure int"
+    src = f"{workdir}/src"
+    chunks = [
+        [(d, "s1", "M", 1, 0)],
+        [(d + dt.timedelta(days=40), "s1", "M", 1, 0)],   # moves the watermark past day 1
+        [(d + dt.timedelta(days=1), "s2", "M", 1, 1)],     # too late by then
+        [(d + dt.timedelta(days=40), "s1", "M", 1, 0)],    # repeat inside the window
+    ]
+    for chunk in chunks:  # one run per arriving file, so the arrival order is fixed
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(src)
+        result = jobs.drive_failure_stream_counts(
+            spark, src, f"{workdir}/counts", f"{workdir}/ckpt", 1, max_lateness="7 days"
+        )
+    got = {(r["date"], r["model"]): (r["drive_days"], r["failures"]) for r in result.collect()}
+    assert got[(d, "M")] == (1, 0) and got[(d + dt.timedelta(days=40), "M")] == (1, 0)
+    assert (d + dt.timedelta(days=1), "M") not in got
+
+
+def test_compacted_change_log_equals_current_state(spark, workdir):
+    from tallyspark.streaming.changelog import compact, read_current, write_batch
+
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long")
+    second = spark.createDataFrame([("a", 3)], "word string, count long")
+    write_batch(first, 0, f"{workdir}/log")
+    write_batch(second, 1, f"{workdir}/log")
+    write_batch(second, 1, f"{workdir}/log")  # a replayed batch replaces its own folder
+    current = {r["word"]: r["count"] for r in read_current(spark, f"{workdir}/log", ["word"]).collect()}
+    assert current == {"a": 3, "b": 1}
+    compacted = {r["word"]: r["count"] for r in compact(spark, f"{workdir}/log", ["word"], f"{workdir}/c").collect()}
+    assert compacted == current
