@@ -331,3 +331,33 @@ def channels_with_logs(logs: DataFrame, identifiers: DataFrame) -> DataFrame:
     return primary_call_signs(identifiers).join(services, "LogServiceID", "left_semi").select(
         "LogIdentifierID", "LogServiceID"
     )
+
+
+def category_codes(categories: DataFrame) -> DataFrame:
+    """CategoryID with its code and English description."""
+    return categories.select(
+        "CategoryID", "CategoryCD", F.col("EnglishDescription").alias("Category_Description")
+    )
+
+
+def category_airtime_by_channel(logs: DataFrame, identifiers: DataFrame, categories: DataFrame) -> DataFrame:
+    """Airtime and log rows per primary call sign and CategoryID, with the category's code.
+
+    The logs are reduced per (service, category) before they meet the call signs; the category
+    table is a fixed-size code table and is broadcast. Unknown and null ids keep their rows
+    with a null code and description.
+    """
+    per_service = logs.groupBy("LogServiceID", "CategoryID").agg(
+        F.sum(duration_seconds("Duration")).alias("airtime"), F.count(F.lit(1)).alias("rows")
+    )
+    joined = per_service.join(primary_call_signs(identifiers), "LogServiceID").join(
+        F.broadcast(category_codes(categories)), "CategoryID", "left"
+    )
+    return joined.select(
+        "LogIdentifierID",
+        "CategoryID",
+        "CategoryCD",
+        "Category_Description",
+        F.coalesce("airtime", F.lit(0)).cast("long").alias("airtime_seconds"),
+        F.col("rows").cast("long").alias("log_rows"),
+    )

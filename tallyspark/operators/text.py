@@ -123,3 +123,25 @@ def book_line_profile(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
     )
+
+
+def top_word_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Per book, the ``n`` most frequent pairs of adjacent kept words within a line.
+
+    Adjacent means consecutive among a line's kept words (empty pieces between them do not
+    break a pair). The pairing window is partitioned by line, so it is bounded by the words of
+    one line; the per-book limit is a row number filtered to ``n``, which Spark also applies
+    to each map partition before the shuffle.
+    """
+    words = line_tokens(lines)
+    by_line = Window.partitionBy("line_id").orderBy("position")
+    pairs = words.select("book_id", F.col("word").alias("first"), F.lead("word").over(by_line).alias("second"))
+    counts = pairs.where(F.col("second").isNotNull()).groupBy("book_id", "first", "second").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("book_id").orderBy(F.col("count").desc(), F.col("first"), F.col("second"))
+    )
+    return counts.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "book_id", F.col("rank").cast("int").alias("rank"), "first", "second", "count"
+    )

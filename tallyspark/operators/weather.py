@@ -273,3 +273,29 @@ def deciles_per_station(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     return per.select("stn", "readings", F.posexplode("q").alias("i", "value")).select(
         "stn", (F.col("i") + 1).cast("int").alias("decile"), "readings", "value"
     )
+
+
+def freezing_streaks(clean: DataFrame, freezing: float = 32.0) -> DataFrame:
+    """Per (stn, wban, year): days below freezing and the longest run of consecutive calendar
+    days below freezing, with the first day of that run (the earliest if several tie).
+
+    Gaps and islands: among a station-year's freezing days in date order, the day number minus
+    the row number is constant within a run of consecutive days. The window is partitioned by
+    station and year, so it holds at most 366 rows.
+    """
+    cold = clean.where(F.col("temp") < freezing).select("stn", "wban", "year", reading_date().alias("day"))
+    cold = cold.where(F.col("day").isNotNull()).distinct()
+    w = Window.partitionBy("stn", "wban", "year").orderBy("day")
+    islands = cold.withColumn("island", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("stn", "wban", "year", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("start")
+    )
+    return runs.groupBy("stn", "wban", "year").agg(
+        F.sum("length").alias("freezing_days"),
+        F.max(F.struct(F.col("length"), F.date_diff(F.lit("9999-12-31").cast("date"), F.col("start")).alias("_earlier"), F.col("start"))).alias("best"),
+    ).select(
+        "stn", "wban", "year",
+        F.col("freezing_days").cast("long").alias("freezing_days"),
+        F.col("best.length").cast("long").alias("longest_streak"),
+        F.col("best.start").alias("streak_start"),
+    )

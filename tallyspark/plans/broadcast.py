@@ -107,6 +107,12 @@ def channels_with_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.channels_with_logs(logs, ids)
 
 
+def category_airtime_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airtime per primary call sign and program category."""
+    logs, ids, _ = _star(spark, tables_dir)
+    return B.category_airtime_by_channel(logs, ids, load_table(spark, tables_dir, "category_codes"))
+
+
 def undertaking_channel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ownership clusters of call signs linked by shared services or shared undertakings."""
     ids = load_table(spark, tables_dir, "log_identifiers")
@@ -245,6 +251,14 @@ FROM signs s CROSS JOIN days d
 LEFT JOIN daily y ON y.LogServiceID = s.LogServiceID AND y.LogDate = d.LogDate
 """
 
+CATEGORY_AIRTIME_BY_CHANNEL_SQL = f"""
+SELECT p.LogIdentifierID, l.CategoryID, c.CategoryCD, c.EnglishDescription AS Category_Description,
+    CAST(COALESCE(SUM({DURATION_SECONDS_SQL_EXPR}), 0) AS BIGINT) AS airtime_seconds, CAST(COUNT(*) AS BIGINT) AS log_rows
+FROM broadcast_logs l JOIN log_identifiers p ON l.LogServiceID = p.LogServiceID AND p.PrimaryFG = 1
+LEFT JOIN category_codes c ON l.CategoryID = c.CategoryID
+GROUP BY p.LogIdentifierID, l.CategoryID, c.CategoryCD, c.EnglishDescription
+"""
+
 LONGEST_SEGMENTS_SQL = f"""
 SELECT BroadcastLogID, LogServiceID, LogDate, ProgramTitle, duration_seconds
 FROM (SELECT *, {DURATION_SECONDS_SQL_EXPR} AS duration_seconds FROM broadcast_logs)

@@ -71,6 +71,11 @@ def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str) -> Data
     return T.distinct_words(_words(spark, tables_dir, keep=["book_id"]))
 
 
+def top_word_pairs_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent adjacent word pairs of each book."""
+    return T.top_word_pairs(load_table(spark, tables_dir, "novel_lines"))
+
+
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
 
 LINE_TOKENS_SQL = """
@@ -134,3 +139,15 @@ FROM novel_lines GROUP BY book_id
 DISTINCT_WORDS_PER_BOOK_SQL = f"""
 SELECT book_id, CAST(COUNT(DISTINCT word) AS BIGINT) AS distinct_words FROM ({LINE_TOKENS_SQL}) GROUP BY book_id
 """
+
+TOP_WORD_PAIRS_PER_BOOK_SQL = f"""
+WITH t AS ({LINE_TOKENS_SQL}),
+p AS (
+    SELECT book_id, word AS first, LEAD(word) OVER (PARTITION BY line_id ORDER BY position) AS second FROM t
+), c AS (
+    SELECT book_id, first, second, COUNT(*) AS count FROM p WHERE second IS NOT NULL GROUP BY ALL
+), r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY count DESC, first, second) AS rank FROM c
+)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, first, second, CAST(count AS BIGINT) AS count FROM r WHERE rank <= 10
+"""

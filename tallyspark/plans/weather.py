@@ -93,6 +93,11 @@ def station_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return W.deciles_per_station(_clean(spark, tables_dir))
 
 
+def station_freezing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: freezing days and the longest run of consecutive freezing days."""
+    return W.freezing_streaks(_clean(spark, tables_dir))
+
+
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
 
 CLEAN_READINGS_CTE = """
@@ -183,3 +188,21 @@ SELECT stn, year, CAST(SUM(copies) AS BIGINT) AS rows, CAST(SUM(copies) - COUNT(
     CAST(COUNT(*) FILTER (WHERE mo IS NOT NULL AND da IS NOT NULL AND temp IS NOT NULL AND temp <> 9999.9) AS BIGINT) AS clean
 FROM d GROUP BY stn, year
 """
+
+STATION_FREEZING_STREAKS_SQL = CLEAN_READINGS_CTE + """
+, cold AS (
+    SELECT DISTINCT stn, wban, year, TRY_CAST(year || '-' || mo || '-' || da AS DATE) AS day FROM c WHERE temp < 32.0
+), islands AS (
+    SELECT *, day - CAST(ROW_NUMBER() OVER (PARTITION BY stn, wban, year ORDER BY day) AS INTEGER) AS island
+    FROM cold WHERE day IS NOT NULL
+), runs AS (
+    SELECT stn, wban, year, island, COUNT(*) AS length, MIN(day) AS start FROM islands GROUP BY ALL
+), ranked AS (
+    SELECT *, SUM(length) OVER (PARTITION BY stn, wban, year) AS freezing_days,
+        ROW_NUMBER() OVER (PARTITION BY stn, wban, year ORDER BY length DESC, start ASC) AS r
+    FROM runs
+)
+SELECT stn, wban, year, CAST(freezing_days AS BIGINT) AS freezing_days, CAST(length AS BIGINT) AS longest_streak,
+    start AS streak_start
+FROM ranked WHERE r = 1
+"""

@@ -70,6 +70,9 @@ CASES = [
     (shows.episode_positions, shows.EPISODE_POSITIONS_SQL),
     (shows.show_schedule_days, shows.SHOW_SCHEDULE_DAYS_SQL),
     (shows.show_language_counts, shows.SHOW_LANGUAGE_COUNTS_SQL),
+    (broadcast.category_airtime_by_channel, broadcast.CATEGORY_AIRTIME_BY_CHANNEL_SQL),
+    (weather.station_freezing_streaks, weather.STATION_FREEZING_STREAKS_SQL),
+    (text.top_word_pairs_per_book, text.TOP_WORD_PAIRS_PER_BOOK_SQL),
 ]
 
 
