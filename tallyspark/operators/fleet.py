@@ -313,3 +313,15 @@ def drive_days_by_quarter(drive_days: DataFrame) -> DataFrame:
     return days.groupBy(
         F.year("date").alias("year"), quarter_of("date").alias("quarter"), "model"
     ).agg(F.count(F.lit(1)).alias("drive_days"), F.count_if(_is_failure()).alias("failures"))
+
+
+def failures_by_age_band(drive_days: DataFrame, band_hours: int = 8760) -> DataFrame:
+    """Per model and power-on-hours band (smart_9_raw // band_hours, null when unreported):
+    drive-days, failures and failures per 1,000 drive-days, to compare wear-out."""
+    days = dedup_drive_days(drive_days, ["model", "failure", "smart_9_raw"])
+    band = F.floor(F.col("smart_9_raw") / F.lit(band_hours)).cast("int")
+    return (
+        days.groupBy("model", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("drive_days"), F.count_if(_is_failure()).alias("failures"))
+        .withColumn("failures_per_1000", (F.col("failures") * 1000.0 / F.col("drive_days")).cast("double"))
+    )

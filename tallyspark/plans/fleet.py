@@ -128,6 +128,11 @@ def drive_days_by_quarter_union(spark: SparkSession, tables_dir: str) -> DataFra
     return FL.drive_days_by_quarter(_drives(spark, tables_dir))
 
 
+def drive_failures_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per 1,000 drive-days by model and year of power-on hours."""
+    return FL.failures_by_age_band(_drives(spark, tables_dir))
+
+
 def store_model_summary(
     spark: SparkSession, drive_days: DataFrame, table_name: str, location: str,
     view_name: str = "drive_days",
@@ -274,3 +279,10 @@ FROM d GROUP BY date, model
 APPROX_DRIVES_PER_MODEL_SQL = """
 SELECT model, CAST(COUNT(DISTINCT serial_number) AS BIGINT) AS drives_estimate FROM drive_days GROUP BY model
 """
+
+DRIVE_FAILURES_BY_AGE_BAND_SQL = DEDUP_DAYS_CTE + """
+SELECT model, CAST(floor(smart_9_raw / 8760) AS INTEGER) AS age_band, CAST(COUNT(*) AS BIGINT) AS drive_days,
+    CAST(COUNT(*) FILTER (WHERE failure = 1) AS BIGINT) AS failures,
+    1000.0 * COUNT(*) FILTER (WHERE failure = 1) / COUNT(*) AS failures_per_1000
+FROM d GROUP BY 1, 2
+"""

@@ -73,6 +73,7 @@ CASES = [
     (broadcast.category_airtime_by_channel, broadcast.CATEGORY_AIRTIME_BY_CHANNEL_SQL),
     (weather.station_freezing_streaks, weather.STATION_FREEZING_STREAKS_SQL),
     (text.top_word_pairs_per_book, text.TOP_WORD_PAIRS_PER_BOOK_SQL),
+    (fleet.drive_failures_by_age_band, fleet.DRIVE_FAILURES_BY_AGE_BAND_SQL),
 ]
 
 

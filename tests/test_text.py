@@ -90,3 +90,10 @@ def test_approx_distinct_is_close(spark):
     approx = {r["book_id"]: r["distinct_words"] for r in T.distinct_words(words).collect()}
     for book, n in exact.items():
         assert abs(approx[book] - n) <= 0.05 * n
+
+
+def test_top_word_pairs_skip_empty_pieces(spark):
+    df = spark.createDataFrame([(1, 5, 1, "a  b (x a b"), (2, 5, 2, "a b"), (3, 6, 1, "solo")],
+                               "line_id long, book_id long, line_no int, value string")
+    got = [tuple(r) for r in T.top_word_pairs(df, 2).collect()]
+    assert got == [(5, 1, "a", "b", 3), (5, 2, "b", "a", 1)]

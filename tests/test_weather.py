@@ -137,3 +137,12 @@ def test_unknown_unit_rejected_before_reading():
 
     with pytest.raises(ValueError):
         convert_temperature("temp", "F", "X")
+
+
+def test_freezing_streaks_break_on_gaps_and_prefer_earliest(spark):
+    rows = [("s", "w", "2021", "01", f"{d:02d}", t) for d, t in
+            [(1, 20.0), (2, 25.0), (4, 10.0), (5, 11.0), (6, 40.0), (7, 31.9), (8, 31.0), (9, 32.0)]]
+    df = spark.createDataFrame(rows, "stn string, wban string, year string, mo string, da string, temp double")
+    got = [tuple(r) for r in W.freezing_streaks(df).collect()]
+    import datetime as dt
+    assert got == [("s", "w", "2021", 6, 2, dt.date(2021, 1, 1))]
