@@ -96,10 +96,17 @@ def initials_by_class(words: DataFrame, vowels: Iterable[str] = VOWELS) -> DataF
 
 
 def words_per_book(words: DataFrame) -> DataFrame:
-    """Per (book_id, word): count in the book and its share of the word's total count."""
+    """Per (book_id, word): count in the book and its share of the word's total count.
+
+    The word totals are a second aggregate of the per-book counts joined back on the word. A
+    window partitioned by word would put every book's row for a very common word into one
+    task; the join leaves adaptive execution free to split such a skewed partition.
+    """
     per_book = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("word"))
-    return per_book.withColumn("book_share", (F.col("count") / total).cast("double"))
+    totals = per_book.groupBy("word").agg(F.sum("count").alias("total"))
+    return per_book.join(totals, "word").select(
+        "book_id", "word", "count", (F.col("count") / F.col("total")).cast("double").alias("book_share")
+    )
 
 
 def distinct_words(words: DataFrame, key: str = "book_id") -> DataFrame:

@@ -40,8 +40,15 @@ def reading_date(year: str = "year", mo: str = "mo", da: str = "da") -> Column:
     return F.try_to_date(F.concat_ws("-", year, mo, da), "yyyy-MM-dd")
 
 
+def _per_year(table: DataFrame) -> DataFrame:
+    """Mark a per-year aggregate for broadcasting: it holds one row per calendar year, a size
+    bounded by the time span of the data rather than by its volume. The planner cannot see
+    that bound in its estimate of an aggregate over a large table."""
+    return F.broadcast(table)
+
+
 def _extreme_per_year(clean: DataFrame, fn) -> DataFrame:
-    bound = clean.groupBy("year").agg(fn("temp").alias("temp"))
+    bound = _per_year(clean.groupBy("year").agg(fn("temp").alias("temp")))
     return clean.join(bound, ["year", "temp"]).select("year", "mo", "da", "stn", "wban", "temp")
 
 
@@ -57,9 +64,9 @@ def warmest_per_year(clean: DataFrame) -> DataFrame:
 
 def with_year_statistics(clean: DataFrame) -> DataFrame:
     """Each reading with its year's mean, minimum and maximum and its distance to the mean."""
-    stats = clean.groupBy("year").agg(
+    stats = _per_year(clean.groupBy("year").agg(
         F.avg("temp").alias("avg_temp"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")
-    )
+    ))
     return clean.join(stats, "year").select(
         "year", "mo", "da", "stn", "wban", "temp", "avg_temp", "min_temp", "max_temp",
         (F.col("temp") - F.col("avg_temp")).alias("temp_minus_avg"),
