@@ -55,16 +55,20 @@ def validity_class(frac: Column | str) -> Column:
     )
 
 
-def _gcd_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    import numpy as np  # loaded once per task, before the batch loop
+def gcd(a: Column, b: Column) -> Column:
+    """Greatest common divisor of two non-null bigint columns, batch by batch (gcd(0, b) = |b|).
+
+    The batch function is defined here, not at module level, so that it is shipped to the
+    Python workers by value and they need not import this package.
+    """
 
-    for a, b in batches:
-        yield pd.Series(np.gcd(a.to_numpy(dtype="int64"), b.to_numpy(dtype="int64")))
+    def gcd_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        import numpy as np  # loaded once per task, before the batch loop
 
+        for x, y in batches:
+            yield pd.Series(np.gcd(x.to_numpy(dtype="int64"), y.to_numpy(dtype="int64")))
 
-def gcd(a: Column, b: Column) -> Column:
-    """Greatest common divisor of two non-null bigint columns, batch by batch (gcd(0, b) = |b|)."""
-    return pandas_udf(_gcd_batches, "bigint")(a, b)
+    return pandas_udf(gcd_batches, "bigint")(a, b)
 
 
 def to_double(frac: Column | str) -> Column:
