@@ -75,11 +75,12 @@ def service_class_airtime(logs: DataFrame) -> DataFrame:
 
 
 def _weight_of(code: Column, weights: Mapping[str, float]) -> Column:
-    expr = F.lit(0.0)
-    for value in sorted(set(weights.values())):
-        members = [c for c, w in weights.items() if w == value]
-        expr = F.when(code.isin(members), F.lit(float(value))).otherwise(expr)
-    return expr
+    """Weight of a class code from a literal code -> weight map; codes not in it weigh 0."""
+    codes = list(weights)
+    table = F.map_from_arrays(
+        F.array(*[F.lit(c) for c in codes]), F.array(*[F.lit(float(weights[c])) for c in codes])
+    )
+    return F.coalesce(F.try_element_at(table, code), F.lit(0.0))
 
 
 def _service_totals(logs: DataFrame, classes: DataFrame, commercial: Column) -> DataFrame:
