@@ -89,10 +89,9 @@ def failure_rate(drive_days: DataFrame, by_capacity: bool = False) -> DataFrame:
     )
 
 
-def _band(target_gb: Column | float, precision: float) -> Column:
-    lo = target_gb / F.lit(1.0 + precision) if isinstance(target_gb, Column) else F.lit(target_gb / (1 + precision))
-    hi = target_gb * F.lit(1.0 + precision) if isinstance(target_gb, Column) else F.lit(target_gb * (1 + precision))
-    return F.col("capacity_GB").between(lo, hi)
+def _band(target_gb: Column, precision: float) -> Column:
+    """capacity_GB from target / (1 + precision) to target x (1 + precision), both ends included."""
+    return F.col("capacity_GB").between(target_gb / F.lit(1.0 + precision), target_gb * F.lit(1.0 + precision))
 
 
 def _reliable_order() -> list[Column]:
@@ -103,7 +102,7 @@ def most_reliable_in_band(summary: DataFrame, capacity_gb_target: float = 2048,
                           top_n: int = 3) -> DataFrame:
     """Groups with capacity from target/(1+p) to target*(1+p) inclusive; lowest rate first."""
     return (
-        summary.where(_band(capacity_gb_target, precision))
+        summary.where(_band(F.lit(float(capacity_gb_target)), precision))
         .orderBy(*_reliable_order())
         .limit(top_n)
         .select("model", "capacity_GB", "failure_rate")

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources.show_documents import is_complete_json, parse_documents
 
-EPISODES = "_embedded.episodes"
-
-
 def _episodes() -> Column:
     return F.col("_embedded.episodes")
 

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from tallyspark.operators.graph import connected_components
 
