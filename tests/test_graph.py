@@ -2,7 +2,6 @@
 
 import random
 
-
 from tallyspark.operators.graph import connected_components
 
 
