@@ -92,9 +92,19 @@ def schema_from_json(text: str) -> T.StructType:
     return T.StructType.fromJson(json.loads(text))
 
 
-def read_documents_strict(spark: SparkSession, path: str, schema: T.StructType = SHOW_SCHEMA) -> DataFrame:
-    """JSON lines under a declared schema; a document that does not fit fails the job."""
-    return spark.read.schema(schema).options(mode="FAILFAST", dateFormat="yyyy-MM-dd").json(path)
+def read_documents_strict(
+    spark: SparkSession, path: str, schema: T.StructType = SHOW_SCHEMA, multi_line: bool = False
+) -> DataFrame:
+    """JSON documents under a declared schema; a document that does not fit fails the job.
+
+    By default one document per line; with ``multi_line`` one (possibly indented) document per
+    file, which Spark cannot split, so each file is read by one task.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(mode="FAILFAST", dateFormat="yyyy-MM-dd", multiLine=str(multi_line).lower())
+        .json(path)
+    )
 
 
 def check_documents(df: DataFrame) -> None:

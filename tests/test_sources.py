@@ -96,3 +96,23 @@ def test_single_file_writer_orders_rows(spark, workdir):
 
 def test_schema_round_trip():
     assert schema_from_json(schema_to_json(SHOW_SCHEMA)) == SHOW_SCHEMA
+
+
+def test_connector_shards_and_multi_line_documents(spark, workdir):
+    import json
+
+    from tallyspark.sources.shards import load_connector_shards
+    from tallyspark.sources.show_documents import check_documents, read_documents_strict
+
+    # Invented documents, one indented document per file.
+    for i in (1, 2):
+        write_text(f"{workdir}/docs/show{i}.json", json.dumps({"id": i, "name": f"S{i}", "premiered": "2020-01-0%d" % i}, indent=2))
+    docs = read_documents_strict(spark, f"{workdir}/docs", multi_line=True)
+    check_documents(docs)
+    assert sorted((r["id"], r["name"]) for r in docs.collect()) == [(1, "S1"), (2, "S2")]
+    stacked = load_connector_shards(spark, "json", [f"{workdir}/docs/show1.json", f"{workdir}/docs/show2.json"],
+                                    {"multiLine": "true"})
+    assert sorted(r["id"] for r in stacked.collect()) == [1, 2]
+    write_text(f"{workdir}/bad/show.json", json.dumps({"id": "three"}, indent=2))
+    with pytest.raises(Exception):
+        check_documents(read_documents_strict(spark, f"{workdir}/bad", multi_line=True))
