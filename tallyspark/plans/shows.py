@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,14 @@ def tenure_report_job(spark: SparkSession, documents_path: str, output_path: str
 
     Fails when any document does not fit the declared schema. Returns the rows read back.
     """
-    shows = read_documents_strict(spark, documents_path)
-    check_documents(shows)
-    report = S.tenure(shows)
-    write_single_file(report, output_path, sep="\t", order=["id"])
+    # The check parses every field of every document; caching that parse lets the report
+    # reuse it instead of parsing the JSON a second time.
+    shows = read_documents_strict(spark, documents_path).persist(StorageLevel.DISK_ONLY)
+    try:
+        check_documents(shows)
+        write_single_file(S.tenure(shows), output_path, sep="\t", order=["id"])
+    finally:
+        shows.unpersist()
     return spark.read.schema(TENURE_SCHEMA).options(
         sep="\t", header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(output_path)
