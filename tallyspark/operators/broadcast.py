@@ -362,3 +362,10 @@ def category_airtime_by_channel(logs: DataFrame, identifiers: DataFrame, categor
         F.coalesce("airtime", F.lit(0)).cast("long").alias("airtime_seconds"),
         F.col("rows").cast("long").alias("log_rows"),
     )
+
+
+def in_hours(start_time: Column | str, first_hour: int, end_hour: int) -> Column:
+    """True when the HH of an ``HH:MM:SS`` start time lies in [first_hour, end_hour)."""
+    c = F.col(start_time) if isinstance(start_time, str) else start_time
+    hour = F.substring(c, 1, 2).try_cast("int")
+    return F.coalesce((hour >= first_hour) & (hour < end_hour), F.lit(False))

@@ -207,17 +207,19 @@ def daily_fleet_status(drive_days: DataFrame) -> DataFrame:
     )
 
 
-def smart_deltas(drive_days: DataFrame, counter: str = "smart_5_raw") -> DataFrame:
+def smart_deltas(drive_days: DataFrame, counter: str = "smart_5_raw", keep: Sequence[str] = ()) -> DataFrame:
     """Per drive in date order: the counter, its previous and next value and the change.
 
     The window is partitioned by drive, so a partition holds at most one row per day.
+    ``keep`` names further columns to carry along.
     """
-    days = dedup_drive_days(drive_days, [counter])
+    days = dedup_drive_days(drive_days, [counter, *keep])
     w = Window.partitionBy("serial_number").orderBy("date")
     prev = F.lag(counter).over(w)
     return days.select(
         "serial_number",
         "date",
+        *keep,
         counter,
         prev.alias(f"prev_{counter}"),
         F.lead(counter).over(w).alias(f"next_{counter}"),
@@ -324,3 +326,12 @@ def failures_by_age_band(drive_days: DataFrame, band_hours: int = 8760) -> DataF
         .agg(F.count(F.lit(1)).alias("drive_days"), F.count_if(_is_failure()).alias("failures"))
         .withColumn("failures_per_1000", (F.col("failures") * 1000.0 / F.col("drive_days")).cast("double"))
     )
+
+
+def reallocation_jumps(drive_days: DataFrame, threshold: int = 10) -> DataFrame:
+    """Drive-days on which the reallocated sector count rose by at least ``threshold`` since the
+    drive's previous report, with the drive's model."""
+    deltas = smart_deltas(drive_days, keep=["model"])
+    return deltas.where(F.col("delta") >= threshold).select(
+        "serial_number", "date", "model", "smart_5_raw", "delta"
+    )

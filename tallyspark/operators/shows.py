@@ -304,3 +304,21 @@ def newest_per_id(candidates: DataFrame) -> DataFrame:
     )
     best = candidates.groupBy("id").agg(F.max(ordered).alias("b"))
     return best.select("id", *[F.col(f"b.{c}").alias(c) for c in payload])
+
+
+def episode_air_gaps(shows: DataFrame) -> DataFrame:
+    """Per show: distinct dated episodes and the longest gap in days between consecutive dates.
+
+    Runs on each show's own episode list with array functions, so no shuffle is needed. The gap
+    is null with fewer than two distinct air dates.
+    """
+    dates = F.array_sort(F.array_distinct(F.filter(F.col("_embedded.episodes.airdate"), lambda d: d.isNotNull())))
+    n = F.size(dates)
+    gaps = F.transform(
+        F.sequence(F.lit(1), n - 1), lambda i: F.datediff(F.element_at(dates, i + 1), F.element_at(dates, i))
+    )
+    return shows.select(
+        "id",
+        F.coalesce(n, F.lit(0)).cast("int").alias("dated_episodes"),
+        F.when(n >= 2, F.array_max(gaps)).cast("int").alias("longest_gap_days"),
+    )

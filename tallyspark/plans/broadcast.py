@@ -27,6 +27,12 @@ def commercial_ratio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def primetime_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commercial share per primary call sign over segments starting from 18:00 to 22:59."""
+    logs, ids, classes = _star(spark, tables_dir)
+    return B.commercial_ratio_report(logs.where(B.in_hours("StartTime", 18, 23)), ids, classes)
+
+
 def weighted_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commercial share where promotion of upcoming programs counts three quarters."""
     logs, ids, classes = _star(spark, tables_dir)
@@ -413,3 +419,9 @@ WHERE BroadcastLogID IS NOT NULL AND LogServiceID IS NOT NULL AND LogDate IS NOT
 """
 
 CALL_SIGNS_CSV_INGEST_SQL = "SELECT LogIdentifierID, UndertakingNO, Undertaking_Name FROM call_signs"
+
+PRIMETIME_COMMERCIAL_RATIO_SQL = COMMERCIAL_RATIO_SQL.replace(
+    "SELECT *, " + DURATION_SECONDS_SQL_EXPR + " AS duration_seconds FROM broadcast_logs",
+    "SELECT *, " + DURATION_SECONDS_SQL_EXPR + " AS duration_seconds FROM broadcast_logs "
+    "WHERE TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 18 AND 22",
+)

@@ -128,6 +128,11 @@ def drive_days_by_quarter_union(spark: SparkSession, tables_dir: str) -> DataFra
     return FL.drive_days_by_quarter(_drives(spark, tables_dir))
 
 
+def reallocation_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drive-days whose reallocated sector count rose by 10 or more since the previous report."""
+    return FL.reallocation_jumps(_drives(spark, tables_dir))
+
+
 def drive_failures_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per 1,000 drive-days by model and year of power-on hours."""
     return FL.failures_by_age_band(_drives(spark, tables_dir))
@@ -286,3 +291,11 @@ SELECT model, CAST(floor(smart_9_raw / 8760) AS INTEGER) AS age_band, CAST(COUNT
     1000.0 * COUNT(*) FILTER (WHERE failure = 1) / COUNT(*) AS failures_per_1000
 FROM d GROUP BY 1, 2
 """
+
+REALLOCATION_JUMPS_SQL = DEDUP_DAYS_CTE + """
+SELECT serial_number, date, model, smart_5_raw, delta FROM (
+    SELECT serial_number, date, model, smart_5_raw,
+        smart_5_raw - LAG(smart_5_raw) OVER (PARTITION BY serial_number ORDER BY date) AS delta
+    FROM d
+) WHERE delta >= 10
+"""

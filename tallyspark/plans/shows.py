@@ -139,6 +139,11 @@ def shows_to_nested_by_network(spark: SparkSession, tables_dir: str) -> DataFram
     return S.nest_by_network(_shows(spark, tables_dir))
 
 
+def episode_air_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per show: dated episodes and the longest gap between consecutive air dates."""
+    return S.episode_air_gaps(_shows(spark, tables_dir))
+
+
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
 
 SHOW_EPISODES_FLAT_SQL = """
@@ -206,3 +211,16 @@ SELECT language, type, CAST(COUNT(*) AS BIGINT) AS shows,
     CAST(COUNT(*) FILTER (WHERE len(_embedded.episodes) > 0) AS BIGINT) AS with_episodes
 FROM tv_shows GROUP BY language, type
 """
+
+EPISODE_AIR_GAPS_SQL = """
+WITH d AS (
+    SELECT DISTINCT id, e.airdate AS airdate FROM (SELECT id, unnest(_embedded.episodes) AS e FROM tv_shows)
+    WHERE e.airdate IS NOT NULL
+), g AS (
+    SELECT id, airdate - LAG(airdate) OVER (PARTITION BY id ORDER BY airdate) AS gap FROM d
+), per AS (
+    SELECT id, COUNT(*) AS n, MAX(gap) AS longest FROM g GROUP BY id
+)
+SELECT s.id, CAST(COALESCE(per.n, 0) AS INTEGER) AS dated_episodes, CAST(per.longest AS INTEGER) AS longest_gap_days
+FROM tv_shows s LEFT JOIN per ON s.id = per.id
+"""

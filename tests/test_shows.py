@@ -155,3 +155,8 @@ def test_catalog_merge_newest_wins_and_is_idempotent(spark, shows, feed, workdir
     files_after = sorted(p.path for p in spark.read.parquet(path).select(F.input_file_name().alias("path")).distinct().collect())
     assert files_before == files_after
     assert {r["id"]: (r["name"], r["updated"], r["update_id"]) for r in read_keyed_table(spark, path).collect()} == first
+
+
+def test_episode_air_gaps(shows):
+    got = {r["id"]: (r["dated_episodes"], r["longest_gap_days"]) for r in S.episode_air_gaps(shows).collect()}
+    assert got == {1: (2, 29), 2: (0, None), 3: (0, None), 4: (1, None), 5: (2, 366)}

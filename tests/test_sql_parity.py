@@ -74,6 +74,9 @@ CASES = [
     (weather.station_freezing_streaks, weather.STATION_FREEZING_STREAKS_SQL),
     (text.top_word_pairs_per_book, text.TOP_WORD_PAIRS_PER_BOOK_SQL),
     (fleet.drive_failures_by_age_band, fleet.DRIVE_FAILURES_BY_AGE_BAND_SQL),
+    (broadcast.primetime_commercial_ratio, broadcast.PRIMETIME_COMMERCIAL_RATIO_SQL),
+    (fleet.reallocation_jumps, fleet.REALLOCATION_JUMPS_SQL),
+    (shows.episode_air_gaps, shows.EPISODE_AIR_GAPS_SQL),
 ]
 
 
