@@ -17,17 +17,28 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored rows read under their known schema (no inference job), or None if absent."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a keyed table has been written at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows without the bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
@@ -43,7 +54,7 @@ def merge_by_key(
     """Merge ``incoming`` into the table at ``path``; ``pick`` keeps one row per key."""
     spark = incoming.sparkSession
     rows = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    stored = _exists(spark, path)
+    stored = _stored(spark, path, rows.schema)
     if stored is None:
         pick(rows).select(*rows.columns).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return

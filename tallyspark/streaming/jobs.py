@@ -15,7 +15,7 @@ from tallyspark.functions.durations import duration_seconds
 from tallyspark.operators import broadcast as B
 from tallyspark.operators import shows as S
 from tallyspark.operators import text as T
-from tallyspark.sources.keyed_table import merge_by_key, read_keyed_table
+from tallyspark.sources.keyed_table import merge_by_key, read_keyed_table, table_exists
 from tallyspark.streaming.changelog import read_current, write_batch
 
 
@@ -119,12 +119,12 @@ def show_catalog_upsert_stream(
 ) -> DataFrame:
     """Merge streamed feed documents into the catalogue table, newest version winning.
 
-    ``shows`` seeds the catalogue before the stream starts. Each batch quarantines its misfits
+    ``shows`` seeds the catalogue when it does not exist yet. Each batch quarantines its misfits
     and merges its fitting documents by id; the merge picks the same winner whatever the order
     of arrival, so a late older version never replaces a newer one and a replayed batch
     changes nothing.
     """
-    if shows is not None:
+    if shows is not None and not table_exists(spark, catalog_path):
         merge_by_key(S.catalog_rows(shows), catalog_path, "id", S.newest_per_id)
     updates = _source(spark, source_path, max_files_per_trigger)
 
