@@ -369,3 +369,41 @@ def in_hours(start_time: Column | str, first_hour: int, end_hour: int) -> Column
     c = F.col(start_time) if isinstance(start_time, str) else start_time
     hour = F.substring(c, 1, 2).try_cast("int")
     return F.coalesce((hour >= first_hour) & (hour < end_hour), F.lit(False))
+
+
+# Dayparts by the hour a segment starts: [first hour, end hour).
+DAYPARTS: tuple[tuple[str, int, int], ...] = (
+    ("night", 0, 6),
+    ("morning", 6, 12),
+    ("daytime", 12, 18),
+    ("prime time", 18, 23),
+    ("late night", 23, 24),
+)
+
+
+def daypart_of(start_time: Column | str, dayparts: tuple[tuple[str, int, int], ...] = DAYPARTS) -> Column:
+    """Name of the daypart an ``HH:MM:SS`` start time falls in (null when the hour is unreadable)."""
+    expr = F.lit(None).cast("string")
+    for name, first, end in reversed(dayparts):
+        expr = F.when(in_hours(start_time, first, end), F.lit(name)).otherwise(expr)
+    return expr
+
+
+def daypart_profile(logs: DataFrame, identifiers: DataFrame, classes: DataFrame) -> DataFrame:
+    """Airtime and log rows per primary call sign, daypart and trimmed program class code.
+
+    The logs are reduced per (service, daypart, class) with the fixed-size class table looked
+    up map-side, before they meet the call signs.
+    """
+    coded = logs.select(
+        "LogServiceID", "ProgramClassID", daypart_of("StartTime").alias("daypart"),
+        duration_seconds("Duration").alias("duration"),
+    ).join(F.broadcast(class_codes(classes).select("ProgramClassID", "ProgramClassCD")), "ProgramClassID", "left")
+    per_service = coded.groupBy("LogServiceID", "daypart", "ProgramClassCD").agg(
+        F.sum("duration").alias("airtime"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_service.join(primary_call_signs(identifiers), "LogServiceID").select(
+        "LogIdentifierID", "daypart", "ProgramClassCD",
+        F.coalesce("airtime", F.lit(0)).cast("long").alias("airtime_seconds"),
+        F.col("rows").cast("long").alias("log_rows"),
+    )

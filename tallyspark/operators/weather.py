@@ -306,3 +306,22 @@ def freezing_streaks(clean: DataFrame, freezing: float = 32.0) -> DataFrame:
         F.col("best.length").cast("long").alias("longest_streak"),
         F.col("best.start").alias("streak_start"),
     )
+
+
+def missing_days(clean: DataFrame) -> DataFrame:
+    """Per (stn, wban, year): calendar days of the year, days with a usable reading, and the
+    days without one, to judge coverage before analysis."""
+    day = reading_date()
+    per_year = clean.select("stn", "wban", "year", day.alias("day")).where(F.col("day").isNotNull())
+    first = F.to_date(F.concat(F.col("year"), F.lit("-01-01")))
+    days_in_year = F.datediff(F.add_months(first, 12), first)
+    return (
+        per_year.groupBy("stn", "wban", "year")
+        .agg(F.countDistinct("day").alias("days_with_reading"))
+        .select(
+            "stn", "wban", "year",
+            days_in_year.cast("int").alias("days_in_year"),
+            F.col("days_with_reading").cast("int").alias("days_with_reading"),
+            (days_in_year - F.col("days_with_reading")).cast("int").alias("missing_days"),
+        )
+    )

@@ -33,6 +33,12 @@ def primetime_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFram
     return B.commercial_ratio_report(logs.where(B.in_hours("StartTime", 18, 23)), ids, classes)
 
 
+def channel_daypart_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airtime per primary call sign, daypart and program class code."""
+    logs, ids, classes = _star(spark, tables_dir)
+    return B.daypart_profile(logs, ids, classes)
+
+
 def weighted_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commercial share where promotion of upcoming programs counts three quarters."""
     logs, ids, classes = _star(spark, tables_dir)
@@ -425,3 +431,20 @@ PRIMETIME_COMMERCIAL_RATIO_SQL = COMMERCIAL_RATIO_SQL.replace(
     "SELECT *, " + DURATION_SECONDS_SQL_EXPR + " AS duration_seconds FROM broadcast_logs "
     "WHERE TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 18 AND 22",
 )
+
+CHANNEL_DAYPART_PROFILE_SQL = f"""
+WITH l AS (
+    SELECT LogServiceID, ProgramClassID, {DURATION_SECONDS_SQL_EXPR} AS d,
+        CASE WHEN TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 0 AND 5 THEN 'night'
+             WHEN TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 6 AND 11 THEN 'morning'
+             WHEN TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 12 AND 17 THEN 'daytime'
+             WHEN TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) BETWEEN 18 AND 22 THEN 'prime time'
+             WHEN TRY_CAST(substr(StartTime, 1, 2) AS INTEGER) = 23 THEN 'late night' END AS daypart
+    FROM broadcast_logs
+)
+SELECT p.LogIdentifierID, l.daypart, trim(c.ProgramClassCD) AS ProgramClassCD,
+    CAST(COALESCE(SUM(l.d), 0) AS BIGINT) AS airtime_seconds, CAST(COUNT(*) AS BIGINT) AS log_rows
+FROM l JOIN log_identifiers p ON l.LogServiceID = p.LogServiceID AND p.PrimaryFG = 1
+LEFT JOIN program_classes c ON l.ProgramClassID = c.ProgramClassID
+GROUP BY 1, 2, 3
+"""

@@ -98,6 +98,11 @@ def station_freezing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.freezing_streaks(_clean(spark, tables_dir))
 
 
+def station_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: calendar days without a usable reading."""
+    return W.missing_days(_clean(spark, tables_dir))
+
+
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
 
 CLEAN_READINGS_CTE = """
@@ -206,3 +211,12 @@ SELECT stn, wban, year, CAST(freezing_days AS BIGINT) AS freezing_days, CAST(len
     start AS streak_start
 FROM ranked WHERE r = 1
 """
+
+STATION_MISSING_DAYS_SQL = CLEAN_READINGS_CTE + """
+, d AS (SELECT DISTINCT stn, wban, year, TRY_CAST(year || '-' || mo || '-' || da AS DATE) AS day FROM c)
+SELECT stn, wban, year,
+    CAST(CAST(year || '-12-31' AS DATE) - CAST(year || '-01-01' AS DATE) + 1 AS INTEGER) AS days_in_year,
+    CAST(COUNT(day) AS INTEGER) AS days_with_reading,
+    CAST(CAST(year || '-12-31' AS DATE) - CAST(year || '-01-01' AS DATE) + 1 - COUNT(day) AS INTEGER) AS missing_days
+FROM d WHERE day IS NOT NULL GROUP BY stn, wban, year
+"""

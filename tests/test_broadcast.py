@@ -170,3 +170,9 @@ def test_undertaking_lists(spark):
     )
     got = {r["UndertakingNO"]: (r["call_sign_list"], r["call_signs"], r["names"]) for r in B.undertaking_call_sign_lists(signs).collect()}
     assert got == {1: (["A", "B"], 2, 2), 2: (["C"], 1, 1)}
+
+
+def test_dayparts_cover_every_hour(spark):
+    df = spark.createDataFrame([(f"{h:02d}:30:00",) for h in range(24)] + [("xx:00:00",)], "StartTime string")
+    got = [r[0] for r in df.select(B.daypart_of("StartTime")).collect()]
+    assert got == ["night"] * 6 + ["morning"] * 6 + ["daytime"] * 6 + ["prime time"] * 5 + ["late night", None]

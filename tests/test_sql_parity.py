@@ -77,6 +77,8 @@ CASES = [
     (broadcast.primetime_commercial_ratio, broadcast.PRIMETIME_COMMERCIAL_RATIO_SQL),
     (fleet.reallocation_jumps, fleet.REALLOCATION_JUMPS_SQL),
     (shows.episode_air_gaps, shows.EPISODE_AIR_GAPS_SQL),
+    (broadcast.channel_daypart_profile, broadcast.CHANNEL_DAYPART_PROFILE_SQL),
+    (weather.station_missing_days, weather.STATION_MISSING_DAYS_SQL),
 ]
 
 

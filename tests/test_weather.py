@@ -146,3 +146,10 @@ def test_freezing_streaks_break_on_gaps_and_prefer_earliest(spark):
     got = [tuple(r) for r in W.freezing_streaks(df).collect()]
     import datetime as dt
     assert got == [("s", "w", "2021", 6, 2, dt.date(2021, 1, 1))]
+
+
+def test_missing_days_in_leap_year(spark):
+    rows = [("s", "w", "2020", "02", "29", 1.0), ("s", "w", "2020", "03", "01", 2.0), ("s", "w", "2021", "01", "01", 3.0)]
+    df = spark.createDataFrame(rows, "stn string, wban string, year string, mo string, da string, temp double")
+    got = sorted(tuple(r) for r in W.missing_days(df).collect())
+    assert got == [("s", "w", "2020", 366, 2, 364), ("s", "w", "2021", 365, 1, 364)]
