@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.durations import duration_seconds, duration_valid
 from tallyspark.operators import broadcast as B
 from tallyspark.operators.graph import connected_components
-from tallyspark.sources.tables import load_table
+from tallyspark.sources.tables import load_table, write_partitioned
 
 
 def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -396,7 +396,7 @@ def ingest_broadcast_logs(
     valid = checked.where(F.col("reason").isNull()).select(
         *BROADCAST_LOG_TYPES, duration_seconds("Duration").alias("duration_seconds")
     )
-    valid.write.mode("overwrite").partitionBy("LogDate").parquet(output_path)
+    write_partitioned(valid, output_path, "LogDate")
     stored = spark.read.parquet(output_path)
     return stored.select(
         *[F.col(c).cast(t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],

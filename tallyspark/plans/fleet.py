@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import fleet as FL
 from tallyspark.sources.shards import read_csv_shards, stack_shared_columns
-from tallyspark.sources.tables import load_table
+from tallyspark.sources.tables import load_table, write_partitioned
 
 # Columns every quarterly delivery must carry.
 REQUIRED_DRIVE_COLUMNS: tuple[str, ...] = ("model", "capacity_bytes", "date", "failure")
@@ -34,7 +34,7 @@ def ingest_quarter_folders(
     typed = stacked.select(
         *[F.col(c).cast(DRIVE_DAY_TYPES.get(c, "bigint")).alias(c) for c in stacked.columns]
     )
-    typed.write.mode("overwrite").partitionBy("date").parquet(output_path)
+    write_partitioned(typed, output_path, "date")
     stored = spark.read.parquet(output_path)
     return stored.select(
         *[F.col(c).cast(DRIVE_DAY_TYPES.get(c, "bigint")).alias(c) for c in stacked.columns]

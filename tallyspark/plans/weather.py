@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import weather as W
 from tallyspark.sources.shards import stack_by_name
-from tallyspark.sources.tables import load_table
+from tallyspark.sources.tables import load_table, write_partitioned
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def ingest_yearly_folders(spark: SparkSession, folders: Sequence[str], output_pa
     """
     stacked = stack_by_name([spark.read.parquet(f) for f in folders])
     clean = W.clean_readings(stacked).select(*W.READING_COLUMNS)
-    clean.write.mode("overwrite").partitionBy("year").parquet(output_path)
+    write_partitioned(clean, output_path, "year")
     stored = spark.read.parquet(output_path)
     return stored.selectExpr(*[f"CAST(year AS STRING) AS year" if c == "year" else c for c in W.READING_COLUMNS])
 

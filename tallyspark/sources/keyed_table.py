@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspark.sources.tables import write_partitioned
+
 BUCKET = "_bucket"
 
 
@@ -56,7 +58,7 @@ def merge_by_key(
     rows = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     stored = _stored(spark, path, rows.schema)
     if stored is None:
-        pick(rows).select(*rows.columns).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        write_partitioned(pick(rows).select(*rows.columns), path, BUCKET)
         return
     stored = stored.select(*rows.columns)
     touched = rows.select(BUCKET).distinct()
@@ -69,7 +71,7 @@ def merge_by_key(
         if not changed:
             return
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        merged.where(F.col(BUCKET).isin(changed)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        write_partitioned(merged.where(F.col(BUCKET).isin(changed)), staging, BUCKET)
     finally:
         merged.unpersist()
     (

@@ -58,3 +58,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
     base = ensure_scratch_dir(spark)
     return base.rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
+    """Write Parquet partitioned by ``column``, with few files per partition value.
+
+    The ``rebalance`` hint clusters rows by the partition column so each value is written by few
+    tasks, while adaptive execution still splits a value that holds a large share of the rows
+    and merges small ones, so the write needs no knowledge of the value distribution.
+    """
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
