@@ -59,7 +59,7 @@ def commercial_ratio_stream(
     """
     logs = _source(spark, source_path, max_files_per_trigger)
     codes = B.class_codes(classes).select("ProgramClassID", "ProgramClassCD")
-    flagged = logs.join(codes, "ProgramClassID", "left").select(
+    flagged = logs.join(F.broadcast(codes), "ProgramClassID", "left").select(
         "LogServiceID",
         duration_seconds("Duration").alias("d"),
         F.col("ProgramClassCD").isin(list(B.COMMERCIAL_CODES)).alias("commercial"),
