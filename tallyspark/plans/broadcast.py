@@ -397,7 +397,7 @@ def ingest_broadcast_logs(
         *BROADCAST_LOG_TYPES, duration_seconds("Duration").alias("duration_seconds")
     )
     write_partitioned(valid, output_path, "LogDate")
-    stored = spark.read.parquet(output_path)
+    stored = spark.read.schema(valid.schema).parquet(output_path)
     return stored.select(
         *[F.col(c).cast(t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],
         F.col("duration_seconds").cast("int"),

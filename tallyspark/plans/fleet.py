@@ -35,7 +35,7 @@ def ingest_quarter_folders(
         *[F.col(c).cast(DRIVE_DAY_TYPES.get(c, "bigint")).alias(c) for c in stacked.columns]
     )
     write_partitioned(typed, output_path, "date")
-    stored = spark.read.parquet(output_path)
+    stored = spark.read.schema(typed.schema).parquet(output_path)
     return stored.select(
         *[F.col(c).cast(DRIVE_DAY_TYPES.get(c, "bigint")).alias(c) for c in stacked.columns]
     )

@@ -24,7 +24,7 @@ def ingest_yearly_folders(spark: SparkSession, folders: Sequence[str], output_pa
     stacked = stack_by_name([spark.read.parquet(f) for f in folders])
     clean = W.clean_readings(stacked).select(*W.READING_COLUMNS)
     write_partitioned(clean, output_path, "year")
-    stored = spark.read.parquet(output_path)
+    stored = spark.read.schema(clean.schema).parquet(output_path)
     return stored.selectExpr(*[f"CAST(year AS STRING) AS year" if c == "year" else c for c in W.READING_COLUMNS])
 
 

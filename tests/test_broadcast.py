@@ -176,3 +176,12 @@ def test_dayparts_cover_every_hour(spark):
     df = spark.createDataFrame([(f"{h:02d}:30:00",) for h in range(24)] + [("xx:00:00",)], "StartTime string")
     got = [r[0] for r in df.select(B.daypart_of("StartTime")).collect()]
     assert got == ["night"] * 6 + ["morning"] * 6 + ["daytime"] * 6 + ["prime time"] * 5 + ["late night", None]
+
+
+def test_code_map_fails_on_null_code(spark):
+    classes = spark.createDataFrame(
+        [(1, None, "a", 1), (2, "PRC", "c", 1)],
+        "ProgramClassID long, ProgramClassCD string, EnglishDescription string, ActiveFG int",
+    )
+    with pytest.raises(Exception):
+        B.program_class_code_map(classes).collect()

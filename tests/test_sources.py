@@ -116,3 +116,20 @@ def test_connector_shards_and_multi_line_documents(spark, workdir):
     write_text(f"{workdir}/bad/show.json", json.dumps({"id": "three"}, indent=2))
     with pytest.raises(Exception):
         check_documents(read_documents_strict(spark, f"{workdir}/bad", multi_line=True))
+
+
+def test_header_only_and_ragged_deliveries(spark, workdir):
+    header = "BroadcastLogID|LogServiceID|LogDate|SequenceNO|AudienceTargetAgeID|CategoryID|ClosedCaptionID|CountryOfOriginID|ProgramClassID|Duration|StartTime|EndTime|LogEntryDate|ProductionNO|ProgramTitle"
+    write_text(f"{workdir}/empty/part.csv", header + "\n")
+    out = ingest_broadcast_logs(spark, f"{workdir}/empty", f"{workdir}/logs0", f"{workdir}/q0")
+    assert out.count() == 0
+    # Invented rows: one cut short after the date, one with an extra trailing field.
+    write_text(f"{workdir}/ragged/part.csv", "\n".join([
+        header,
+        "1|10|2022-07-01",
+        "2|10|2022-07-01|2|||||301|00:00:10|06:00:00|06:00:10|2022-07-02|P1|Title|extra",
+    ]) + "\n")
+    out = ingest_broadcast_logs(spark, f"{workdir}/ragged", f"{workdir}/logs1", f"{workdir}/q1")
+    assert [(r["BroadcastLogID"], r["duration_seconds"]) for r in out.collect()] == [(2, 10)]
+    reasons = {r["BroadcastLogID"]: r["reason"] for r in spark.read.parquet(f"{workdir}/q1").collect()}
+    assert reasons == {"1": "Duration not HH:MM:SS"}
