@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BATCH = "_batch"
 
@@ -21,9 +22,18 @@ def write_batch(changes: DataFrame, batch_id: int, table_path: str) -> None:
     changes.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def read_current(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the values written by the latest batch that changed it."""
-    log = spark.read.parquet(table_path)
+def read_current(
+    spark: SparkSession, table_path: str, keys: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """One row per key: the values written by the latest batch that changed it.
+
+    With ``schema`` (the columns a batch writes) the log is read without inferring its schema,
+    which also works while every batch so far has written no rows.
+    """
+    if schema is None:
+        log = spark.read.parquet(table_path)
+    else:
+        log = spark.read.schema(StructType([*schema.fields, StructField(BATCH, IntegerType())])).parquet(table_path)
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

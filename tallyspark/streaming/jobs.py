@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallyspark.functions.durations import duration_seconds
 from tallyspark.operators import broadcast as B
@@ -45,7 +46,7 @@ def word_count_stream(
     """Running word counts of streamed prose lines; returns the current counts."""
     counts = T.word_frequency(T.tokens(_source(spark, source_path, max_files_per_trigger)))
     _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path))
-    return read_current(spark, table_path, ["word"])
+    return read_current(spark, table_path, ["word"], counts.schema)
 
 
 def commercial_ratio_stream(
@@ -82,7 +83,15 @@ def commercial_ratio_stream(
         write_batch(rows, batch_id, table_path)
 
     _run(per_service, checkpoint_path, handle)
-    return read_current(spark, table_path, ["LogIdentifierID"])
+    schema = StructType(
+        [
+            StructField("LogIdentifierID", StringType()),
+            StructField("duration_commercial", LongType()),
+            StructField("duration_total", LongType()),
+            StructField("commercial_ratio", DoubleType()),
+        ]
+    )
+    return read_current(spark, table_path, ["LogIdentifierID"], schema)
 
 
 def drive_failure_stream_counts(
@@ -110,7 +119,7 @@ def drive_failure_stream_counts(
     if max_lateness:
         counts = counts.drop("_event")
     _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path))
-    return read_current(spark, table_path, ["date", "model"])
+    return read_current(spark, table_path, ["date", "model"], counts.schema)
 
 
 def show_catalog_upsert_stream(

@@ -78,3 +78,14 @@ def test_compacted_change_log_equals_current_state(spark, workdir):
     assert current == {"a": 3, "b": 1}
     compacted = {r["word"]: r["count"] for r in compact(spark, f"{workdir}/log", ["word"], f"{workdir}/c").collect()}
     assert compacted == current
+
+
+def test_stream_whose_first_batch_yields_no_words(spark, workdir):
+    src = f"{workdir}/src"
+    schema = "line_id long, book_id long, line_no int, value string"
+    spark.createDataFrame([(1, 1, 1, "42 (--)")], schema).coalesce(1).write.parquet(src)
+    first = jobs.word_count_stream(spark, src, f"{workdir}/counts", f"{workdir}/ckpt", 1)
+    assert first.collect() == []
+    spark.createDataFrame([(2, 1, 2, "word word")], schema).coalesce(1).write.mode("append").parquet(src)
+    second = jobs.word_count_stream(spark, src, f"{workdir}/counts", f"{workdir}/ckpt", 1)
+    assert [tuple(r) for r in second.collect()] == [("word", 2)]
