@@ -239,20 +239,15 @@ def category_usage(logs: DataFrame, categories: DataFrame) -> DataFrame:
 def channel_day_airtime_grid(logs: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Airtime and rows for every primary call sign on every day of the logging period.
 
-    The day range is one aggregate row, attached to each call sign by a broadcast join of that
-    single row and expanded with ``sequence``; the logs themselves are reduced per
+    The first and last LogDate are one scalar subquery; each call sign row expands that range
+    with ``sequence``, so the grid needs no join to build. The logs are reduced per
     (service, day) before they meet the grid.
     """
-    bounds = logs.agg(F.min("LogDate").alias("first_day"), F.max("LogDate").alias("last_day"))
-    signs = primary_call_signs(identifiers)
-    grid = (
-        signs.select("LogIdentifierID", "LogServiceID")
-        .join(F.broadcast(bounds), how="cross")
-        .select(
-            "LogIdentifierID",
-            "LogServiceID",
-            F.explode(F.sequence("first_day", "last_day")).alias("LogDate"),
-        )
+    span = logs.agg(F.struct(F.min("LogDate").alias("first"), F.max("LogDate").alias("last"))).scalar()
+    grid = primary_call_signs(identifiers).select(
+        "LogIdentifierID",
+        "LogServiceID",
+        F.explode(F.sequence(span["first"], span["last"])).alias("LogDate"),
     )
     daily = logs.groupBy("LogServiceID", "LogDate").agg(
         F.sum(duration_seconds("Duration")).alias("airtime"),

@@ -183,11 +183,11 @@ def mean_age_at_failure(drive_days: DataFrame, cutoff: dt.date = dt.date(2023, 1
 def fleet_capacity_first_day(drive_days: DataFrame) -> DataFrame:
     """Drives and total capacity (units of 1024^4 bytes) on the earliest date of the records.
 
-    The earliest date is a one-row aggregate; joining it back on equality lets Spark broadcast
-    that single row and filter the scan by it.
+    The earliest date is a scalar subquery used as a filter, so only that day's rows reach the
+    de-duplication and the sum.
     """
-    first = drive_days.agg(F.min("date").alias("date"))
-    day = dedup_drive_days(drive_days.join(F.broadcast(first), "date"), ["capacity_bytes"])
+    first = drive_days.agg(F.min("date")).scalar()
+    day = dedup_drive_days(drive_days.where(F.col("date") == first), ["capacity_bytes"])
     return day.groupBy(F.col("date").alias("first_date")).agg(
         F.count(F.lit(1)).alias("drives"),
         (F.coalesce(F.sum(F.when(F.col("capacity_bytes") > 0, F.col("capacity_bytes"))), F.lit(0))

@@ -111,8 +111,8 @@ def tenure(shows: DataFrame) -> DataFrame:
 
 def longest_tenure(tenures: DataFrame) -> DataFrame:
     """Every show whose span_days equals the largest span (ties kept)."""
-    top = tenures.agg(F.max("span_days").alias("span_days"))
-    return tenures.join(F.broadcast(top), "span_days").select("id", "name", "span_days")
+    longest = tenures.agg(F.max("span_days")).scalar()
+    return tenures.where(F.col("span_days") == longest).select("id", "name", "span_days")
 
 
 def network_summary(shows: DataFrame) -> DataFrame:
