@@ -91,25 +91,29 @@ def gap_to_previous(clean: DataFrame) -> DataFrame:
 
     Readings that tie on temperature follow each other, so a reading's predecessors are either
     its own temperature or the next lower distinct temperatures. Only each tie group's first
-    two readings need to be told apart; they are found with two grouped minimums instead of a
-    window over the group. The neighbouring distinct temperatures come from a window over one
-    row per (year, temperature). Every join is against a table with one row per
-    (year, temperature).
+    two readings need to be told apart: a row number limited to 2, which Spark also applies to
+    each map partition before the shuffle, finds them without moving the other readings. The
+    neighbouring distinct temperatures come from a window over one row per (year, temperature),
+    and the readings are joined once to that per-value table.
     """
     order_keys = ["stn", "wban", "mo", "da"]
     rest = [c for c in clean.columns if c not in ("year", "temp", *order_keys)]
     rows = clean.withColumn("_pos", F.struct(*order_keys, *rest))
-    ties = rows.groupBy("year", "temp").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_first")
-    )
-    seconds = (
-        rows.join(ties.select("year", "temp", "_first"), ["year", "temp"])
-        .where(~F.col("_pos").eqNullSafe(F.col("_first")))
+    counts = rows.groupBy("year", "temp").agg(F.count(F.lit(1)).alias("n"))
+    in_tie = Window.partitionBy("year", "temp").orderBy("_pos")
+    k = F.col("k")
+    leaders = (
+        rows.select("year", "temp", "_pos")
+        .withColumn("k", F.row_number().over(in_tie))
+        .where(k <= 2)
         .groupBy("year", "temp")
-        .agg(F.min("_pos").alias("_second"))
+        .agg(
+            F.min(F.when(k == 1, F.col("_pos"))).alias("_first"),
+            F.min(F.when(k == 2, F.col("_pos"))).alias("_second"),
+        )
     )
     by_value = Window.partitionBy("year").orderBy("temp")
-    ties = ties.join(seconds, ["year", "temp"], "left").select(
+    ties = counts.join(leaders, ["year", "temp"]).select(
         "year", "temp", "_first", "_second",
         F.lag("temp", 1).over(by_value).alias("t1"),
         F.lag("temp", 2).over(by_value).alias("t2"),

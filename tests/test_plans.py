@@ -75,3 +75,8 @@ def test_drive_day_dedup_is_hash_based(spark, tiny_dir):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, tiny_dir):
     p = plan(text.top_word_pairs_per_book(spark, tiny_dir))
     assert "WindowGroupLimit" in p
+
+
+def test_tie_leaders_are_limited_before_the_shuffle(spark, tiny_dir):
+    p = plan(weather.reading_gap_to_previous(spark, tiny_dir))
+    assert "WindowGroupLimit" in p and "SortMergeJoin" not in p
