@@ -66,14 +66,6 @@ def class_codes(classes: DataFrame) -> DataFrame:
     )
 
 
-def service_class_airtime(logs: DataFrame) -> DataFrame:
-    """Per (LogServiceID, ProgramClassID): summed valid seconds (null if none) and log rows."""
-    return logs.groupBy("LogServiceID", "ProgramClassID").agg(
-        F.sum(duration_seconds("Duration")).alias("duration"),
-        F.count(F.lit(1)).alias("log_rows"),
-    )
-
-
 def _weight_of(code: Column, weights: Mapping[str, float]) -> Column:
     """Weight of a class code from a literal code -> weight map; codes not in it weigh 0."""
     codes = list(weights)
@@ -188,15 +180,19 @@ def airtime_by_program_class(logs: DataFrame, identifiers: DataFrame, classes: D
     """Airtime and log rows per trimmed class code and description, largest first.
 
     Counts the joined rows: a log row of a service with two primary call signs counts twice.
-    Rows without a known class form one group with null keys.
+    Rows without a known class form one group with null keys. The class table is looked up
+    map-side and the logs are reduced per (service, code, description) before the join.
     """
-    per_service = service_class_airtime(logs).join(
-        primary_call_signs(identifiers).groupBy("LogServiceID").agg(F.count(F.lit(1)).alias("signs")),
-        "LogServiceID",
+    coded = logs.select(
+        "LogServiceID", "ProgramClassID", duration_seconds("Duration").alias("duration")
+    ).join(F.broadcast(class_codes(classes)), "ProgramClassID", "left")
+    per_service = coded.groupBy("LogServiceID", "ProgramClassCD", "ProgramClass_Description").agg(
+        F.sum("duration").alias("duration"), F.count(F.lit(1)).alias("log_rows")
     )
-    per_class = per_service.join(class_codes(classes), "ProgramClassID", "left")
+    signs = primary_call_signs(identifiers).groupBy("LogServiceID").agg(F.count(F.lit(1)).alias("signs"))
     return (
-        per_class.groupBy("ProgramClassCD", "ProgramClass_Description")
+        per_service.join(signs, "LogServiceID")
+        .groupBy("ProgramClassCD", "ProgramClass_Description")
         .agg(
             F.coalesce(F.sum(F.col("duration") * F.col("signs")), F.lit(0)).cast("long").alias("duration_total"),
             F.sum(F.col("log_rows") * F.col("signs")).cast("long").alias("log_rows"),
