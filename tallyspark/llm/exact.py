@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.texts import sent_if_small
 from tallyspark.sources.tables import ensure_scratch_dir
 
 START_CHARS = 256
@@ -31,7 +32,7 @@ def exact_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.octet_length(content).alias("bytes"),
         F.xxhash64(F.substring(content, 1, START_CHARS)).alias("start"),
     )
-    lengths = sized.groupBy("bytes").count().where("count > 1").select("bytes")
+    lengths = sent_if_small(sized.groupBy("bytes").count().where("count > 1").select("bytes").checkpoint())
     starts = (
         sized.select("bytes", "start")
         .join(lengths, "bytes", "left_semi")

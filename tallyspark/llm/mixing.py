@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.texts import hash_draw
+from tallyspark.llm.texts import hash_draw, sent_if_small
 from tallyspark.sources.tables import ensure_scratch_dir
 
-#: A table of rates up to this many rows (tens of MB) is sent to every task; a larger one is joined.
-BROADCAST_SOURCES = 200_000
-
 
 def source_targets(
     docs: DataFrame, source: str, size: Column, weights: tuple[float, ...], share: float, most_repeats: float
@@ -68,9 +65,7 @@ def with_copies(
     draw. A null source is a source of its own; an empty table stays empty.
     """
     ensure_scratch_dir(docs.sparkSession)
-    targets = source_targets(docs, source, size, weights, share, most_repeats).checkpoint()
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    targets = sent_if_small(source_targets(docs, source, size, weights, share, most_repeats).checkpoint())
     kept = docs.drop("source_size", "target", "copies", "mix_source", "rate")
     fraction = F.col("rate") - F.floor("rate")
     extra = (hash_draw(F.col(key), seed) < fraction).cast("long")

@@ -30,6 +30,11 @@ def hash_draw(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
+def sent_if_small(table: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has few enough of them."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
