@@ -68,6 +68,23 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The words above the lowest count that no more than FREQUENT words reach.
+
+    Counts are taken in steps of an eighth of a power of two, so finding the limit needs a few
+    hundred numbers, not a sorted list from every task.
+    """
+    step = F.floor(F.log2("n") * 8)
+    sizes = {row["step"]: row["count"] for row in counts.groupBy(step.alias("step")).count().collect()}
+    above, least = 0, None
+    for at in sorted(sizes, reverse=True):
+        above += sizes[at]
+        if above > FREQUENT:
+            break
+        least = at
+    return counts.where(step >= least) if least is not None else counts.limit(0)
+
+
 @dataclass
 class Words:
     """Frequent words, sorted by key, with their counts and units."""
@@ -176,7 +193,7 @@ def learn_class_model(docs: DataFrame, text: str) -> ClassModel:
     ensure_scratch_dir(docs.sparkSession)
     counts = count_words(docs, text).checkpoint()
     endings = counts.where(F.col("word") != word_key(END)).groupBy("ending").agg(F.sum("n"), F.count(F.lit(1))).collect()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = frequent_words(counts).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     sizes = np.zeros((UNITS, 2))  # tokens and distinct words by unit
     for unit, n, kinds in endings:
         sizes[COMMON + unit] = n, kinds
