@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tallyspark.llm.texts import slices
+
 #: Pieces: English contractions, letters, digits or symbols with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 250_000
+MOST_REMEMBERED = 200_000
 #: Longer pieces are not remembered, so that the memory for pieces is bounded.
 LONGEST_REMEMBERED = 64
 
@@ -169,7 +171,7 @@ def encode(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
             held["vocabulary"] = loads(held.pop("pickled"))
         known = held["vocabulary"].pieces
         split = regex.compile(held["vocabulary"].pattern).findall
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.Series([b"".join(map(known.__getitem__, split(t))) if t else b"" for t in texts], dtype=object)
 
     kept = docs.drop("n_tokens") if text != "n_tokens" else docs
@@ -185,7 +187,7 @@ def decode(encoded: DataFrame, token_ids: str, vocabulary: Vocabulary) -> DataFr
     @F.pandas_udf("binary")
     def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = shared.value.__getitem__
-        for packed in batches:
+        for packed in slices(batches):
             yield pd.Series([b"".join(map(token, np.frombuffer(p or b"", "<u4").tolist())) for p in packed], dtype=object)
 
     return encoded.withColumn("decoded", content(F.col(token_ids)))

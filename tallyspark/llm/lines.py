@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallyspark.llm.texts import slices
 from tallyspark.sources.tables import ensure_scratch_dir
 
 #: Words with a digit, an at sign or a scheme are fields, not part of the template.
@@ -64,15 +65,16 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int =
     ensure_scratch_dir(docs.sparkSession)
 
     @F.pandas_udf("array<struct<line:int,path:long>>")
-    def paths(texts: pd.Series) -> pd.Series:
-        found = []
-        for t in texts:
-            own = []
-            for i, line in enumerate(t.encode("utf-8").split(b"\n") if t else []):
-                both = template_paths(line, least_words)
-                own += [{"line": i, "path": p} for p in dict.fromkeys(both or ())]
-            found.append(own)
-        return pd.Series(found, dtype=object)
+    def paths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in slices(batches):
+            found = []
+            for t in texts:
+                own = []
+                for i, line in enumerate(t.encode("utf-8").split(b"\n") if t else []):
+                    both = template_paths(line, least_words)
+                    own += [{"line": i, "path": p} for p in dict.fromkeys(both or ())]
+                found.append(own)
+            yield pd.Series(found, dtype=object)
 
     @F.pandas_udf("string")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,13 @@ def hash_draw(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
+def slices(batches: Iterator[pd.Series], rows: int = 512) -> Iterator[pd.Series]:
+    """The batches cut smaller, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def sent_if_small(table: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if it has few enough of them."""
     return F.broadcast(table) if table.count() <= most_rows else table
