@@ -85,6 +85,7 @@ def reduced(frac: Column | str) -> tuple[Column, Column]:
     n = F.when(ok, numerator(frac)).otherwise(F.lit(0))
     d = F.when(ok, denominator(frac)).otherwise(F.lit(1))
     g = gcd(n, d)
-    num = F.when(ok, F.signum(d).cast("bigint") * n / g).cast("bigint")
-    den = F.when(ok, F.abs(d) / g).cast("bigint")
-    return num, den
+    # Integer division keeps values beyond 2^53 exact; what 64 bits can't hold becomes null.
+    top, bottom = F.call_function("div", n, g), F.call_function("div", d, g)
+    positive = [F.when(bottom < 0, F.try_subtract(F.lit(0).cast("bigint"), x)).otherwise(x) for x in (top, bottom)]
+    return F.when(ok, positive[0]), F.when(ok, positive[1])

@@ -398,3 +398,21 @@ def daypart_profile(logs: DataFrame, identifiers: DataFrame, classes: DataFrame)
         F.coalesce("airtime", F.lit(0)).cast("long").alias("airtime_seconds"),
         F.col("rows").cast("long").alias("log_rows"),
     )
+
+
+def wide_logs(logs: DataFrame, identifiers: DataFrame, categories: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every log row under each primary call sign of its service, with the texts of its codes.
+
+    Unknown or null codes leave nulls; codes and descriptions stay as stored. The code tables are
+    small files, which Spark sends to the tasks by itself.
+    """
+    channels = identifiers.where(F.col("PrimaryFG") == 1).select("LogServiceID", "LogIdentifierID")
+    category = categories.select("CategoryID", "CategoryCD", F.col("EnglishDescription").alias("Category_Description"))
+    program = classes.select(
+        "ProgramClassID", "ProgramClassCD", F.col("EnglishDescription").alias("ProgramClass_Description")
+    )
+    joined = logs.join(channels, "LogServiceID").join(category, "CategoryID", "left").join(program, "ProgramClassID", "left")
+    return joined.select(
+        "LogIdentifierID", *logs.columns, duration_seconds("Duration").cast("int").alias("duration_seconds"),
+        "CategoryCD", "Category_Description", "ProgramClassCD", "ProgramClass_Description",
+    )

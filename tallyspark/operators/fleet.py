@@ -34,16 +34,19 @@ NUMERIC_COLUMNS: tuple[str, ...] = (
 )
 
 
-def dedup_drive_days(drive_days: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def dedup_drive_days(
+    drive_days: DataFrame, columns: Sequence[str] | None = None, by_drive: bool = False
+) -> DataFrame:
     """One row per (date, serial_number), narrowed to ``columns`` (plus the two keys).
 
     Copies agree on every column, so a distinct over the narrowed columns keeps exactly one row
-    per key; it runs as a hash aggregate with map-side partial de-duplication.
+    per key; it runs as a hash aggregate with map-side partial de-duplication. With ``by_drive``
+    the rows are dealt out by drive, which later steps for each drive use without a shuffle.
     """
     if columns is not None:
         keep = ["date", "serial_number"] + [c for c in columns if c not in ("date", "serial_number")]
         drive_days = drive_days.select(*keep)
-    return drive_days.distinct()
+    return (drive_days.repartition("serial_number") if by_drive else drive_days).distinct()
 
 
 def distinct_rows(drive_days: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ def fleet_capacity_first_day(drive_days: DataFrame) -> DataFrame:
     day = dedup_drive_days(drive_days.where(F.col("date") == first), ["capacity_bytes"])
     return day.groupBy(F.col("date").alias("first_date")).agg(
         F.count(F.lit(1)).alias("drives"),
-        (F.coalesce(F.sum(F.when(F.col("capacity_bytes") > 0, F.col("capacity_bytes"))), F.lit(0))
+        (F.coalesce(F.sum(F.when(F.col("capacity_bytes") > 0, F.col("capacity_bytes").cast("decimal(20,0)"))), F.lit(0)).cast("double")
          / F.lit(float(TIB))).alias("total_capacity_TB"),
     )
 
@@ -201,7 +204,7 @@ def daily_fleet_status(drive_days: DataFrame) -> DataFrame:
     return days.groupBy("date").agg(
         F.count(F.lit(1)).alias("drives"),
         F.count_if(_is_failure()).alias("failures"),
-        (F.coalesce(F.sum(F.when(F.col("capacity_bytes") > 0, F.col("capacity_bytes"))), F.lit(0))
+        (F.coalesce(F.sum(F.when(F.col("capacity_bytes") > 0, F.col("capacity_bytes").cast("decimal(20,0)"))), F.lit(0)).cast("double")
          / F.lit(float(TIB))).alias("capacity_TB"),
         F.countDistinct("model").alias("models"),
     )
@@ -213,7 +216,7 @@ def smart_deltas(drive_days: DataFrame, counter: str = "smart_5_raw", keep: Sequ
     The window is partitioned by drive, so a partition holds at most one row per day.
     ``keep`` names further columns to carry along.
     """
-    days = dedup_drive_days(drive_days, [counter, *keep])
+    days = dedup_drive_days(drive_days, [counter, *keep], by_drive=True)
     w = Window.partitionBy("serial_number").orderBy("date")
     prev = F.lag(counter).over(w)
     return days.select(

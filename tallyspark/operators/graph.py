@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.sources.tables import ensure_scratch_dir
 
 
-def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``memberships`` has columns (node, hub); ``nodes`` has one column ``node`` and may list
@@ -28,7 +28,7 @@ def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: i
     ensure_scratch_dir(spark)
     links = memberships.select("node", "hub").where(F.col("hub").isNotNull()).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_label = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = links.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
         proposed = labels.join(offered, "node", "left").select(
@@ -52,8 +52,6 @@ def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: i
         labels = updated.select("node", "label")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component"), "component_size"

@@ -26,13 +26,21 @@ READING_COLUMNS = ("stn", "wban", "year", "mo", "da", "temp", "count_temp", "dew
                    "max", "min", "prcp")
 
 
+def station_years(readings: DataFrame) -> DataFrame:
+    """Every station and year of the table, usable readings or not."""
+    return readings.select("stn", "wban", "year").distinct()
+
+
+def usable_readings(readings: DataFrame, sentinel: float = TEMP_SENTINEL) -> DataFrame:
+    """Rows with a full date and a temperature, repeats included, without ``date``."""
+    kept = readings.na.drop(subset=["year", "mo", "da", "temp"]).where(F.col("temp") != sentinel)
+    return kept.drop("date")
+
+
 def clean_readings(readings: DataFrame, sentinel: float = TEMP_SENTINEL) -> DataFrame:
     """Drop rows missing a date part or the temperature, drop the sentinel, drop ``date``,
     keep each exactly repeated row once."""
-    kept = readings.na.drop(subset=["year", "mo", "da", "temp"]).where(F.col("temp") != sentinel)
-    if "date" in kept.columns:
-        kept = kept.drop("date")
-    return kept.distinct()
+    return usable_readings(readings, sentinel).distinct()
 
 
 def reading_date(year: str = "year", mo: str = "mo", da: str = "da") -> Column:
@@ -47,19 +55,21 @@ def _per_year(table: DataFrame) -> DataFrame:
     return F.broadcast(table)
 
 
-def _extreme_per_year(clean: DataFrame, fn) -> DataFrame:
-    bound = _per_year(clean.groupBy("year").agg(fn("temp").alias("temp")))
-    return clean.join(bound, ["year", "temp"]).select("year", "mo", "da", "stn", "wban", "temp")
+def _extreme_per_year(usable: DataFrame, fn) -> DataFrame:
+    """Repeats don't move a year's extreme, so only the rows that tie for it are made distinct."""
+    bound = _per_year(usable.groupBy("year").agg(fn("temp").alias("temp")))
+    tied = usable.join(bound, ["year", "temp"]).distinct()
+    return tied.select("year", "mo", "da", "stn", "wban", "temp")
 
 
-def coldest_per_year(clean: DataFrame) -> DataFrame:
+def coldest_per_year(usable: DataFrame) -> DataFrame:
     """Every reading that ties for its year's lowest temperature."""
-    return _extreme_per_year(clean, F.min)
+    return _extreme_per_year(usable, F.min)
 
 
-def warmest_per_year(clean: DataFrame) -> DataFrame:
+def warmest_per_year(usable: DataFrame) -> DataFrame:
     """Every reading that ties for its year's highest temperature."""
-    return _extreme_per_year(clean, F.max)
+    return _extreme_per_year(usable, F.max)
 
 
 def with_year_statistics(clean: DataFrame) -> DataFrame:
@@ -286,13 +296,14 @@ def deciles_per_station(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def freezing_streaks(clean: DataFrame, freezing: float = 32.0) -> DataFrame:
+def freezing_streaks(clean: DataFrame, every: DataFrame, freezing: float = 32.0) -> DataFrame:
     """Per (stn, wban, year): days below freezing and the longest run of consecutive calendar
     days below freezing, with the first day of that run (the earliest if several tie).
 
     Gaps and islands: among a station-year's freezing days in date order, the day number minus
     the row number is constant within a run of consecutive days. The window is partitioned by
-    station and year, so it holds at most 366 rows.
+    station and year, so it holds at most 366 rows. Each row of ``every`` (see ``station_years``)
+    is in the result; one without a freezing day has zero days and no start.
     """
     cold = clean.where(F.col("temp") < freezing).select("stn", "wban", "year", reading_date().alias("day"))
     cold = cold.where(F.col("day").isNotNull()).distinct()
@@ -301,31 +312,31 @@ def freezing_streaks(clean: DataFrame, freezing: float = 32.0) -> DataFrame:
     runs = islands.groupBy("stn", "wban", "year", "island").agg(
         F.count(F.lit(1)).alias("length"), F.min("day").alias("start")
     )
-    return runs.groupBy("stn", "wban", "year").agg(
+    longest = runs.groupBy("stn", "wban", "year").agg(
         F.sum("length").alias("freezing_days"),
         F.max(F.struct(F.col("length"), F.date_diff(F.lit("9999-12-31").cast("date"), F.col("start")).alias("_earlier"), F.col("start"))).alias("best"),
-    ).select(
+    )
+    return every.join(longest, ["stn", "wban", "year"], "left").select(
         "stn", "wban", "year",
-        F.col("freezing_days").cast("long").alias("freezing_days"),
-        F.col("best.length").cast("long").alias("longest_streak"),
+        F.coalesce("freezing_days", F.lit(0)).cast("long").alias("freezing_days"),
+        F.coalesce("best.length", F.lit(0)).cast("long").alias("longest_streak"),
         F.col("best.start").alias("streak_start"),
     )
 
 
-def missing_days(clean: DataFrame) -> DataFrame:
+def missing_days(clean: DataFrame, every: DataFrame) -> DataFrame:
     """Per (stn, wban, year): calendar days of the year, days with a usable reading, and the
-    days without one, to judge coverage before analysis."""
+    days without one, to judge coverage before analysis. Each row of ``every`` (see
+    ``station_years``) is in the result, also without a single usable reading."""
     day = reading_date()
     per_year = clean.select("stn", "wban", "year", day.alias("day")).where(F.col("day").isNotNull())
     first = F.to_date(F.concat(F.col("year"), F.lit("-01-01")))
     days_in_year = F.datediff(F.add_months(first, 12), first)
-    return (
-        per_year.groupBy("stn", "wban", "year")
-        .agg(F.countDistinct("day").alias("days_with_reading"))
-        .select(
-            "stn", "wban", "year",
-            days_in_year.cast("int").alias("days_in_year"),
-            F.col("days_with_reading").cast("int").alias("days_with_reading"),
-            (days_in_year - F.col("days_with_reading")).cast("int").alias("missing_days"),
-        )
+    found = per_year.groupBy("stn", "wban", "year").agg(F.countDistinct("day").alias("found"))
+    with_reading = F.coalesce("found", F.lit(0))
+    return every.join(found, ["stn", "wban", "year"], "left").select(
+        "stn", "wban", "year",
+        days_in_year.cast("int").alias("days_in_year"),
+        with_reading.cast("int").alias("days_with_reading"),
+        (days_in_year - with_reading).cast("int").alias("missing_days"),
     )

@@ -371,28 +371,26 @@ def ingest_broadcast_logs(
 
     header = read_header(spark, path, sep=sep)
     require_columns(header, list(BROADCAST_LOG_TYPES), path)
-    raw = read_delimited_as_text(spark, path, header, sep=sep)
+    raw = read_delimited_as_text(spark, path, header, sep=sep, multi_line=True)
     typed = raw.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in ("BroadcastLogID", "LogServiceID", "LogDate")],
+        F.struct(*[F.col(c) for c in header]).alias("_raw"),
         *[_typed(c, t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],
     )
 
     def bad(c: str):
-        return F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
+        return F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull()
 
     reason = (
-        F.when(F.col("_raw_BroadcastLogID").isNull(), "BroadcastLogID missing")
+        F.when(F.col("_raw.BroadcastLogID").isNull(), "BroadcastLogID missing")
         .when(bad("BroadcastLogID"), "BroadcastLogID not a number")
-        .when(F.col("_raw_LogServiceID").isNull(), "LogServiceID missing")
+        .when(F.col("_raw.LogServiceID").isNull(), "LogServiceID missing")
         .when(bad("LogServiceID"), "LogServiceID not a number")
-        .when(F.col("_raw_LogDate").isNull(), "LogDate missing")
+        .when(F.col("_raw.LogDate").isNull(), "LogDate missing")
         .when(bad("LogDate"), "LogDate not a yyyy-MM-dd date")
         .when(~duration_valid("Duration"), "Duration not HH:MM:SS")
     )
     checked = typed.withColumn("reason", reason)
-    checked.where(F.col("reason").isNotNull()).select(
-        "reason", *[F.col(f"_raw_{c}").alias(c) for c in ("BroadcastLogID", "LogServiceID", "LogDate")], "Duration"
-    ).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNotNull()).select("reason", "_raw.*").write.mode("overwrite").parquet(quarantine_path)
     valid = checked.where(F.col("reason").isNull()).select(
         *BROADCAST_LOG_TYPES, duration_seconds("Duration").alias("duration_seconds")
     )
@@ -448,3 +446,18 @@ FROM l JOIN log_identifiers p ON l.LogServiceID = p.LogServiceID AND p.PrimaryFG
 LEFT JOIN program_classes c ON l.ProgramClassID = c.ProgramClassID
 GROUP BY 1, 2, 3
 """
+
+
+def store_wide_logs(
+    spark: SparkSession, logs: DataFrame, identifiers: DataFrame, categories: DataFrame, classes: DataFrame, path: str
+) -> DataFrame:
+    """Save every log row with its channel, category and program class as pipe-separated text.
+
+    Earlier output at ``path`` is replaced. Returns the wide rows as computed.
+    """
+    wide = B.wide_logs(logs, identifiers, categories, classes)
+    wide.write.mode("overwrite").options(
+        sep="|", header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
+    return wide
+

@@ -36,7 +36,8 @@ def tenure_report_job(spark: SparkSession, documents_path: str, output_path: str
     finally:
         shows.unpersist()
     return spark.read.schema(TENURE_SCHEMA).options(
-        sep="\t", header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        sep="\t", header="true", multiLine="true",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     ).csv(output_path)
 
 

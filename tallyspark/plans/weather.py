@@ -30,12 +30,12 @@ def ingest_yearly_folders(spark: SparkSession, folders: Sequence[str], output_pa
 
 def yearly_coldest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading that ties for its year's lowest temperature."""
-    return W.coldest_per_year(_clean(spark, tables_dir))
+    return W.coldest_per_year(W.usable_readings(load_table(spark, tables_dir, "weather_daily")))
 
 
 def yearly_warmest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading that ties for its year's highest temperature."""
-    return W.warmest_per_year(_clean(spark, tables_dir))
+    return W.warmest_per_year(W.usable_readings(load_table(spark, tables_dir, "weather_daily")))
 
 
 def station_highest_yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,12 +95,12 @@ def station_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def station_freezing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and year: freezing days and the longest run of consecutive freezing days."""
-    return W.freezing_streaks(_clean(spark, tables_dir))
+    return W.freezing_streaks(_clean(spark, tables_dir), W.station_years(load_table(spark, tables_dir, "weather_daily")))
 
 
 def station_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and year: calendar days without a usable reading."""
-    return W.missing_days(_clean(spark, tables_dir))
+    return W.missing_days(_clean(spark, tables_dir), W.station_years(load_table(spark, tables_dir, "weather_daily")))
 
 
 # --- SQL statements of the same results, for DuckDB over the tables as views -------------
@@ -207,9 +207,10 @@ STATION_FREEZING_STREAKS_SQL = CLEAN_READINGS_CTE + """
         ROW_NUMBER() OVER (PARTITION BY stn, wban, year ORDER BY length DESC, start ASC) AS r
     FROM runs
 )
-SELECT stn, wban, year, CAST(freezing_days AS BIGINT) AS freezing_days, CAST(length AS BIGINT) AS longest_streak,
-    start AS streak_start
-FROM ranked WHERE r = 1
+SELECT stn, wban, year, CAST(COALESCE(freezing_days, 0) AS BIGINT) AS freezing_days,
+    CAST(COALESCE(length, 0) AS BIGINT) AS longest_streak, start AS streak_start
+FROM (SELECT DISTINCT stn, wban, year FROM weather_daily) e
+LEFT JOIN (FROM ranked WHERE r = 1) USING (stn, wban, year)
 """
 
 STATION_MISSING_DAYS_SQL = CLEAN_READINGS_CTE + """
@@ -218,5 +219,5 @@ SELECT stn, wban, year,
     CAST(CAST(year || '-12-31' AS DATE) - CAST(year || '-01-01' AS DATE) + 1 AS INTEGER) AS days_in_year,
     CAST(COUNT(day) AS INTEGER) AS days_with_reading,
     CAST(CAST(year || '-12-31' AS DATE) - CAST(year || '-01-01' AS DATE) + 1 - COUNT(day) AS INTEGER) AS missing_days
-FROM d WHERE day IS NOT NULL GROUP BY stn, wban, year
+FROM (SELECT DISTINCT stn, wban, year FROM weather_daily) e LEFT JOIN d USING (stn, wban, year) GROUP BY stn, wban, year
 """

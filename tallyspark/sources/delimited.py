@@ -41,9 +41,16 @@ def read_delimited(
     sep: str = ",",
     header: bool = True,
     quote: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read delimited text under a declared schema, keeping outer spaces of text fields."""
-    reader = spark.read.schema(schema).options(sep=sep, header=str(header).lower(), **_KEEP_TEXT)
+    """Read delimited text under a declared schema, keeping outer spaces of text fields.
+
+    With ``multi_line`` quoted fields may hold line breaks; each file is then read by one task, so
+    large deliveries should come as many files.
+    """
+    reader = spark.read.schema(schema).options(
+        sep=sep, header=str(header).lower(), multiLine=str(multi_line).lower(), **_KEEP_TEXT
+    )
     if quote is not None:
         reader = reader.option("quote", quote)
     return reader.csv(path)
@@ -67,6 +74,7 @@ def read_delimited_as_text(
     sep: str = ",",
     quote: str | None = None,
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited files with every listed column as a string, for validation before typing.
 
@@ -74,7 +82,7 @@ def read_delimited_as_text(
     byte-order mark or a different column order cannot shift values between columns.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return read_delimited(spark, path, schema, sep=sep, header=header, quote=quote)
+    return read_delimited(spark, path, schema, sep=sep, header=header, quote=quote, multi_line=multi_line)
 
 
 def require_columns(found: Sequence[str], required: Sequence[str], where: str) -> None:

@@ -96,28 +96,19 @@ def commercial_ratio_stream(
 
 def drive_failure_stream_counts(
     spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-    max_files_per_trigger: int | None = None, max_lateness: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running drive-days and failures per (date, model) of streamed drive-day rows.
 
     Repeats are dropped by key (date, serial_number) against the state store, so a copy that
     arrives in a later batch is still recognised; late dates simply update their group again.
-    By default rows of any lateness count, so the state keeps every key it has seen. With
-    ``max_lateness`` (for example ``"30 days"``) the date becomes an event-time watermark:
-    state older than that is dropped and rows arriving later than that are ignored, which bounds
-    the state at the price of those rows.
+    Rows of any lateness count, so the state keeps every key it has seen; a state store on disk
+    (RocksDB) holds it beyond memory.
     """
     days = _source(spark, source_path, max_files_per_trigger).select("date", "serial_number", "model", "failure")
-    keys = ["date"]
-    if max_lateness:
-        days = days.withColumn("_event", F.col("date").cast("timestamp")).withWatermark("_event", max_lateness)
-        keys = ["_event", "date"]
-    unique = days.dropDuplicates([*keys, "serial_number"])
-    counts = unique.groupBy(*keys, "model").agg(
+    counts = days.dropDuplicates(["date", "serial_number"]).groupBy("date", "model").agg(
         F.count(F.lit(1)).alias("drive_days"), F.count_if(F.col("failure") == 1).alias("failures")
     )
-    if max_lateness:
-        counts = counts.drop("_event")
     _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path))
     return read_current(spark, table_path, ["date", "model"], counts.schema)
 

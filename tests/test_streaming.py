@@ -46,24 +46,16 @@ def test_drive_stream_drops_repeats_across_batches(spark, workdir):
     assert batch.count() == 4
 
 
-def test_bounded_lateness_drops_rows_older_than_the_watermark(spark, workdir):
+def test_drive_stream_counts_rows_of_any_lateness(spark, workdir):
     d = dt.date(2022, 7, 1)
     schema = "date date, serial_number string, model string, capacity_bytes long, failure int"
     src = f"{workdir}/src"
-    chunks = [
-        [(d, "s1", "M", 1, 0)],
-        [(d + dt.timedelta(days=40), "s1", "M", 1, 0)],   # moves the watermark past day 1
-        [(d + dt.timedelta(days=1), "s2", "M", 1, 1)],     # too late by then
-        [(d + dt.timedelta(days=40), "s1", "M", 1, 0)],    # repeat inside the window
-    ]
-    for chunk in chunks:  # one run per arriving file, so the arrival order is fixed
-        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(src)
-        result = jobs.drive_failure_stream_counts(
-            spark, src, f"{workdir}/counts", f"{workdir}/ckpt", 1, max_lateness="7 days"
-        )
-    got = {(r["date"], r["model"]): (r["drive_days"], r["failures"]) for r in result.collect()}
-    assert got[(d, "M")] == (1, 0) and got[(d + dt.timedelta(days=40), "M")] == (1, 0)
-    assert (d + dt.timedelta(days=1), "M") not in got
+    late = d + dt.timedelta(days=1)
+    for chunk in ([(d + dt.timedelta(days=90), "s1", "M", 1, 0)], [(late, "s2", "M", 1, 1)]):
+        spark.createDataFrame(chunk, schema).write.mode("append").parquet(src)
+        result = jobs.drive_failure_stream_counts(spark, src, f"{workdir}/counts", f"{workdir}/ckpt")
+    got = {r["date"]: (r["drive_days"], r["failures"]) for r in result.collect()}
+    assert got == {d + dt.timedelta(days=90): (1, 0), late: (1, 1)}
 
 
 def test_compacted_change_log_equals_current_state(spark, workdir):

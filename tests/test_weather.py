@@ -143,13 +143,15 @@ def test_freezing_streaks_break_on_gaps_and_prefer_earliest(spark):
     rows = [("s", "w", "2021", "01", f"{d:02d}", t) for d, t in
             [(1, 20.0), (2, 25.0), (4, 10.0), (5, 11.0), (6, 40.0), (7, 31.9), (8, 31.0), (9, 32.0)]]
     df = spark.createDataFrame(rows, "stn string, wban string, year string, mo string, da string, temp double")
-    got = [tuple(r) for r in W.freezing_streaks(df).collect()]
+    warm = spark.createDataFrame([("s", "w", "2020", "07", "01", 80.0)], df.schema)
+    got = [tuple(r) for r in W.freezing_streaks(df, W.station_years(df.union(warm))).collect()]
     import datetime as dt
-    assert got == [("s", "w", "2021", 6, 2, dt.date(2021, 1, 1))]
+    assert sorted(got) == [("s", "w", "2020", 0, 0, None), ("s", "w", "2021", 6, 2, dt.date(2021, 1, 1))]
 
 
 def test_missing_days_in_leap_year(spark):
     rows = [("s", "w", "2020", "02", "29", 1.0), ("s", "w", "2020", "03", "01", 2.0), ("s", "w", "2021", "01", "01", 3.0)]
     df = spark.createDataFrame(rows, "stn string, wban string, year string, mo string, da string, temp double")
-    got = sorted(tuple(r) for r in W.missing_days(df).collect())
-    assert got == [("s", "w", "2020", 366, 2, 364), ("s", "w", "2021", 365, 1, 364)]
+    silent = spark.createDataFrame([("t", "w", "2021", None, None, None)], df.schema)
+    got = sorted(tuple(r) for r in W.missing_days(df, W.station_years(df.union(silent))).collect())
+    assert got == [("s", "w", "2020", 366, 2, 364), ("s", "w", "2021", 365, 1, 364), ("t", "w", "2021", 365, 0, 365)]
