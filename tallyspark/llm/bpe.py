@@ -26,7 +26,7 @@ from tallyspark.llm.texts import slices
 
 #: Pieces: English contractions, letters, digits or symbols with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 200_000
+MOST_REMEMBERED = 120_000
 #: Longer pieces are not remembered, so that the memory for pieces is bounded.
 LONGEST_REMEMBERED = 64
 
