@@ -46,6 +46,14 @@ def test_mixing(docs, empty):
     assert mixing.with_copies(empty, "doc_id", "source", F.col("size")).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "abcde"[i % 5], int(n)) for i, n in enumerate(rng.lognormal(5, 1, 300))]
+    found = mixing.with_copies(spark.createDataFrame(rows, "doc_id long, source string, words long"), "doc_id", "source", F.col("words"))
+    for r in found.groupBy("source", "target").agg(F.sum(F.col("words") * F.col("copies")).alias("taken")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.03)
+
+
 def test_tokens_match_tiktoken_and_decode(docs, empty):
     tiktoken = pytest.importorskip("tiktoken")
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
