@@ -146,7 +146,7 @@ def capacity_range(drive_days: DataFrame, only_varying: bool = True) -> DataFram
 
 def drive_lifecycle(drive_days: DataFrame) -> DataFrame:
     """Per drive: smallest model, first and last date, distinct days, first failure, failure days."""
-    days = dedup_drive_days(drive_days, ["model", "failure"])
+    days = dedup_drive_days(drive_days, ["model", "failure"], by_drive=True)
     return days.groupBy("serial_number").agg(
         F.min("model").alias("model"),
         F.min("date").alias("first_date"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.sources.show_documents import is_complete_json, parse_documents
+from tallyspark.sources.show_documents import is_complete_json, json_text, parse_documents, text_of, texts_fit
 
 def _episodes() -> Column:
     return F.col("_embedded.episodes")
@@ -163,47 +163,35 @@ def nest_by_network(shows: DataFrame) -> DataFrame:
 def weight_increment(updates: DataFrame) -> DataFrame:
     """Add one to each JSON object's integer ``weight``; other values pass through as JSON text.
 
-    Works on the VARIANT form of the body, so the type of each value is known exactly and a
-    value of the wrong type never fails the job. Integers are incremented as decimal(38, 0), so
-    no 64-bit overflow can occur. Bodies that are not JSON objects give no row.
+    Whether a number is an integer is read off its text, so 1.0 stays 1.0. Integers are
+    incremented as decimal(38, 0), so no 64-bit overflow can occur; longer ones pass through.
+    Bodies that are not complete JSON objects give no row.
     """
-    parsed = updates.select("update_id", F.try_parse_json("body").alias("v")).where(
-        F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")
+    weight = F.from_json("body", "weight variant")["weight"]
+    rows = updates.where(is_complete_json("body") & F.col("body").rlike(r"^\s*\{")).select(
+        "update_id", F.schema_of_variant(weight).alias("kind"), json_text("body", "weight").alias("text")
     )
-    w = F.col("w")
-    kind = F.schema_of_variant(w)
-    is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    wtype = (
-        F.when(w.isNull(), "absent")
-        .when(F.is_variant_null(w), "null")
-        .when(is_int | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "number")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
+    kind, text = F.col("kind"), F.col("text")
+    weight_type = (
+        F.when(kind.isNull(), "absent")
+        .when(kind == "VOID", "null")
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
-        .otherwise(F.lower(kind))
-    )
-    new = (
-        F.when(w.isNull() | F.is_variant_null(w), F.lit(None).cast("string"))
-        .when(is_int, (F.variant_get(w, "$", "decimal(38,0)") + F.lit(1)).cast("decimal(38,0)").cast("string"))
-        .otherwise(F.to_json(w))
-    )
-    return parsed.select("update_id", F.variant_get("v", "$.weight", "variant").alias("w")).select(
-        "update_id", wtype.alias("weight_type"), new.alias("new_weight")
+        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .otherwise("number")
     )
+    more = F.when(text.rlike("^-?[0-9]+$"), (text.try_cast("decimal(38,0)") + F.lit(1)).try_cast("decimal(38,0)").cast("string"))
+    return rows.select("update_id", weight_type.alias("weight_type"), F.coalesce(more, text).alias("new_weight"))
 
 
 # --- the document feed -----------------------------------------------------------------
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
 def parsed_feed(updates: DataFrame) -> DataFrame:
     """update_id, received_at, the parsed document ``d`` and why it does not fit (null if it does)."""
     doc = parse_documents("body")
     reason = (
         F.when(~F.coalesce(F.col("_complete"), F.lit(False)), "not complete JSON")
-        .when(F.col("d._corrupt_record").isNotNull(), "a field does not fit its declared type")
+        .when(F.col("d._corrupt_record").isNotNull() | ~texts_fit(F.col("d")), "a field does not fit its declared type")
         .when(F.col("d.id").isNull(), "no numeric id")
     )
     return (
@@ -220,8 +208,8 @@ def fitting_documents(parsed: DataFrame) -> DataFrame:
         "update_id",
         "received_at",
         F.col("d.id").alias("id"),
-        F.col("d.name").alias("name"),
-        F.col("d.status").alias("status"),
+        text_of(F.col("d.name")).alias("name"),
+        text_of(F.col("d.status")).alias("status"),
         F.col("d.runtime").alias("runtime"),
         F.col("d.premiered").alias("premiered"),
         F.col("d.weight").alias("weight"),
@@ -254,11 +242,14 @@ def permissive_documents(updates: DataFrame) -> DataFrame:
     def field(path: str) -> Column:
         return F.when(complete, F.col(path))
 
+    def text(path: str) -> Column:
+        return F.when(complete, text_of(F.col(path)))
+
     return parsed.select(
         "update_id",
         field("d.id").alias("id"),
-        field("d.name").alias("name"),
-        field("d.status").alias("status"),
+        text("d.name").alias("name"),
+        text("d.status").alias("status"),
         field("d.runtime").alias("runtime"),
         field("d.premiered").alias("premiered"),
         field("d.weight").alias("weight"),

@@ -136,13 +136,15 @@ def top_word_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     """Per book, the ``n`` most frequent pairs of adjacent kept words within a line.
 
     Adjacent means consecutive among a line's kept words (empty pieces between them do not
-    break a pair). The pairing window is partitioned by line, so it is bounded by the words of
-    one line; the per-book limit is a row number filtered to ``n``, which Spark also applies
-    to each map partition before the shuffle.
+    break a pair). Pairs are made inside each line's own array, so only they are shuffled; the
+    per-book limit is a row number filtered to ``n``, which Spark also applies to each map
+    partition before the shuffle.
     """
-    words = line_tokens(lines)
-    by_line = Window.partitionBy("line_id").orderBy("position")
-    pairs = words.select("book_id", F.col("word").alias("first"), F.lead("word").over(by_line).alias("second"))
+    kept = F.filter(F.transform(split_pieces("value"), lambda p: clean_piece(p)), lambda w: w != "")
+    words = lines.select("book_id", kept.alias("words"))
+    following = F.slice("words", F.lit(2), F.size("words"))
+    beside = F.zip_with("words", following, lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    pairs = words.where(F.size("words") > 1).select("book_id", F.inline(beside))
     counts = pairs.where(F.col("second").isNotNull()).groupBy("book_id", "first", "second").agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -13,6 +13,8 @@ station's days) run over raw readings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ def usable_readings(readings: DataFrame, sentinel: float = TEMP_SENTINEL) -> Dat
     return kept.drop("date")
 
 
-def clean_readings(readings: DataFrame, sentinel: float = TEMP_SENTINEL) -> DataFrame:
+def clean_readings(readings: DataFrame, sentinel: float = TEMP_SENTINEL, by: Sequence[str] = ()) -> DataFrame:
     """Drop rows missing a date part or the temperature, drop the sentinel, drop ``date``,
-    keep each exactly repeated row once."""
-    return usable_readings(readings, sentinel).distinct()
+    keep each exactly repeated row once.
+
+    Rows are dealt out by the columns ``by``, if any, and later steps for each of their values need
+    no shuffle of their own.
+    """
+    usable = usable_readings(readings, sentinel)
+    return (usable.repartition(*by) if by else usable).distinct()
 
 
 def reading_date(year: str = "year", mo: str = "mo", da: str = "da") -> Column:

@@ -363,17 +363,15 @@ def ingest_broadcast_logs(
 
     Every column is read as text and typed with ``try_cast``; a row is valid when its
     BroadcastLogID, LogServiceID and LogDate are present and well typed and its Duration has
-    two-digit hours, minutes and seconds. Invalid rows go, as delivered, with a reason to
+    two-digit hours, minutes and seconds. Rows with surplus fields and invalid rows go, as delivered, with a reason to
     ``quarantine_path``; valid rows, typed and with duration_seconds, replace ``output_path`` as
     Parquet partitioned by LogDate. Returns the stored valid rows.
     """
-    from tallyspark.sources.delimited import read_delimited_as_text, read_header, require_columns
+    from tallyspark.sources.delimited import read_delivery
 
-    header = read_header(spark, path, sep=sep)
-    require_columns(header, list(BROADCAST_LOG_TYPES), path)
-    raw = read_delimited_as_text(spark, path, header, sep=sep, multi_line=True)
+    raw = read_delivery(spark, path, sep=sep, multi_line=True, required=list(BROADCAST_LOG_TYPES))
     typed = raw.select(
-        F.struct(*[F.col(c) for c in header]).alias("_raw"),
+        F.struct(*[F.col(f"`{c}`") for c in raw.columns]).alias("_raw"),
         *[_typed(c, t).alias(c) for c, t in BROADCAST_LOG_TYPES.items()],
     )
 
@@ -381,7 +379,8 @@ def ingest_broadcast_logs(
         return F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull()
 
     reason = (
-        F.when(F.col("_raw.BroadcastLogID").isNull(), "BroadcastLogID missing")
+        F.when(F.col("_raw.surplus").isNotNull(), "more fields than columns")
+        .when(F.col("_raw.BroadcastLogID").isNull(), "BroadcastLogID missing")
         .when(bad("BroadcastLogID"), "BroadcastLogID not a number")
         .when(F.col("_raw.LogServiceID").isNull(), "LogServiceID missing")
         .when(bad("LogServiceID"), "LogServiceID not a number")

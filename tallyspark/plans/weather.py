@@ -11,8 +11,8 @@ from tallyspark.sources.shards import stack_by_name
 from tallyspark.sources.tables import load_table, write_partitioned
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.clean_readings(load_table(spark, tables_dir, "weather_daily"))
+def _clean(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    return W.clean_readings(load_table(spark, tables_dir, "weather_daily"), by=by)
 
 
 def ingest_yearly_folders(spark: SparkSession, folders: Sequence[str], output_path: str) -> DataFrame:
@@ -55,12 +55,12 @@ def reading_gap_to_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_rank_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-type measures of each reading's sample count within its month."""
-    return W.rank_measures(_clean(spark, tables_dir))
+    return W.rank_measures(_clean(spark, tables_dir, by=("year", "mo", "stn")))
 
 
 def station_temperature_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's readings with the previous and next temperature."""
-    return W.station_sequence(_clean(spark, tables_dir))
+    return W.station_sequence(_clean(spark, tables_dir, by=("stn", "wban")))
 
 
 def temperature_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

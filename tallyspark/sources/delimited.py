@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def write_single_file(
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str,
     sep: str = ",",
     header: bool = True,
@@ -69,7 +71,7 @@ def read_header(spark: SparkSession, path: str, sep: str = ",", quote: str | Non
 
 def read_delimited_as_text(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Sequence[str],
     sep: str = ",",
     quote: str | None = None,
@@ -85,6 +87,53 @@ def read_delimited_as_text(
     return read_delimited(spark, path, schema, sep=sep, header=header, quote=quote, multi_line=multi_line)
 
 
+def files_by_header(
+    spark: SparkSession, path: str, sep: str = ",", quote: str | None = None
+) -> dict[tuple[str, ...], list[str]]:
+    """The files of a delivery under the columns that their own header lines name, in file order.
+
+    Each header is a small job of its own, several at a time; empty files are left out.
+    """
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: tuple(read_header(spark, file, sep=sep, quote=quote)), files))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header:
+            found.setdefault(header, []).append(file)
+    return found
+
+
+def read_delivery(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    quote: str | None = None,
+    multi_line: bool = False,
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """All files of a folder as text, each read by its own header and stacked by column name.
+
+    A column that only some files have is null in the others. A row with more fields than its header
+    names has its whole text in the last column, ``surplus``, which is null in all other rows; with
+    ``multi_line`` Spark does not keep that text, and the first extra field stands there. Fails when
+    a file lacks a ``required`` column.
+    """
+    frames = []
+    for header, files in files_by_header(spark, path, sep=sep, quote=quote).items():
+        require_columns(header, required, path)
+        # The reader keeps the text of a row whose number of fields is not that of the schema.
+        rows = read_delimited_as_text(
+            spark, files, [*header, "_next", "_corrupt_record"], sep=sep, quote=quote, multi_line=multi_line
+        )
+        surplus = F.when(F.col("_next").isNotNull(), F.coalesce("_corrupt_record", "_next"))
+        frames.append(rows.select(*[F.col(f"`{c}`") for c in header], surplus.alias("surplus")))
+    if not frames:
+        raise ValueError(f"{path}: no file with a header")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return stacked.select(*[F.col(f"`{c}`") for c in stacked.columns if c != "surplus"], "surplus")
+
+
 def require_columns(found: Sequence[str], required: Sequence[str], where: str) -> None:
     """Fail, naming the input and the column, when a required column is absent."""
     missing = [c for c in required if c not in found]

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.sources.delimited import read_delimited_as_text, read_header, require_columns
+from tallyspark.sources.delimited import read_delivery, require_columns
 
 
 def shared_columns(frames: Sequence[DataFrame]) -> list[str]:
@@ -37,12 +37,8 @@ def stack_shared_columns(
 def read_csv_shards(
     spark: SparkSession, folders: Sequence[str], sep: str = ",", quote: str | None = None
 ) -> list[tuple[str, DataFrame]]:
-    """Each folder of delimited files with a header, every column read as text."""
-    shards = []
-    for folder in folders:
-        columns = read_header(spark, folder, sep=sep, quote=quote)
-        shards.append((folder, read_delimited_as_text(spark, folder, columns, sep=sep, quote=quote)))
-    return shards
+    """Each folder of delimited files, every file read by its own header and every column as text."""
+    return [(folder, read_delivery(spark, folder, sep=sep, quote=quote).drop("surplus")) for folder in folders]
 
 
 def load_connector_shards(

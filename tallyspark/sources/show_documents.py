@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,13 +74,33 @@ SHOW_SCHEMA = T.StructType(
     ]
 )
 
+
+
+def _with_typed_text(kind: T.DataType) -> T.DataType:
+    """The type with every string as VARIANT, which still tells text from numbers and objects."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_typed_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_typed_text(f.dataType)) for f in kind.fields])
+    return kind
+
+
 # The same document as delivered in a feed: ``premiered`` must be an ISO date there.
 FEED_SCHEMA = T.StructType(
     [T.StructField("premiered", T.DateType()) if f.name == "premiered" else f for f in SHOW_SCHEMA.fields]
-    + [T.StructField("_corrupt_record", T.StringType())]
 )
+_PARSED_SCHEMA = T.StructType([*_with_typed_text(FEED_SCHEMA).fields, T.StructField("_corrupt_record", T.StringType())])
 
-_JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Single quotes and the text "NaN" for a number are no JSON.
+_JSON_OPTIONS = {
+    "dateFormat": "yyyy-MM-dd",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def schema_to_json(schema: T.StructType = SHOW_SCHEMA) -> str:
@@ -116,13 +139,57 @@ def check_documents(df: DataFrame) -> None:
 
 
 def parse_documents(body: Column | str) -> Column:
-    """Struct of the feed schema parsed from JSON text, misfit fields null, with the document
-    text in ``_corrupt_record`` when any field does not fit or the text is not complete JSON."""
+    """Struct of the feed schema parsed from JSON text, with text fields as VARIANT (see ``text_of``).
+
+    Misfit fields are null, with the document in ``_corrupt_record``; of a repeated key the last
+    value counts. Text fields hold whatever value the document has; ``texts_fit`` checks them.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, FEED_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(b, _PARSED_SCHEMA, _JSON_OPTIONS)
+
+
+def text_of(value: Column) -> Column:
+    """The text of a parsed text field, null if the document has a value of another type there."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def texts_fit(value: Column, kind: T.DataType = FEED_SCHEMA) -> Column:
+    """True when every text field of a parsed document is text, null or absent."""
+    if isinstance(kind, T.StringType):
+        return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.forall(value, lambda v: texts_fit(v, kind.elementType)), F.lit(True))
+    if isinstance(kind, T.StructType):
+        return reduce(and_, [texts_fit(value.getField(f.name), f.dataType) for f in kind.fields], F.lit(True))
+    return F.lit(True)
 
 
 def is_complete_json(body: Column | str) -> Column:
-    """True when the text parses as one complete JSON value."""
+    """True when the text is one complete JSON value with nothing after it.
+
+    The text becomes the first element of an array that ends with a hash of the text. Anything after
+    the value, or a value cut short, leaves an array without that end.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    end = F.xxhash64(b).cast("string")
+    both = F.from_json(F.concat(F.lit("["), b, F.lit(","), end, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == end), F.lit(False))
+
+
+def json_text(body: Column | str, field: str) -> Column:
+    """The JSON text of a top-level field, null when absent, null or in a text that is no object.
+
+    Fractional numbers come back digit for digit. Objects and arrays keep the order of their keys,
+    without white space. Text is quoted.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b).isNotNull()
+    value = F.from_json(b, f"`{field}` variant", _JSON_OPTIONS)[field]
+    plain = F.from_json(b, f"`{field}` string", _JSON_OPTIONS)[field]
+    kind = F.schema_of_variant(value)
+    numbers = F.regexp_extract_all(b, F.lit(rf'"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == plain.try_cast("double"))
+    return (
+        F.when(kind == "STRING", F.to_json(value))
+        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.get(same, F.size(same) - 1), plain))
+        .when(kind != "VOID", plain)
+    )

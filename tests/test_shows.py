@@ -140,6 +140,29 @@ def test_weight_increment(feed):
     assert 2 not in got and 9 not in got
 
 
+def test_values_of_the_wrong_type_and_trailing_text(spark):
+    # Made up for the test: each body but the last two has one fault.
+    bodies = [
+        '{"id": 1} more', '{"id": 2, "name": 5}', '{"id": 3, "status": {"now": "Ended"}}',
+        '{"id": 4, "name": "d", "rating": {"average": "NaN"}}', '{"id": 5, "genres": ["Drama", 7]}', "{'id': 6}",
+        '{"id": 7, "name": "first", "name": "last"}', '{"id": 8, "name": null, "genres": ["Drama", null]}',
+    ]
+    rows = spark.createDataFrame([(i, dt.datetime(2023, 1, 1), b) for i, b in enumerate(bodies, 1)], "update_id long, received_at timestamp_ntz, body string")
+    reasons = {r["update_id"]: r["reason"] for r in S.parsed_feed(rows).collect()}
+    misfit = "a field does not fit its declared type"
+    assert reasons == {1: "not complete JSON", 2: misfit, 3: misfit, 4: misfit, 5: misfit, 6: "not complete JSON", 7: None, 8: None}
+    got = {r["update_id"]: r for r in S.permissive_documents(rows).collect()}
+    assert got[2]["name"] is None and got[2]["id"] == 2 and got[3]["status"] is None
+    assert got[4]["rating_average"] is None and got[4]["name"] == "d" and got[7]["name"] == "last"
+    assert [i for i in got if got[i]["corrupt_record"]] == [1, 6]
+
+
+def test_other_weights_keep_their_text(spark):
+    texts = {"1.0": "1.0", "1.50": "1.50", '{"b":1,"a":2}': '{"b":1,"a":2}', "-1": "0", "true": "true", "2E3": "2E3", "9" * 40: "9" * 40}
+    rows = spark.createDataFrame(list(enumerate([f'{{"weight": {t}}}' for t in texts] + ['{"weight": 1} x'])), "update_id int, body string")
+    assert [r["new_weight"] for r in S.weight_increment(rows).orderBy("update_id").collect()] == list(texts.values())
+
+
 def test_catalog_merge_newest_wins_and_is_idempotent(spark, shows, feed, workdir):
     path = f"{workdir}/catalog"
     merge_by_key(S.catalog_rows(shows), path, "id", S.newest_per_id)

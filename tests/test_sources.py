@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans.broadcast import ingest_broadcast_logs, ingest_call_signs
 from tallyspark.plans.fleet import ingest_quarter_folders
 from tallyspark.plans.weather import ingest_yearly_folders
-from tallyspark.sources.delimited import write_single_file
+from tallyspark.sources.delimited import read_delivery, write_single_file
 from tallyspark.sources.show_documents import SHOW_SCHEMA, schema_from_json, schema_to_json
 
 
@@ -130,6 +130,14 @@ def test_header_only_and_ragged_deliveries(spark, workdir):
         "2|10|2022-07-01|2|||||301|00:00:10|06:00:00|06:00:10|2022-07-02|P1|Title|extra",
     ]) + "\n")
     out = ingest_broadcast_logs(spark, f"{workdir}/ragged", f"{workdir}/logs1", f"{workdir}/q1")
-    assert [(r["BroadcastLogID"], r["duration_seconds"]) for r in out.collect()] == [(2, 10)]
+    assert out.count() == 0
     reasons = {r["BroadcastLogID"]: r["reason"] for r in spark.read.parquet(f"{workdir}/q1").collect()}
-    assert reasons == {"1": "Duration not HH:MM:SS"}
+    assert reasons == {"1": "Duration not HH:MM:SS", "2": "more fields than columns"}
+
+
+def test_each_file_is_read_by_its_own_header(spark, workdir):
+    spark.createDataFrame([("1", "x", "5")], "a string, b string, c string").write.mode("append").option("header", True).csv(f"{workdir}/in")
+    spark.createDataFrame([("y", "2")], "b string, a string").write.mode("append").option("header", True).csv(f"{workdir}/in")
+    spark.createDataFrame([("a,b",), ("3,z,more,and more",), ("4",)], "value string").coalesce(1).write.mode("append").text(f"{workdir}/in")
+    rows = {r["a"]: (r["b"], r["c"], r["surplus"]) for r in read_delivery(spark, f"{workdir}/in").collect()}
+    assert rows == {"1": ("x", "5", None), "2": ("y", None, None), "3": ("z", None, "3,z,more,and more"), "4": (None, None, None)}
