@@ -45,10 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the packed token ids of every text, checked by decoding them again."""
-    vocabulary = read_byte_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, "text", vocabulary), "token_ids", vocabulary)
-    whole = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", whole).drop("decoded")
+    return bpe.encode_and_check(docs, "text", read_byte_vocabulary())
 
 
 STAGES = [

@@ -156,28 +156,48 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
 
+def content_of(packed: bytes | None, table: list[bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(table.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
 def encode(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
     """The documents with ``token_ids`` (packed) and ``n_tokens``; null texts have no tokens.
 
     Special tokens are ordinary text. Input columns with the names of the results are replaced.
     """
+    return _encode(docs, text, vocabulary, check=False)
+
+
+def encode_and_check(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """As ``encode``, with ``round_trip``: whether the tokens decode to the very bytes of the text.
+
+    The worker that encodes a text also decodes it, so no second set of workers is needed.
+    """
+    return _encode(docs, text, vocabulary, check=True)
+
+
+def _encode(docs: DataFrame, text: str, vocabulary: Vocabulary, check: bool) -> DataFrame:
     # As large as the vocabulary file. A worker keeps its copy, and the pieces met, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(vocabulary)})
 
-    @F.pandas_udf("binary")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids binary, round_trip boolean")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held = shared.value
         if "pickled" in held:
             held["vocabulary"] = loads(held.pop("pickled"))
         known = held["vocabulary"].pieces
         split = regex.compile(held["vocabulary"].pattern).findall
+        table = held["vocabulary"].token_table() if check else []
         for texts in slices(batches):
-            yield pd.Series([b"".join(map(known.__getitem__, split(t))) if t else b"" for t in texts], dtype=object)
+            ids = [b"".join(map(known.__getitem__, split(t))) if t else b"" for t in texts]
+            whole = [content_of(i, table) == (t or "").encode("utf-8") for i, t in zip(ids, texts, strict=True)] if check else None
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "round_trip": whole})
 
-    kept = docs.drop("n_tokens") if text != "n_tokens" else docs
-    return kept.withColumn("token_ids", tokens(F.col(text))).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+    results = ["token_ids", "n_tokens", *(["round_trip"] if check else [])]
+    others = [c for c in docs.columns if c not in results]
+    found = docs.withColumn("_tokens", tokens(F.col(text))).select(*others, "_tokens.*")
+    return found.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).select(*others, *results)
 
 
 def decode(encoded: DataFrame, token_ids: str, vocabulary: Vocabulary) -> DataFrame:
@@ -186,8 +206,7 @@ def decode(encoded: DataFrame, token_ids: str, vocabulary: Vocabulary) -> DataFr
 
     @F.pandas_udf("binary")
     def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
         for packed in slices(batches):
-            yield pd.Series([b"".join(map(token, np.frombuffer(p or b"", "<u4").tolist())) for p in packed], dtype=object)
+            yield pd.Series([content_of(p, shared.value) for p in packed], dtype=object)
 
     return encoded.withColumn("decoded", content(F.col(token_ids)))

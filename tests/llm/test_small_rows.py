@@ -62,6 +62,8 @@ def test_tokens_match_tiktoken_and_decode(docs, empty):
     for r in bpe.decode(bpe.encode(docs, "text", vocabulary), "token_ids", vocabulary).collect():
         assert np.frombuffer(r.token_ids, "<u4").tolist() == known.encode_ordinary(r.text or "")
         assert bytes(r.decoded).decode() == (r.text or "") and r.n_tokens * 4 == len(r.token_ids)
+    checked = bpe.encode_and_check(docs.withColumn("round_trip", F.lit("clash")), "text", vocabulary)
+    assert [r.round_trip for r in checked.collect()] == [True] * len(ODD)
     assert bpe.encode(empty, "text", vocabulary).count() == 0
 
 
