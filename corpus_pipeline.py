@@ -31,10 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints differ in three bits or fewer."""
+    """Keep the first document of each group whose fingerprints differ in three bits or fewer.
+
+    Of rows that repeat a doc_id with other texts, only those go that are copies themselves.
+    """
     groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"), "content")
+    is_copy = (docs["doc_id"] == copies["copy"]) & (F.xxhash64(docs["text"]) == copies["content"])
+    return docs.join(copies, is_copy, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

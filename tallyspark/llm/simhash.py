@@ -135,12 +135,13 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """(key, ``fingerprint`` long, ``component_id``): one row for each document.
+    """(key, ``content``, ``fingerprint`` long, ``component_id``): one row for each document.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits; the component is
     the least key that links lead to, the document's own included. Texts without words have the
     fingerprint 0 and are linked like any other. Rows without a key get a null component unless
-    they share a fingerprint with rows that have one.
+    they share a fingerprint with rows that have one. ``content`` is Spark's xxhash64 of the text; it
+    tells rows apart that repeat a key.
     """
     ensure_scratch_dir(docs.sparkSession)
 
@@ -148,11 +149,13 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, radi
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle) for t in texts], dtype="int64")
 
-    marked = docs.select(F.col(key), fingerprint(F.col(text)).alias("fingerprint")).checkpoint()
+    marked = docs.select(
+        F.col(key), F.xxhash64(text).alias("content"), fingerprint(F.col(text)).alias("fingerprint")
+    ).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min(key).cast("long").alias("node")).checkpoint()
     links = fingerprint_links(distinct.where("node is not null").select(F.col("fingerprint").alias("print"), "node"), radius)
     found = components(links)
     named = distinct.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select(key, "content", "fingerprint", "component_id")
