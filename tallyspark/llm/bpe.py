@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyspark.llm.texts import slices
+from tallyspark.llm.texts import send_few_texts, slices
 
 #: Pieces: English contractions, letters, digits or symbols with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -178,6 +178,7 @@ def encode_and_check(docs: DataFrame, text: str, vocabulary: Vocabulary) -> Data
 
 
 def _encode(docs: DataFrame, text: str, vocabulary: Vocabulary, check: bool) -> DataFrame:
+    send_few_texts(docs.sparkSession)
     # As large as the vocabulary file. A worker keeps its copy, and the pieces met, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(vocabulary)})
 
@@ -202,6 +203,7 @@ def _encode(docs: DataFrame, text: str, vocabulary: Vocabulary, check: bool) ->
 
 def decode(encoded: DataFrame, token_ids: str, vocabulary: Vocabulary) -> DataFrame:
     """The rows with ``decoded``, the bytes that packed token ids stand for; null ids give none."""
+    send_few_texts(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
 
     @F.pandas_udf("binary")

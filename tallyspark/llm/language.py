@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.texts import labelled_sample
+from tallyspark.llm.texts import labelled_sample, send_few_texts
 
 UNDETERMINED = "und"
 FEATURE_BITS = 12
@@ -106,6 +106,7 @@ def identify_language(docs: DataFrame, text: str, model: LanguageModel, least_sc
     everything if the model knows no language. A text is ambiguous if its best language scores
     below ``least_score``. Input columns with the names of the results are replaced.
     """
+    send_few_texts(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def decide(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyspark.llm.texts import slices
+from tallyspark.llm.texts import send_few_texts, slices
 from tallyspark.sources.tables import ensure_scratch_dir
 
 #: Words with a digit, an at sign or a scheme are fields, not part of the template.
@@ -63,6 +63,7 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int =
     An input column named dropped_lines is replaced.
     """
     ensure_scratch_dir(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
 
     @F.pandas_udf("array<struct<line:int,path:long>>")
     def paths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyspark.llm.components import components
-from tallyspark.llm.texts import words_of
+from tallyspark.llm.texts import send_few_texts, words_of
 from tallyspark.sources.tables import ensure_scratch_dir
 
 TILE = 256
@@ -144,6 +144,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, radi
     tells rows apart that repeat a key.
     """
     ensure_scratch_dir(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and return.
@@ -32,6 +32,17 @@ def hash_draw(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
+def send_few_texts(spark: SparkSession, most: int = 500) -> None:
+    """Let Spark pass at most ``most`` rows at once to Python workers, from here on in this session.
+
+    Spark's 10,000 rows are meant for numbers. As many whole texts take hundreds of megabytes, which
+    workers keep after the task. A lower setting of the session stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= most:
+        spark.conf.set(setting, most)
+
+
 def slices(batches: Iterator[pd.Series], rows: int = 512) -> Iterator[pd.Series]:
     """The batches cut smaller, so that a task holds the results of few texts at a time."""
     for batch in batches:
