@@ -1,81 +1,130 @@
-"""Drop lines that repeat across documents, found as templates of a fixed-depth tree.
-
-As in a log parser, a line goes down a tree by its number of words, then by its leading words, and
-the leaf compares the rest. Words that vary by nature (numbers, addresses, links) are wildcards
-everywhere. In a leaf, long lines share a template if either half of their remaining words agrees,
-so words that vary in the other half are generalised too; short lines must agree throughout. All of
-this is the equality of hashed paths, so lines are only counted, and no leaf is ever gathered in
-one place, however many lines it has.
+"""Drop lines that repeat across documents, word for word or up to a few words.
+
+A line that an earlier document has word for word goes. Others are compared, as in a log parser, with
+the template they may follow: lines of as many words that agree in a part of them meet at that part,
+and each is compared place by place with the first line there. Fields such as numbers, addresses and
+links may differ freely, but lines that consist mostly of fields, such as rows of a table, only go if
+they are equal. Parts are hashed and lines only joined, so no group of lines is ever gathered in one
+place, however many it has.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from tallyspark.llm.texts import send_few_texts, slices
-from tallyspark.sources.tables import ensure_scratch_dir
+from tallyspark.llm.texts import send_few_texts, sent_if_small
+from tallyspark.sources.tables import ensure_scratch_dir, new_work_dir
 
-#: Words with a digit, an at sign or a scheme are fields, not part of the template.
-FIELD = re.compile(rb"[^\s]*(?:[0-9@]|://)[^\s]*")
-LEADING = 4
-#: From this many words on, half of what follows the leading words is enough.
+#: Words with a digit, an at sign or a scheme, or without a letter, are fields of a template.
+FIELD = re.compile(rb"[0-9@]|://|^[^A-Za-z\x80-\xff]*$")
+#: One of so many literal words may differ between lines of one template.
+VARIES = 5
+#: From this many words on, lines meet if either half agrees.
 LONG = 16
+MOST_REMEMBERED = 1 << 17
 
 
-def template_paths(line: bytes, least_words: int) -> tuple[int, int] | None:
-    """The two paths through the tree of a line, equal for a short one; None for a very short one."""
-    words = (FIELD.sub(b"<*>", line) if _may_vary(line) else line).split()
-    n = len(words)
-    if n < least_words:
-        return None
-    if n < LONG:
-        path = _signed(xxh64_intdigest(b" ".join(words), n))
-        return path, path
-    lead = xxh64_intdigest(b" ".join(words[:LEADING]), n)
-    half = (LEADING + n) // 2
-    return (
-        _signed(xxh64_intdigest(b" ".join(words[LEADING:half]), lead)),
-        _signed(xxh64_intdigest(b" ".join(words[half:]), lead ^ 1)),
-    )
+class Codes(dict):
+    """A number for each word, 0 for fields; starts anew when full."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = 0 if FIELD.search(word) else xxh32_intdigest(word) or 1
+        if len(self) >= MOST_REMEMBERED:
+            self.clear()
+        self[word] = code
+        return code
+
+    def of(self, words: list[bytes]) -> array:
+        return array("I", map(self.__getitem__, words))
 
 
-def _may_vary(line: bytes) -> bool:
-    return b"@" in line or b"://" in line or any(d in line for d in b"0123456789")
+def part_count(n: int) -> int:
+    """Into how many parts a line of ``n`` words is cut."""
+    return 1 if n < LONG else 2
 
 
-def _signed(h: int) -> int:
-    return h - (1 << 64) if h >> 63 else h
+def line_paths(line: bytes, codes: Codes, least_words: int) -> list[int]:
+    """Hashes at which a line meets others: an even one of all its words, odd ones of its parts.
+
+    Lines with few literal words have no parts, very short lines no hashes at all.
+    """
+    words = line.split()
+    n = len(words)
+    if n < least_words:
+        return []
+    paths = [xxh64_intdigest(b" ".join(words)) >> 1 << 1]
+    own = codes.of(words)
+    literal = n - own.count(0)
+    if literal >= max(least_words, n / 2) and (literal < n or n >= VARIES):
+        packed, parts = own.tobytes(), part_count(n)
+        cuts = [own.itemsize * (n * i // parts) for i in range(parts + 1)]
+        paths += [xxh64_intdigest(packed[cuts[i] : cuts[i + 1]], n << 32 | i) | 1 for i in range(parts)]
+    return paths
+
+
+def same_template(line: bytes, first: bytes) -> bool:
+    """Whether few enough places differ between two lines, given as packed codes."""
+    own, other = np.frombuffer(line, np.uint32), np.frombuffer(first, np.uint32)
+    return len(own) == len(other) and np.count_nonzero(own != other) * VARIES <= np.count_nonzero(own)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int = 3) -> DataFrame:
-    """The documents without lines whose template occurs in a document of smaller key.
+    """The documents without lines that a document of smaller key has, up to fields and a few words.
 
-    The first document that has a template keeps it, so nothing is lost from the corpus, and lines
-    that repeat within one document only are left alone. ``dropped_lines`` counts what went. Lines
-    of fewer than ``least_words`` words stay, as do texts that are null and documents without a key.
-    Repeated rows are one document. A document of which every line goes stays with an empty text.
-    An input column named dropped_lines is replaced.
+    What a line is dropped for stays in the corpus, and lines that repeat within one document only
+    are left alone. ``dropped_lines`` counts what went. Lines of fewer than ``least_words`` words
+    stay, as do texts that are null and documents without a key. Repeated rows are one document. A
+    document of which every line goes stays with an empty text. An input column named dropped_lines
+    is replaced.
     """
-    ensure_scratch_dir(docs.sparkSession)
-    send_few_texts(docs.sparkSession)
-
-    @F.pandas_udf("array<struct<line:int,path:long>>")
-    def paths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in slices(batches):
-            found = []
-            for t in texts:
-                own = []
-                for i, line in enumerate(t.encode("utf-8").split(b"\n") if t else []):
-                    both = template_paths(line, least_words)
-                    own += [{"line": i, "path": p} for p in dict.fromkeys(both or ())]
-                found.append(own)
-            yield pd.Series(found, dtype=object)
+    spark = docs.sparkSession
+    ensure_scratch_dir(spark)
+    send_few_texts(spark)
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for batch in batches:
+            rows, numbers, found = array("q"), array("i"), array("Q")
+            for row, t in enumerate(batch.column(2)):
+                for i, line in enumerate((t.as_py() or "").encode("utf-8").split(b"\n")):
+                    own = line_paths(line, codes, least_words)
+                    found.extend(own)
+                    numbers.extend([i] * len(own))
+                    rows.extend([row] * len(own))
+            at = pa.array(np.array(rows, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(numbers, np.int32)), pa.array(np.array(found, np.uint64).view(np.int64))],
+                ["_key", "_content", "line", "path"],
+            )
+
+    def wanted_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for batch in batches:
+            rows, numbers, found = [], [], []
+            for row, (t, wanted) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+                own = t.as_py().encode("utf-8").split(b"\n")
+                for i in wanted.as_py():
+                    rows.append(row)
+                    numbers.append(i)
+                    found.append(codes.of(own[i].split()).tobytes())
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(numbers, pa.int32()), pa.array(found, pa.binary())],
+                ["_key", "_content", "line", "codes"],
+            )
+
+    @F.pandas_udf("boolean")
+    def agree(own: pd.Series, first: pd.Series) -> pd.Series:
+        return pd.Series([same_template(a, b) for a, b in zip(own, first, strict=True)], dtype=bool)
 
     @F.pandas_udf("string")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -89,18 +138,46 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int =
             yield pd.Series(kept, dtype=object)
 
     content = F.xxhash64(text)  # with the key it tells rows apart that repeat a key
-    places = (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("_key"), content.alias("_content"), paths(F.col(text)).alias("paths"))
-        .select("_key", "_content", F.inline("paths"))
-        .checkpoint()
-    )
+    place = ["_key", "_content", "line"]
+    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), content.alias("_content"), F.col(text).alias("_text"))
+    kind = keyed.schema["_key"].dataType.simpleString()
+    folder = new_work_dir(spark, "lines")
+    keyed.mapInArrow(paths, f"_key {kind}, _content long, line int, path long").write.parquet(folder)
+    places = spark.read.parquet(folder)
     repeated = (
         places.groupBy("path").agg(F.min("_key").alias("first"), F.max("_key").alias("last"))
         .where("first < last").select("path", "first").checkpoint()
     )
+    shared = places.join(sent_if_small(repeated), "path").checkpoint()
+    firsts = (
+        shared.where("_key = first and path & 1 = 1")
+        .groupBy("path").agg(F.min(F.struct(*place)).alias("template")).checkpoint()
+    )
+    met = (
+        shared.where("_key > first").join(sent_if_small(firsts), "path", "left")
+        .groupBy(*place).agg(F.bool_or(F.col("path") % 2 == 0).alias("equal"), F.collect_set("template").alias("templates"))
+        .checkpoint()
+    )
+    pairs = met.where("not equal").select(*place, F.explode("templates").alias("template"))
+    wanted = (
+        pairs.select(*place).union(pairs.select("template.*"))
+        .groupBy("_key", "_content").agg(F.collect_set("line").alias("lines")).checkpoint()
+    )
+    asked = (keyed["_key"] == wanted["_key"]) & (keyed["_content"] == wanted["_content"])
+    coded = (
+        keyed.join(sent_if_small(wanted), asked).select(keyed["_key"], keyed["_content"], "_text", "lines")
+        .mapInArrow(wanted_codes, f"_key {kind}, _content long, line int, codes binary")
+        .dropDuplicates(place).checkpoint()
+    )
+    alike = (
+        pairs.join(coded, place)
+        .join(coded.select(F.struct(*place).alias("template"), F.col("codes").alias("first_codes")), "template")
+        .where(agree("codes", "first_codes")).select(*place, "template").checkpoint()
+    )
+    goes = alike.select(F.struct(*place).alias("template")).distinct()
     dropped = (
-        places.join(repeated, "path").where("_key > first")
+        met.where("equal").select(*place)
+        .union(alike.join(goes, "template", "left_anti").select(*place))  # only for lines that stay
         .groupBy("_key", "_content").agg(F.collect_set("line").alias("_gone"))
     )
     kept = docs.drop("dropped_lines").withColumn("_content", content)

@@ -82,6 +82,15 @@ def test_lines_keep_their_first_document(spark, docs, empty):
     assert lines.drop_repeated_lines(empty, "doc_id", "text").count() == 0
 
 
+def test_lines_keep_numbers_that_differ(spark):
+    firsts = ["12 34 56", "| 12 | 34 |", "3 May 2021", "Order 12 of May was sent to 4 Elm Road"]
+    others = ["78 90 11", "| 56 | 78 |", "17 May 1999", "Order 99 of May was sent to 7 Elm Road"]
+    half = " ".join(f"common{c}" for c in "abcdefghij")
+    rows = [(1, "\n".join([*firsts, half + " one two three four five six seven eight nine ten"])), (2, "\n".join([*others, half + " red green blue pink grey black white brown teal gold", firsts[1]]))]
+    got = {r.doc_id: r.text.split("\n") for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id", "text").collect()}
+    assert got == {1: rows[0][1].split("\n"), 2: [*others[:3], rows[1][1].split("\n")[4]]}
+
+
 def test_components_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(400, 440)]
