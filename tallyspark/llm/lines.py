@@ -28,8 +28,6 @@ from tallyspark.sources.tables import ensure_scratch_dir, new_work_dir
 FIELD = re.compile(rb"[0-9@]|://|^[^A-Za-z\x80-\xff]*$")
 #: One of so many literal words may differ between lines of one template.
 VARIES = 5
-#: From this many words on, lines meet if either half agrees.
-LONG = 16
 MOST_REMEMBERED = 1 << 17
 
 
@@ -48,8 +46,8 @@ class Codes(dict):
 
 
 def part_count(n: int) -> int:
-    """Into how many parts a line of ``n`` words is cut."""
-    return 1 if n < LONG else 2
+    """Into how many parts a line of ``n`` words is cut: one more than places may differ, so one agrees."""
+    return n // VARIES + 1
 
 
 def line_paths(line: bytes, codes: Codes, least_words: int) -> list[int]:

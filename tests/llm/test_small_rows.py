@@ -91,6 +91,15 @@ def test_lines_keep_numbers_that_differ(spark):
     assert got == {1: rows[0][1].split("\n"), 2: [*others[:3], rows[1][1].split("\n")[4]]}
 
 
+def test_lines_may_vary_anywhere(spark):
+    words = [f"w{a}{b}" for a in "abcdefgh" for b in "klmnop"]
+    few = [w if i % 6 else "other" for i, w in enumerate(words)]
+    many = [w if i % 4 else "other" for i, w in enumerate(words)]
+    rows = [(i, " ".join(w)) for i, w in enumerate((words, few, many))]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id", "text")
+    assert {r.doc_id: r.dropped_lines for r in found.collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_components_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(400, 440)]
