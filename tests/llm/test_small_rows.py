@@ -145,6 +145,18 @@ def test_likelihood_counts_words_and_ends(docs, empty):
     assert {r.n_known for r in class_model.score_texts(docs, "text", untaught).collect()} == {0}
 
 
+def test_rare_words_get_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT", 500)
+    rng = np.random.default_rng(3)
+    often = [w for i in range(class_model.COMMON) for w in (("the", "to")[i % 2], f"c{i}")]  # these fill the units of common words
+    pairs = [(lead, f"{lead}{i}same") for lead in ("the", "to") for i in range(60)]
+    rows = [(" ".join(often),)] * 40 + [(" ".join(w for at in rng.permutation(120) for w in pairs[at]),) for _ in range(20)]
+    model = class_model.learn_class_model(spark.createDataFrame(rows, "text string"), "text")
+    found = {r.word: r["class"] for r in model.counts.collect()}
+    nouns, verbs = ({found[class_model.word_key(w.encode())] for lead, w in pairs if lead == own} for own in ("the", "to"))
+    assert not nouns & verbs
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(300, 16))
