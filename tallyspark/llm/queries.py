@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, class_model, exact, language, lines, mixing, quality, simhash, toxicity, vectors
+from tallyspark.llm import (
+    bpe,
+    chat,
+    class_model,
+    exact,
+    language,
+    lines,
+    mixing,
+    negatives,
+    quality,
+    search,
+    simhash,
+    toxicity,
+    vectors,
+)
 from tallyspark.llm.texts import crc_remainder, word_count
 from tallyspark.sources.tables import load_table
 
@@ -114,3 +128,20 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more, and how many links each has."""
     return vectors.near_vectors(load_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", least=0.9)
+
+
+def labelled_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, for each of its five nearest of the same label."""
+    return negatives.hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for the text of each benchmark item."""
+    items = load_table(spark, tables_dir, "benchmark")
+    return search.ranked_search(_documents(spark, tables_dir), "doc_id", "text", items, "item_id", "text", n=20)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Number of turns and digests of every conversation, read back from its formatted text."""
+    formatted = chat.format_conversations(conversations, "conv_id", "turn", "role", "text")
+    return chat.conversation_digests(formatted, "conv_id")
