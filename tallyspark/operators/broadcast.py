@@ -416,3 +416,80 @@ def wide_logs(logs: DataFrame, identifiers: DataFrame, categories: DataFrame, cl
         "LogIdentifierID", *logs.columns, duration_seconds("Duration").cast("int").alias("duration_seconds"),
         "CategoryCD", "Category_Description", "ProgramClassCD", "ProgramClass_Description",
     )
+
+
+def commercial_breaks(logs: DataFrame, classes: DataFrame, codes: Sequence[str] = COMMERCIAL_CODES) -> DataFrame:
+    """Every run of commercial segments that follow each other in a service's day.
+
+    Segments go by SequenceNO, ties by BroadcastLogID; any other segment ends a break, and so does the
+    end of the day. The windows hold one service's day, by which the rows are shuffled once.
+    """
+    coded = logs.select(
+        "BroadcastLogID", "LogServiceID", "LogDate", "SequenceNO", "StartTime", "ProgramClassID",
+        duration_seconds("Duration").alias("duration"),
+    ).join(class_codes(classes), "ProgramClassID", "left")
+    day = Window.partitionBy("LogServiceID", "LogDate").orderBy("SequenceNO", "BroadcastLogID")
+    commercial = F.coalesce(F.col("ProgramClassCD").isin(list(codes)), F.lit(False))
+    # The segments of a break have the same number of other segments before them.
+    numbered = coded.select("*", commercial.alias("commercial"), F.count_if(~commercial).over(day).alias("break"))
+    first = F.min(F.struct("SequenceNO", "BroadcastLogID", "StartTime"))
+    return (
+        numbered.where("commercial")
+        .groupBy("LogServiceID", "LogDate", "break")
+        .agg(
+            first.alias("first"), F.count(F.lit(1)).alias("segments"),
+            F.coalesce(F.sum("duration"), F.lit(0)).cast("long").alias("break_seconds"),
+        )
+        .select(
+            F.col("first.BroadcastLogID").alias("first_log_id"), "LogServiceID", "LogDate",
+            F.col("first.StartTime").alias("start_time"), "segments", "break_seconds",
+        )
+    )
+
+
+#: Seconds of a day, and a time of day from 00:00:00 to 23:59:59.
+DAY = 86_400
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
+
+def _second_of_day(time: str) -> Column:
+    part = [F.substring(time, at, 2).cast("int") for at in (1, 4, 7)]
+    return F.when(F.col(time).rlike(TIME_OF_DAY), part[0] * 3600 + part[1] * 60 + part[2])
+
+
+def shared_airtime(logs: DataFrame) -> DataFrame:
+    """Per service: seconds on air, and those at which another service runs the same title.
+
+    A segment that ends earlier than it starts goes on from midnight, under the same date. Segments are
+    first added up to changes at the seconds where they start and end. From these come, for each date and
+    title, the seconds so far at which two or more services ran it; a segment's share is that count at its
+    end less that at its start. Windows and join thus see at most one row for each second of a day and
+    service, however many segments a title has.
+    """
+    start, end = _second_of_day("StartTime"), _second_of_day("EndTime")
+    within = F.struct(start.alias("at"), F.lit(1).alias("on")), F.struct(end.alias("at"), F.lit(-1).alias("on"))
+    over = F.struct(F.lit(0).alias("at"), F.lit(1).alias("on")), F.struct(F.lit(DAY).alias("at"), F.lit(-1).alias("on"))
+    edges = F.when(start < end, F.array(*within)).when(start > end, F.array(*within, *over))
+    changes = (
+        logs.select("LogServiceID", "LogDate", "ProgramTitle", F.inline(edges))
+        .groupBy("LogServiceID", "LogDate", "ProgramTitle", "at")
+        .agg(F.sum("on").alias("on"))
+    )
+    own = Window.partitionBy("LogDate", "ProgramTitle", "LogServiceID").orderBy("at")
+    running = changes.where("ProgramTitle is not null").withColumn("runs", (F.sum("on").over(own) > 0).cast("int"))
+    turned = running.withColumn("turned", F.col("runs") - F.lag("runs", 1, 0).over(own))
+    seconds = turned.groupBy("LogDate", "ProgramTitle", "at").agg(F.sum("turned").alias("turned"))
+    title = Window.partitionBy("LogDate", "ProgramTitle").orderBy("at")
+    spans = seconds.select(
+        "LogDate", "ProgramTitle", "at",
+        F.when(F.sum("turned").over(title) > 1, F.lead("at").over(title) - F.col("at")).otherwise(0).alias("span"),
+    )
+    before = F.coalesce(F.sum("span").over(title.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    so_far = spans.select("LogDate", "ProgramTitle", "at", before.alias("shared"))
+    times = changes.join(so_far, ["LogDate", "ProgramTitle", "at"], "left")
+    sums = times.groupBy("LogServiceID").agg(
+        (-F.sum(F.col("on") * F.col("at"))).alias("airtime_seconds"),
+        (-F.sum(F.col("on") * F.coalesce("shared", F.lit(0)))).alias("shared_seconds"),
+    )
+    services = logs.select("LogServiceID").distinct().join(sums, "LogServiceID", "left").na.fill(0)
+    return services.withColumn("shared_ratio", F.try_divide("shared_seconds", "airtime_seconds"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -338,3 +340,136 @@ def reallocation_jumps(drive_days: DataFrame, threshold: int = 10) -> DataFrame:
     return deltas.where(F.col("delta") >= threshold).select(
         "serial_number", "date", "model", "smart_5_raw", "delta"
     )
+
+
+def survival_by_model(drive_days: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival of each model's drives at every age at which one of them failed.
+
+    A drive's age runs in days from its first report to its first failure, or to its last report if it
+    never failed; until then it counts as at risk. The windows hold one row for each age of a model.
+    """
+    drives = drive_days.groupBy("serial_number").agg(
+        F.min(F.struct("date", "model")).alias("first"),
+        F.max("date").alias("last"),
+        F.min(F.when(_is_failure(), F.col("date"))).alias("failed"),
+    )
+    ages = drives.groupBy(
+        F.col("first.model").alias("model"),
+        F.date_diff(F.coalesce("failed", "last"), F.col("first.date")).alias("age_days"),
+    ).agg(F.count(F.lit(1)).alias("drives"), F.count("failed").alias("failures"))
+    older, up_to = (Window.partitionBy("model").orderBy(order) for order in (F.desc("age_days"), F.asc("age_days")))
+    at_risk = ages.withColumn("at_risk", F.sum("drives").over(older)).where("failures > 0")
+    return at_risk.select(
+        "model", "age_days", "at_risk", "failures",
+        F.product(1 - F.col("failures") / F.col("at_risk")).over(up_to).alias("survival"),
+    )
+
+
+#: Counters of errors that a drive corrected or could not correct; above 0 they are a warning.
+ERROR_COUNTERS: tuple[str, ...] = ("smart_5_raw", "smart_187_raw", "smart_197_raw")
+
+
+def warning_signs(drive_days: DataFrame, counters: Sequence[str] = ERROR_COUNTERS) -> DataFrame:
+    """How well each counter warns of failures: failures caught, false alarms and days of notice.
+
+    A drive is warned about from its first day with a counter above 0. Only drives that report a
+    counter take part in its row, and every counter has a row.
+    """
+    first = [F.min(F.when(F.col(c) > 0, F.col("date"))).alias(f"{c}_warned") for c in counters]
+    drives = drive_days.groupBy("serial_number").agg(
+        F.min(F.when(_is_failure(), F.col("date"))).alias("failed"), *first, *[F.count(c).alias(c) for c in counters]
+    )
+    failed, rows = F.col("failed"), []
+    for c in counters:
+        warned, reports = F.col(f"{c}_warned"), F.col(c) > 0
+        rows.append(F.struct(
+            F.lit(c).alias("counter"),
+            F.count_if(reports).alias("drives"),
+            F.count(warned).alias("warned"),
+            F.count_if(reports & failed.isNotNull()).alias("failed"),
+            F.count_if(warned < failed).alias("failed_after_warning"),
+            F.count_if(warned == failed).alias("failed_same_day"),
+            F.avg(F.when(warned < failed, F.date_diff(failed, warned))).alias("notice"),
+        ))
+    caught = F.col("failed_after_warning")
+    return drives.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).select(
+        "counter", "drives", "warned", "failed", "failed_after_warning", "failed_same_day",
+        F.try_divide(caught, "failed").alias("caught_share"),
+        F.try_divide(caught, "warned").alias("hit_share"),
+        F.col("notice").alias("mean_notice_days"),
+    )
+
+
+def median_slope(day: pd.Series, value: pd.Series) -> float:
+    """Median of the slopes between every two readings, which single false readings hardly move.
+
+    The readings of one drive have one row for each day, so their pairs fit in memory.
+    """
+    known = value.notna().to_numpy()
+    days, values = day.to_numpy(dtype="float64")[known], value.to_numpy(dtype="float64")[known]
+    if len(days) < 2:
+        return None
+    a, b = np.triu_indices(len(days), 1)
+    return float(np.median((values[b] - values[a]) / (days[b] - days[a])))
+
+
+def temperature_trends(drive_days: DataFrame, reading: str = "smart_194_raw") -> DataFrame:
+    """Per drive: its latest model, its temperature readings and their trend in degrees per day.
+
+    The trend is null with fewer than two readings. Rows are dealt out by drive once, and both
+    aggregates and their join work on that.
+    """
+    days = dedup_drive_days(drive_days, ["model", reading], by_drive=True)
+    drives = days.groupBy("serial_number").agg(
+        F.max(F.struct("date", "model"))["model"].alias("model"), F.count(reading).alias("readings")
+    )
+    trend = F.pandas_udf(median_slope, "double")
+    trends = days.groupBy("serial_number").agg(trend(F.unix_date("date"), F.col(reading)).alias("degrees_per_day"))
+    return drives.join(trends, "serial_number").select("serial_number", "model", "readings", "degrees_per_day")
+
+
+def failure_risk(
+    drive_days: DataFrame,
+    cutoff: dt.date,
+    days_ahead: int = 31,
+    snapshots: int = 6,
+    counters: Sequence[str] = ERROR_COUNTERS,
+    weight: float = 20.0,
+) -> DataFrame:
+    """Risk of each drive running at ``cutoff`` to fail within ``days_ahead`` days, from 0 to 1.
+
+    Learned from the fleet's past up to the cutoff: on up to ``snapshots`` earlier days, that many days
+    apart, which running drives had which traits, and which of them failed before the next snapshot.
+    Traits are the model, whether an error counter had risen above 0, and years of power-on time,
+    each also when unknown. A drive's risk is the fleet's rate times how much more or less often
+    drives with each of its traits failed. Traits of few drives are drawn towards the fleet's rate, as
+    if ``weight`` more drives had them.
+    """
+    known = drive_days.where(F.col("date") <= F.lit(cutoff))
+    days = [cutoff - dt.timedelta(days_ahead * i) for i in range(snapshots + 1)]
+    warned = [F.min(F.when(F.col(c) > 0, F.col("date"))).alias(c) for c in counters]
+    history = known.groupBy("serial_number").agg(F.min(F.when(_is_failure(), F.col("date"))).alias("failed"), *warned)
+    running = (
+        dedup_drive_days(known.where(F.col("date").isin(days)), ["model", "smart_9_raw"])
+        .join(history, "serial_number")
+        .where(F.col("failed").isNull() | (F.col("failed") > F.col("date")))
+    )
+    warnings = [F.concat(F.lit(f"{c} risen: "), (F.coalesce(c, F.lit(dt.date.max)) <= F.col("date")).cast("string")) for c in counters]
+    age = F.concat(F.lit("years on: "), F.coalesce(F.floor(F.col("smart_9_raw") / 8760).cast("string"), F.lit("unknown")))
+    seen = running.select(
+        "serial_number", "date", "model", F.explode(F.array(F.concat(F.lit("model: "), "model"), age, *warnings)).alias("trait"),
+        F.coalesce(F.col("failed") <= F.date_add("date", days_ahead), F.lit(False)).cast("int").alias("fails"),
+    )
+    past = seen.where(F.col("date") < F.lit(cutoff))
+    traits = past.groupBy("trait").agg(F.count(F.lit(1)).alias("drives"), F.sum("fails").alias("failures"))
+    # Every drive has one age, so the ages add up to the fleet.
+    fleet = traits.where(F.col("trait").startswith("years on: ")).select(
+        ((F.coalesce(F.sum("failures"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("drives"), F.lit(0)) + 1)).alias("rate")
+    )
+    rate = fleet.scalar()
+    drives, failures = (F.coalesce(c, F.lit(0)) for c in ("drives", "failures"))
+    times = (failures + weight * rate) / ((drives + weight) * rate)
+    now = seen.where(F.col("date") == F.lit(cutoff)).join(traits, "trait", "left").withColumn("times", F.ln(times))
+    # Rounded, so that the order of the additions doesn't show.
+    risk = F.round(1 - F.exp(-rate * F.exp(F.sum("times"))), 12)
+    return now.groupBy("serial_number", "model").agg(risk.alias("risk"))

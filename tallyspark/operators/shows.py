@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.sources.show_documents import is_complete_json, json_text, parse_documents, text_of, texts_fit
+from tallyspark.functions.json_text import member_text
+from tallyspark.sources.show_documents import is_complete_json, parse_documents, text_of, texts_fit
+
 
 def _episodes() -> Column:
     return F.col("_embedded.episodes")
@@ -161,27 +163,21 @@ def nest_by_network(shows: DataFrame) -> DataFrame:
 
 
 def weight_increment(updates: DataFrame) -> DataFrame:
-    """Add one to each JSON object's integer ``weight``; other values pass through as JSON text.
+    """Add one to each JSON object's integer ``weight``; other values pass through as written.
 
     Whether a number is an integer is read off its text, so 1.0 stays 1.0. Integers are
     incremented as decimal(38, 0), so no 64-bit overflow can occur; longer ones pass through.
     Bodies that are not complete JSON objects give no row.
     """
-    weight = F.from_json("body", "weight variant")["weight"]
-    rows = updates.where(is_complete_json("body") & F.col("body").rlike(r"^\s*\{")).select(
-        "update_id", F.schema_of_variant(weight).alias("kind"), json_text("body", "weight").alias("text")
-    )
-    kind, text = F.col("kind"), F.col("text")
-    weight_type = (
-        F.when(kind.isNull(), "absent")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
-        .otherwise("number")
-    )
+    rows = updates.select("update_id", member_text("body", "weight").alias("w")).where("w.is_object")
+    text = F.col("w.text")
+    starts = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+    kinds = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])
+    kind = F.when(text.isNull(), "absent").otherwise(F.coalesce(F.try_element_at(kinds, F.substring(text, 1, 1)), F.lit("number")))
     more = F.when(text.rlike("^-?[0-9]+$"), (text.try_cast("decimal(38,0)") + F.lit(1)).try_cast("decimal(38,0)").cast("string"))
-    return rows.select("update_id", weight_type.alias("weight_type"), F.coalesce(more, text).alias("new_weight"))
+    return rows.select(
+        "update_id", kind.alias("weight_type"), F.when(text != "null", F.coalesce(more, text)).alias("new_weight")
+    )
 
 
 # --- the document feed -----------------------------------------------------------------
@@ -313,3 +309,37 @@ def episode_air_gaps(shows: DataFrame) -> DataFrame:
         F.coalesce(n, F.lit(0)).cast("int").alias("dated_episodes"),
         F.when(n >= 2, F.array_max(gaps)).cast("int").alias("longest_gap_days"),
     )
+
+
+def feed_changes(shows: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What the newest fitting document of each show would change in the catalogue.
+
+    Shows whose catalogue record is newer than all their documents give no row. Genres are compared as
+    sets: those that stay, those added and those removed, each in order. See ``parsed_feed``.
+    """
+    fitting = parsed.where("reason is null")
+    version = F.struct(
+        F.col("d.updated").alias("updated"), "received_at", "update_id", text_of(F.col("d.status")).alias("status"),
+        F.col("d.rating.average").alias("rating"), F.transform("d.genres", text_of).alias("genres"),
+    )
+    newest = fitting.groupBy(F.col("d.id").alias("id")).agg(F.max(version).alias("new"))
+    stored = shows.select(
+        "id", F.struct("updated", "status", F.col("rating.average").alias("rating"), "genres").alias("old")
+    )
+
+    def distinct(genres: str) -> Column:
+        return F.array_sort(F.array_distinct(F.array_compact(F.coalesce(genres, F.array().cast("array<string>")))))
+
+    old, new = distinct("old.genres"), distinct("new.genres")
+    wins = F.col("old.updated").isNull() | (F.col("new.updated") >= F.col("old.updated"))
+    return newest.join(stored, "id", "left").where(wins).select(
+        "id",
+        F.col("new.update_id").alias("update_id"),
+        F.col("old").isNull().alias("is_new"),
+        F.col("old.status").alias("old_status"),
+        F.col("new.status").alias("new_status"),
+        (F.col("new.rating") - F.col("old.rating")).alias("rating_change"),
+        F.array_intersect(new, old).alias("genres_kept"),
+        F.array_except(new, old).alias("genres_added"),
+        F.array_except(old, new).alias("genres_removed"),
+    )

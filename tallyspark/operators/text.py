@@ -154,3 +154,22 @@ def top_word_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     return counts.withColumn("rank", rank).where(F.col("rank") <= n).select(
         "book_id", F.col("rank").cast("int").alias("rank"), "first", "second", "count"
     )
+
+
+def distinctive_words(words: DataFrame, n: int = 10) -> DataFrame:
+    """Per book, the ``n`` words with the highest count x ln(books / books with the word).
+
+    Scores are rounded to six decimals, ties go by the word, and words of every book are left out.
+    Counts per book are made once; the number of books that hold a word is counted from them and
+    joined back, so a very common word is one row a book, however often it occurs.
+    """
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    number = words.select(F.count_distinct("book_id").alias("n"))
+    scored = counts.join(holding, "word").withColumn(
+        "score", F.round(F.col("count") * F.ln(number.scalar() / F.col("books")), 6)
+    )
+    best = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("score"), "word"))
+    return scored.where(F.col("books") < number.scalar()).withColumn("rank", best).where(F.col("rank") <= n).select(
+        "book_id", F.col("rank").cast("int").alias("rank"), "word", "count", "books", "score"
+    )

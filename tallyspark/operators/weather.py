@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,7 +214,7 @@ def rank_measures(clean: DataFrame, order_col: str = "count_temp") -> DataFrame:
 def station_sequence(clean: DataFrame) -> DataFrame:
     """Each station's readings with the previous and next temperature in date order and the
     days since the previous reading. Partitions hold one station's days."""
-    w = Window.partitionBy("stn", "wban").orderBy("year", "mo", "da")
+    w = Window.partitionBy("stn", "wban").orderBy("year", "mo", "da", "temp")
     day = reading_date()
     return clean.select(
         "stn", "wban", "year", "mo", "da", "temp",
@@ -347,3 +349,60 @@ def missing_days(clean: DataFrame, every: DataFrame) -> DataFrame:
         with_reading.cast("int").alias("days_with_reading"),
         (days_in_year - with_reading).cast("int").alias("missing_days"),
     )
+
+
+_CURVE = "stn string, wban string, year string, readings long, curve_mean double, curve_max double, curve_min double, peak_day double"
+
+
+def fit_year_curve(readings: pd.DataFrame) -> pd.DataFrame:
+    """The yearly wave that lies nearest to one station's readings of one year, as one row."""
+    day, days, temp = (readings[c].to_numpy(dtype="float64") for c in ("day", "days", "temp"))
+    row = readings[["stn", "wban", "year"]].iloc[:1].assign(readings=len(readings))
+    if len(np.unique(day)) < 3:
+        return row.assign(curve_mean=None, curve_max=None, curve_min=None, peak_day=None)
+    angle = 2 * np.pi * (day - 1) / days
+    wave = np.stack([np.ones_like(angle), np.cos(angle), np.sin(angle)], axis=1)
+    mean, a, b = np.linalg.lstsq(wave, temp, rcond=None)[0]
+    height, peak = np.hypot(a, b), np.arctan2(b, a) / (2 * np.pi) % 1 % 1  # once more for what rounds up to 1
+    return row.assign(
+        curve_mean=mean, curve_max=mean + height, curve_min=mean - height, peak_day=1 + peak * days[0]
+    )
+
+
+def year_curves(clean: DataFrame) -> DataFrame:
+    """Each station's year as one smooth curve: its mean, highest and lowest value and warmest day.
+
+    The curve is a constant and one wave a year, fitted by least squares; it is null with readings on
+    fewer than three dates. A group has at most the readings of one station's year.
+    """
+    date = reading_date()
+    dated = clean.where(date.isNotNull()).select(
+        "stn", "wban", "year", "temp", F.dayofyear(date).alias("day"),
+        F.dayofyear(F.make_date(F.year(date), F.lit(12), F.lit(31))).alias("days"),
+    )
+    return dated.groupBy("stn", "wban", "year").applyInPandas(fit_year_curve, _CURVE)
+
+
+def daily_series(clean: DataFrame) -> DataFrame:
+    """A temperature for every date of a station from its first to its last reading.
+
+    Between readings it lies on the straight line from one to the next, and ``gap_days`` tells how many
+    dates lie between them. The window holds one row for each date with a reading of a station.
+    """
+    date = reading_date()
+    days = (
+        clean.where(date.isNotNull()).groupBy("stn", "wban", date.alias("date")).agg(F.avg("temp").alias("temp"))
+    )
+    w = Window.partitionBy("stn", "wban").orderBy("date")
+    ahead = days.select(
+        "*", F.lead("temp").over(w).alias("next_temp"), F.date_diff(F.lead("date").over(w), "date").alias("span")
+    )
+    steps = F.sequence(F.lit(0), F.coalesce("span", F.lit(1)) - 1)
+    return ahead.select("*", F.explode(steps).alias("step")).select(
+        "stn", "wban",
+        F.date_add("date", F.col("step")).alias("date"),
+        F.when(F.col("step") == 0, F.col("temp"))
+        .otherwise(F.col("temp") + (F.col("next_temp") - F.col("temp")) * F.col("step") / F.col("span"))
+        .alias("temp"),
+        F.when(F.col("step") == 0, 0).otherwise(F.col("span") - 1).alias("gap_days"),
+    )

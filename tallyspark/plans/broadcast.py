@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.durations import duration_seconds, duration_valid
 from tallyspark.operators import broadcast as B
 from tallyspark.operators.graph import connected_components
+from tallyspark.operators.profile import profile_every_column
 from tallyspark.sources.tables import load_table, write_partitioned
 
 
@@ -447,6 +448,46 @@ GROUP BY 1, 2, 3
 """
 
 
+def broadcast_logs_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, nulls, mean, spread and range of every log column, texts and dates included."""
+    return profile_every_column(load_table(spark, tables_dir, "broadcast_logs"))
+
+
+def commercial_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commercial break with its first segment, number of segments and length."""
+    return B.commercial_breaks(*[load_table(spark, tables_dir, t) for t in ("broadcast_logs", "program_classes")])
+
+
+def shared_airtime_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airtime per service, and how much of it runs at the same moment on another service."""
+    return B.shared_airtime(load_table(spark, tables_dir, "broadcast_logs"))
+
+
+BROADCAST_LOGS_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT({c}) AS count, COUNT(*) - COUNT({c}) AS nulls,
+    {f"AVG({c})" if t == "bigint" else "CAST(NULL AS DOUBLE)"} AS mean,
+    {f"STDDEV_SAMP({c})" if t == "bigint" else "CAST(NULL AS DOUBLE)"} AS stddev,
+    CAST(MIN({c}) AS VARCHAR) AS min, CAST(MAX({c}) AS VARCHAR) AS max FROM broadcast_logs"""
+    for c, t in BROADCAST_LOG_TYPES.items()
+)
+
+COMMERCIAL_BREAKS_SQL = f"""
+WITH l AS (
+    SELECT b.*, {DURATION_SECONDS_SQL_EXPR} AS seconds,
+        COALESCE(trim(ProgramClassCD) IN {COMMERCIAL_CODES_SQL}, FALSE) AS commercial
+    FROM broadcast_logs b LEFT JOIN program_classes USING (ProgramClassID)
+), n AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY LogServiceID, LogDate ORDER BY SequenceNO, BroadcastLogID)
+        - ROW_NUMBER() OVER (PARTITION BY LogServiceID, LogDate, commercial ORDER BY SequenceNO, BroadcastLogID) AS run
+    FROM l
+)
+SELECT arg_min(BroadcastLogID, (SequenceNO, BroadcastLogID)) AS first_log_id, LogServiceID, LogDate,
+    arg_min(StartTime, (SequenceNO, BroadcastLogID)) AS start_time, COUNT(*) AS segments,
+    CAST(COALESCE(SUM(seconds), 0) AS BIGINT) AS break_seconds
+FROM n WHERE commercial GROUP BY LogServiceID, LogDate, run
+"""
+
+
 def store_wide_logs(
     spark: SparkSession, logs: DataFrame, identifiers: DataFrame, categories: DataFrame, classes: DataFrame, path: str
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,26 @@ def drive_days_by_quarter_union(spark: SparkSession, tables_dir: str) -> DataFra
     return FL.drive_days_by_quarter(_drives(spark, tables_dir))
 
 
+def drive_survival_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each model's drives still running at each age at which one failed."""
+    return FL.survival_by_model(_drives(spark, tables_dir))
+
+
+def failure_warning_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per error counter: failures it warned of, false alarms and days of notice."""
+    return FL.warning_signs(_drives(spark, tables_dir))
+
+
+def drive_temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degrees per day by which each drive grows hotter, whatever single false readings say."""
+    return FL.temperature_trends(_drives(spark, tables_dir))
+
+
+def drive_failure_risk(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2022, 11, 30)) -> DataFrame:
+    """Risk of each drive running at the cutoff to fail within the next 31 days."""
+    return FL.failure_risk(_drives(spark, tables_dir), cutoff)
+
+
 def reallocation_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drive-days whose reallocated sector count rose by 10 or more since the previous report."""
     return FL.reallocation_jumps(_drives(spark, tables_dir))
@@ -299,3 +320,40 @@ SELECT serial_number, date, model, smart_5_raw, delta FROM (
     FROM d
 ) WHERE delta >= 10
 """
+
+DRIVE_SURVIVAL_BY_MODEL_SQL = """
+WITH f AS (
+    SELECT serial_number, arg_min(model, date) AS model, MIN(date) AS first, MAX(date) AS last,
+        MIN(date) FILTER (WHERE failure = 1) AS failed
+    FROM drive_days GROUP BY 1
+), a AS (SELECT model, CAST(COALESCE(failed, last) - first AS INTEGER) AS age_days, failed FROM f),
+r AS (
+    SELECT model, age_days, COUNT(failed) AS failures,
+        (SELECT COUNT(*) FROM a b WHERE b.model = a.model AND b.age_days >= a.age_days) AS at_risk
+    FROM a GROUP BY model, age_days HAVING COUNT(failed) > 0
+)
+SELECT model, age_days, at_risk, failures,
+    (SELECT product(1 - b.failures / b.at_risk) FROM r b WHERE b.model = r.model AND b.age_days <= r.age_days) AS survival
+FROM r
+"""
+
+FAILURE_WARNING_SIGNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS counter, COUNT(*) AS drives, COUNT(w) AS warned, COUNT(f) AS failed,
+    COUNT(*) FILTER (WHERE w < f) AS failed_after_warning, COUNT(*) FILTER (WHERE w = f) AS failed_same_day,
+    COUNT(*) FILTER (WHERE w < f) / NULLIF(COUNT(f), 0) AS caught_share,
+    COUNT(*) FILTER (WHERE w < f) / NULLIF(COUNT(w), 0) AS hit_share, AVG(f - w) FILTER (WHERE w < f) AS mean_notice_days
+FROM (SELECT MIN(date) FILTER (WHERE {c} > 0) AS w, MIN(date) FILTER (WHERE failure = 1) AS f
+    FROM drive_days GROUP BY serial_number HAVING COUNT({c}) > 0)"""
+    for c in FL.ERROR_COUNTERS
+)
+
+DRIVE_TEMPERATURE_TRENDS_SQL = """
+WITH d AS (SELECT DISTINCT date, serial_number, model, smart_194_raw AS t FROM drive_days),
+s AS (
+    SELECT a.serial_number, median((b.t - a.t) / (b.date - a.date)) AS degrees_per_day
+    FROM d a JOIN d b ON a.serial_number = b.serial_number AND a.date < b.date
+    WHERE a.t IS NOT NULL AND b.t IS NOT NULL GROUP BY 1
+)
+SELECT serial_number, arg_max(model, date) AS model, COUNT(t) AS readings, any_value(degrees_per_day) AS degrees_per_day
+FROM d LEFT JOIN s USING (serial_number) GROUP BY 1
+"""

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import shows as S
+from tallyspark.operators.documents import schema_report, show_files
 from tallyspark.sources.delimited import write_single_file
+from tallyspark.sources.documents import read_document_files, save_schema, saved_schema
 from tallyspark.sources.keyed_table import merge_by_key, read_keyed_table
 from tallyspark.sources.show_documents import check_documents, read_documents_strict
-from tallyspark.sources.tables import load_table
+from tallyspark.sources.tables import load_table, new_work_dir
 
 TENURE_SCHEMA = (
     "id bigint, name string, first_airdate date, last_airdate date, span_months int, "
@@ -110,6 +112,28 @@ def show_json_permissive_ingest(spark: SparkSession, tables_dir: str) -> DataFra
     return S.permissive_documents(load_table(spark, tables_dir, "show_updates"))
 
 
+def show_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feed would change in the catalogue: new shows, status, rating and genres."""
+    return S.feed_changes(_shows(spark, tables_dir), S.parsed_feed(load_table(spark, tables_dir, "show_updates")))
+
+
+def load_show_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The main fields of every show document of an archive with one to a file, broken files named."""
+    return show_files(read_document_files(spark, folder))
+
+
+def show_feed_schema_report(spark: SparkSession, tables_dir: str, schema_path: str | None = None) -> DataFrame:
+    """Missing, added and retyped fields of the feed, compared with the catalogue's saved schema.
+
+    Without a ``schema_path`` the schema of the catalogue is saved first, below the session's shared folder.
+    """
+    if schema_path is None:
+        schema_path = new_work_dir(spark, "show-schema")
+        save_schema(spark, _shows(spark, tables_dir).schema, schema_path)
+    updates = load_table(spark, tables_dir, "show_updates")
+    return schema_report(updates, "update_id", "body", saved_schema(spark, schema_path))
+
+
 def network_show_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per network: shows, languages and mean rating."""
     return S.network_summary(_shows(spark, tables_dir))

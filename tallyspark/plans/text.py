@@ -71,6 +71,11 @@ def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str) -> Data
     return T.distinct_words(_words(spark, tables_dir, keep=["book_id"]))
 
 
+def distinctive_words_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each book that are frequent there and in few other books."""
+    return T.distinctive_words(_words(spark, tables_dir, keep=["book_id"]))
+
+
 def top_word_pairs_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent adjacent word pairs of each book."""
     return T.top_word_pairs(load_table(spark, tables_dir, "novel_lines"))
@@ -151,3 +156,13 @@ p AS (
 )
 SELECT book_id, CAST(rank AS INTEGER) AS rank, first, second, CAST(count AS BIGINT) AS count FROM r WHERE rank <= 10
 """
+
+DISTINCTIVE_WORDS_PER_BOOK_SQL = f"""
+WITH b AS (SELECT book_id, word, COUNT(*) AS count FROM ({LINE_TOKENS_SQL}) GROUP BY 1, 2),
+h AS (
+    SELECT *, COUNT(*) OVER (PARTITION BY word) AS books, (SELECT COUNT(DISTINCT book_id) FROM b) AS n FROM b
+),
+s AS (SELECT *, round(count * ln(n / books), 6) AS score FROM h WHERE books < n)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, word, count, books, score
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""

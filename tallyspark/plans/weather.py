@@ -53,6 +53,16 @@ def reading_gap_to_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.gap_to_previous(_clean(spark, tables_dir))
 
 
+def station_year_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One smooth curve for each station and year: mean, highest, lowest and warmest day."""
+    return W.year_curves(_clean(spark, tables_dir, by=("stn", "wban", "year")))
+
+
+def station_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A temperature for every date of every station, gaps filled on a straight line."""
+    return W.daily_series(_clean(spark, tables_dir, by=("stn", "wban")))
+
+
 def readings_rank_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-type measures of each reading's sample count within its month."""
     return W.rank_measures(_clean(spark, tables_dir, by=("year", "mo", "stn")))
@@ -158,7 +168,7 @@ STATION_TEMPERATURE_SEQUENCE_SQL = CLEAN_READINGS_CTE + """
 SELECT stn, wban, year, mo, da, temp, LAG(temp) OVER w AS prev_temp, LEAD(temp) OVER w AS next_temp,
     CAST(CAST(year || '-' || mo || '-' || da AS DATE) - LAG(CAST(year || '-' || mo || '-' || da AS DATE)) OVER w AS INTEGER)
         AS days_since_prev
-FROM c WINDOW w AS (PARTITION BY stn, wban ORDER BY year, mo, da)
+FROM c WINDOW w AS (PARTITION BY stn, wban ORDER BY year, mo, da, temp)
 """
 
 TEMPERATURE_CONVERSION_SQL = CLEAN_READINGS_CTE + """
@@ -221,3 +231,17 @@ SELECT stn, wban, year,
     CAST(CAST(year || '-12-31' AS DATE) - CAST(year || '-01-01' AS DATE) + 1 - COUNT(day) AS INTEGER) AS missing_days
 FROM (SELECT DISTINCT stn, wban, year FROM weather_daily) e LEFT JOIN d USING (stn, wban, year) GROUP BY stn, wban, year
 """
+
+STATION_DAILY_SERIES_SQL = CLEAN_READINGS_CTE + """
+, d AS (
+    SELECT stn, wban, TRY_CAST(year || '-' || mo || '-' || da AS DATE) AS date, AVG(temp) AS temp FROM c
+    WHERE TRY_CAST(year || '-' || mo || '-' || da AS DATE) IS NOT NULL GROUP BY 1, 2, 3
+), n AS (
+    SELECT *, LEAD(temp) OVER w AS next_temp, COALESCE(LEAD(date) OVER w - date, 1) AS span
+    FROM d WINDOW w AS (PARTITION BY stn, wban ORDER BY date)
+), s AS (SELECT *, unnest(range(span)) AS step FROM n)
+SELECT stn, wban, CAST(date + CAST(step AS INTEGER) AS DATE) AS date,
+    CASE WHEN step = 0 THEN temp ELSE temp + (next_temp - temp) * step / span END AS temp,
+    CAST(CASE WHEN step = 0 THEN 0 ELSE span - 1 END AS INTEGER) AS gap_days
+FROM s
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -44,14 +45,15 @@ def read_delimited(
     header: bool = True,
     quote: str | None = None,
     multi_line: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read delimited text under a declared schema, keeping outer spaces of text fields.
 
     With ``multi_line`` quoted fields may hold line breaks; each file is then read by one task, so
-    large deliveries should come as many files.
+    large deliveries should come as many files. Further ``options`` go to Spark's reader.
     """
     reader = spark.read.schema(schema).options(
-        sep=sep, header=str(header).lower(), multiLine=str(multi_line).lower(), **_KEEP_TEXT
+        sep=sep, header=str(header).lower(), multiLine=str(multi_line).lower(), **_KEEP_TEXT, **options
     )
     if quote is not None:
         reader = reader.option("quote", quote)
@@ -77,6 +79,7 @@ def read_delimited_as_text(
     quote: str | None = None,
     header: bool = True,
     multi_line: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read delimited files with every listed column as a string, for validation before typing.
 
@@ -84,7 +87,7 @@ def read_delimited_as_text(
     byte-order mark or a different column order cannot shift values between columns.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return read_delimited(spark, path, schema, sep=sep, header=header, quote=quote, multi_line=multi_line)
+    return read_delimited(spark, path, schema, sep=sep, header=header, quote=quote, multi_line=multi_line, **options)
 
 
 def files_by_header(
@@ -111,6 +114,7 @@ def read_delivery(
     quote: str | None = None,
     multi_line: bool = False,
     required: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """All files of a folder as text, each read by its own header and stacked by column name.
 
@@ -124,7 +128,7 @@ def read_delivery(
         require_columns(header, required, path)
         # The reader keeps the text of a row whose number of fields is not that of the schema.
         rows = read_delimited_as_text(
-            spark, files, [*header, "_next", "_corrupt_record"], sep=sep, quote=quote, multi_line=multi_line
+            spark, files, [*header, "_next", "_corrupt_record"], sep=sep, quote=quote, multi_line=multi_line, **options
         )
         surplus = F.when(F.col("_next").isNotNull(), F.coalesce("_corrupt_record", "_next"))
         frames.append(rows.select(*[F.col(f"`{c}`") for c in header], surplus.alias("surplus")))
@@ -134,6 +138,52 @@ def read_delivery(
     return stacked.select(*[F.col(f"`{c}`") for c in stacked.columns if c != "surplus"], "surplus")
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def find_types(df: DataFrame) -> dict[str, str | None]:
+    """The narrowest of bigint, double and string that holds every value of each text column.
+
+    All values count, so one text among numbers makes its column a string. So do numbers that are
+    beyond the range of the type and would come back changed. A column without values has no type.
+    """
+    checks = []
+    for name in df.columns:
+        value = F.col(f"`{name}`")
+        size, digits = F.abs(value.try_cast("double")), value.rlike(WHOLE_NUMBER)
+        exact = F.when(digits, size < 2.0**53).otherwise(size < float("inf"))
+        checks.append(F.struct(
+            F.count(value).alias("values"),
+            F.count_if(digits & value.try_cast("bigint").isNotNull()).alias("whole"),
+            F.count_if(value.rlike(NUMBER) & exact).alias("numbers"),
+        ))
+
+    def narrowest(values: int, whole: int, numbers: int) -> str | None:
+        if not values:
+            return None
+        return "bigint" if whole == values else "double" if numbers == values else "string"
+
+    return {name: narrowest(*counts) for name, counts in zip(df.columns, df.agg(F.array(*checks)).first()[0], strict=True)}
+
+
+def read_undeclared(spark: SparkSession, path: str, sep: str = ",", quote: str = '"') -> DataFrame:
+    """All files of a delivery whose columns nobody has declared, typed by all of their values.
+
+    Every file is read by its own header. Empty fields are null and quoted empty ones are empty texts;
+    a doubled quote stands for one, and quoted texts may hold line breaks. Fields beyond a header come
+    back in ``surplus``, a column that is there only if some row has such fields.
+    """
+    nothing = f"null-{uuid.uuid4().hex}"  # no text of the delivery, so that only empty fields are null
+    rows = read_delivery(
+        spark, path, sep=sep, quote=quote, multi_line=True, escape=quote, nullValue=nothing, emptyValue="", lineSep="\n"
+    )
+    types = find_types(rows)
+    if types["surplus"] is None:
+        del types["surplus"]
+    return rows.select([F.col(f"`{name}`").cast(kind or "string").alias(name) for name, kind in types.items()])
+
+
 def require_columns(found: Sequence[str], required: Sequence[str], where: str) -> None:
     """Fail, naming the input and the column, when a required column is absent."""
     missing = [c for c in required if c not in found]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.sources.delimited import read_delivery, require_columns
 
@@ -42,8 +43,23 @@ def read_csv_shards(
 
 
 def load_connector_shards(
-    spark: SparkSession, fmt: str, locations: Sequence[str], options: dict[str, str] | None = None
+    spark: SparkSession,
+    fmt: str,
+    tables: Sequence[str],
+    options: Mapping[str, str] | None = None,
+    table_option: str | None = None,
 ) -> DataFrame:
-    """Read one shard per location through any data source format and stack them by name."""
-    frames = [spark.read.format(fmt).options(**(options or {})).load(loc) for loc in locations]
-    return stack_by_name(frames)
+    """Read one shard per table through any data source format and stack them by name.
+
+    A table is a path, or the value of ``table_option`` for sources that name their tables in an
+    option, such as ``dbtable``. Columns that only some tables have are null in the others.
+    """
+    reader = [spark.read.format(fmt).options(**(options or {})) for _ in tables]
+    if table_option is None:
+        return stack_by_name([r.load(table) for r, table in zip(reader, tables, strict=True)])
+    return stack_by_name([r.option(table_option, table).load() for r, table in zip(reader, tables, strict=True)])
+
+
+def with_declared_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly the columns of ``types``, in their order and of their types; absent ones are null."""
+    return df.select([(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])

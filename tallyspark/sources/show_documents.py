@@ -103,18 +103,6 @@ _JSON_OPTIONS = {
 }
 
 
-def schema_to_json(schema: T.StructType = SHOW_SCHEMA) -> str:
-    """The schema as JSON text, to store beside the data."""
-    return schema.json()
-
-
-def schema_from_json(text: str) -> T.StructType:
-    """A schema restored from its JSON text."""
-    import json
-
-    return T.StructType.fromJson(json.loads(text))
-
-
 def read_documents_strict(
     spark: SparkSession, path: str, schema: T.StructType = SHOW_SCHEMA, multi_line: bool = False
 ) -> DataFrame:
@@ -174,22 +162,3 @@ def is_complete_json(body: Column | str) -> Column:
     end = F.xxhash64(b).cast("string")
     both = F.from_json(F.concat(F.lit("["), b, F.lit(","), end, F.lit("]")), "array<string>", _JSON_OPTIONS)
     return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == end), F.lit(False))
-
-
-def json_text(body: Column | str, field: str) -> Column:
-    """The JSON text of a top-level field, null when absent, null or in a text that is no object.
-
-    Fractional numbers come back digit for digit. Objects and arrays keep the order of their keys,
-    without white space. Text is quoted.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    value = F.from_json(b, f"`{field}` variant", _JSON_OPTIONS)[field]
-    plain = F.from_json(b, f"`{field}` string", _JSON_OPTIONS)[field]
-    kind = F.schema_of_variant(value)
-    numbers = F.regexp_extract_all(b, F.lit(rf'"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
-    same = F.filter(numbers, lambda n: n.try_cast("double") == plain.try_cast("double"))
-    return (
-        F.when(kind == "STRING", F.to_json(value))
-        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.get(same, F.size(same) - 1), plain))
-        .when(kind != "VOID", plain)
-    )

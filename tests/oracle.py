@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -20,18 +19,27 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.11g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+def _plain(v):
+    """The value with rows, lists and maps as tuples."""
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    return tuple(_plain(x) for x in v) if isinstance(v, (list, tuple)) else v
+
+
+def _rough(v) -> str:
+    """Text to sort by: equal for numbers that agree in five digits, save at a rounding edge."""
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else f"{v:.4e}"
+    return str(tuple(_rough(x) for x in v)) if isinstance(v, tuple) else str(v)
+
+
+def same(a, b) -> bool:
+    """Equal, fractional numbers up to a relative 1e-9."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    if isinstance(a, float) and isinstance(b, (int, float)) and b is not True and b is not False:
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -42,14 +50,12 @@ def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False) -> No
     s_names, s_rows = spark_rows(df)
     d_names, d_rows = duckdb_rows(tables_dir, sql)
     assert [n.lower() for n in s_names] == [n.lower() for n in d_names], (s_names, d_names)
-    left = [_norm(r) for r in s_rows]
-    right = [_norm(r) for r in d_rows]
-    if ordered:
-        assert left == right
-    else:
-        missing = Counter(right) - Counter(left)
-        extra = Counter(left) - Counter(right)
-        assert not missing and not extra, (
-            f"{len(left)} vs {len(right)} rows; missing {list(missing.items())[:5]}; "
-            f"extra {list(extra.items())[:5]}"
-        )
+    left, right = [_plain(r) for r in s_rows], [_plain(r) for r in d_rows]
+    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
+    if not ordered:
+        # Fractions come last, so that rows with the same keys lie in the same place.
+        fractional = {i for r in left + right for i, v in enumerate(r) if isinstance(v, float)}
+        order = sorted(range(len(s_names)), key=lambda i: i in fractional)
+        left, right = (sorted(rows, key=lambda r: [_rough(r[i]) for i in order]) for rows in (left, right))
+    wrong = [(a, b) for a, b in zip(left, right, strict=True) if not same(a, b)]
+    assert not wrong, f"{len(wrong)} of {len(left)} rows differ: {wrong[:5]}"

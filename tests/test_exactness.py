@@ -34,7 +34,7 @@ def test_rejected_log_rows_keep_every_column(spark, workdir):
     stored = ingest_broadcast_logs(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/bad")
     assert [r["ProgramTitle"] for r in stored.collect()] == ["two\nlines"]
     rejected = [r.asDict() for r in spark.read.parquet(f"{workdir}/bad").collect()]
-    assert rejected == [bad | {"reason": "BroadcastLogID not a number"}]
+    assert rejected == [bad | {"surplus": None, "reason": "BroadcastLogID not a number"}]
 
 
 def test_wide_logs(spark):

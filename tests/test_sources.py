@@ -9,7 +9,8 @@ from tallyspark.plans.broadcast import ingest_broadcast_logs, ingest_call_signs
 from tallyspark.plans.fleet import ingest_quarter_folders
 from tallyspark.plans.weather import ingest_yearly_folders
 from tallyspark.sources.delimited import read_delivery, write_single_file
-from tallyspark.sources.show_documents import SHOW_SCHEMA, schema_from_json, schema_to_json
+from tallyspark.sources.documents import save_schema, saved_schema
+from tallyspark.sources.show_documents import SHOW_SCHEMA
 
 
 def write_text(path, text):
@@ -94,8 +95,9 @@ def test_single_file_writer_orders_rows(spark, workdir):
     assert lines[0] == "n" and [int(x) for x in lines[1:]] == list(range(999, -1, -1))
 
 
-def test_schema_round_trip():
-    assert schema_from_json(schema_to_json(SHOW_SCHEMA)) == SHOW_SCHEMA
+def test_schema_round_trip(spark, workdir):
+    save_schema(spark, SHOW_SCHEMA, f"{workdir}/schema")
+    assert saved_schema(spark, f"{workdir}/schema") == SHOW_SCHEMA
 
 
 def test_connector_shards_and_multi_line_documents(spark, workdir):

@@ -79,6 +79,13 @@ CASES = [
     (shows.episode_air_gaps, shows.EPISODE_AIR_GAPS_SQL),
     (broadcast.channel_daypart_profile, broadcast.CHANNEL_DAYPART_PROFILE_SQL),
     (weather.station_missing_days, weather.STATION_MISSING_DAYS_SQL),
+    (broadcast.broadcast_logs_profile, broadcast.BROADCAST_LOGS_PROFILE_SQL),
+    (fleet.drive_temperature_trends, fleet.DRIVE_TEMPERATURE_TRENDS_SQL),
+    (fleet.drive_survival_by_model, fleet.DRIVE_SURVIVAL_BY_MODEL_SQL),
+    (broadcast.commercial_breaks, broadcast.COMMERCIAL_BREAKS_SQL),
+    (text.distinctive_words_per_book, text.DISTINCTIVE_WORDS_PER_BOOK_SQL),
+    (fleet.failure_warning_signs, fleet.FAILURE_WARNING_SIGNS_SQL),
+    (weather.station_daily_series, weather.STATION_DAILY_SERIES_SQL),
 ]
 
 
@@ -86,6 +93,4 @@ CASES = [
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_root, sf, query, sql):
     tables = os.path.join(data_root, sf)
-    if sf == "odd" and query in (weather.reading_gap_to_previous, weather.station_temperature_sequence):
-        pytest.skip("the odd tables repeat sort keys, so neighbours are not unique there")
     assert_same_rows(query(spark, tables), tables, sql)
