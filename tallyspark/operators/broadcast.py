@@ -78,12 +78,12 @@ def _weight_of(code: Column, weights: Mapping[str, float]) -> Column:
 def _service_totals(logs: DataFrame, classes: DataFrame, commercial: Column) -> DataFrame:
     """Per service: summed ``commercial`` seconds and all valid seconds.
 
-    The class code table has a fixed, small size, so it is broadcast and looked up map-side;
-    the logs then go through a single partial aggregate per service before the only shuffle.
+    Spark looks the small class code table up map-side; the logs then go through a single partial
+    aggregate per service before the only shuffle.
     """
     coded = logs.select(
         "LogServiceID", "ProgramClassID", duration_seconds("Duration").alias("duration")
-    ).join(F.broadcast(class_codes(classes)), "ProgramClassID", "left")
+    ).join(class_codes(classes), "ProgramClassID", "left")
     return coded.groupBy("LogServiceID").agg(
         F.sum(commercial).alias("duration_commercial"),
         F.sum("duration").alias("duration_total"),
@@ -185,7 +185,7 @@ def airtime_by_program_class(logs: DataFrame, identifiers: DataFrame, classes: D
     """
     coded = logs.select(
         "LogServiceID", "ProgramClassID", duration_seconds("Duration").alias("duration")
-    ).join(F.broadcast(class_codes(classes)), "ProgramClassID", "left")
+    ).join(class_codes(classes), "ProgramClassID", "left")
     per_service = coded.groupBy("LogServiceID", "ProgramClassCD", "ProgramClass_Description").agg(
         F.sum("duration").alias("duration"), F.count(F.lit(1)).alias("log_rows")
     )
@@ -343,7 +343,7 @@ def category_airtime_by_channel(logs: DataFrame, identifiers: DataFrame, categor
         F.sum(duration_seconds("Duration")).alias("airtime"), F.count(F.lit(1)).alias("rows")
     )
     joined = per_service.join(primary_call_signs(identifiers), "LogServiceID").join(
-        F.broadcast(category_codes(categories)), "CategoryID", "left"
+        category_codes(categories), "CategoryID", "left"
     )
     return joined.select(
         "LogIdentifierID",
@@ -389,7 +389,7 @@ def daypart_profile(logs: DataFrame, identifiers: DataFrame, classes: DataFrame)
     coded = logs.select(
         "LogServiceID", "ProgramClassID", daypart_of("StartTime").alias("daypart"),
         duration_seconds("Duration").alias("duration"),
-    ).join(F.broadcast(class_codes(classes).select("ProgramClassID", "ProgramClassCD")), "ProgramClassID", "left")
+    ).join(class_codes(classes).select("ProgramClassID", "ProgramClassCD"), "ProgramClassID", "left")
     per_service = coded.groupBy("LogServiceID", "daypart", "ProgramClassCD").agg(
         F.sum("duration").alias("airtime"), F.count(F.lit(1)).alias("rows")
     )

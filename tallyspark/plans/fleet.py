@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import fleet as FL
-from tallyspark.sources.shards import read_csv_shards, stack_shared_columns
+from tallyspark.sources.shards import read_csv_shards, stack_by_name, stack_shared_columns
 from tallyspark.sources.tables import load_table, write_partitioned
 
 # Columns every quarterly delivery must carry.
@@ -25,13 +25,18 @@ def _drives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_quarter_folders(
     spark: SparkSession, folders: Sequence[str], output_path: str,
-    required: Sequence[str] = REQUIRED_DRIVE_COLUMNS,
+    required: Sequence[str] = REQUIRED_DRIVE_COLUMNS, quarantine_path: str | None = None,
 ) -> DataFrame:
     """Stack quarterly CSV folders on their shared columns, type them, store them as Parquet.
 
-    Output replaces ``output_path``, partitioned by date. Returns the stored rows.
+    Rows with more fields than their file's header go to ``quarantine_path`` (beside the output unless
+    given) with all their fields, as nobody knows which of their values belong where. Output replaces ``output_path``, partitioned by
+    date. Returns the stored rows.
     """
-    stacked = stack_shared_columns(read_csv_shards(spark, folders), required)
+    shards = read_csv_shards(spark, folders)
+    rejected = stack_by_name([rows.where("surplus is not null") for _, rows in shards])
+    stacked = stack_shared_columns([(name, rows.where("surplus is null").drop("surplus")) for name, rows in shards], required)
+    rejected.write.mode("overwrite").parquet(quarantine_path or f"{output_path.rstrip('/')}_quarantine")
     typed = stacked.select(
         *[F.col(c).cast(DRIVE_DAY_TYPES.get(c, "bigint")).alias(c) for c in stacked.columns]
     )

@@ -64,14 +64,18 @@ def catalog_upsert_job(
 ) -> DataFrame:
     """Merge the feed into the catalogue table at ``catalog_path``, newest version winning.
 
-    ``shows`` (the current catalogue records) seeds the table when given. Only changed rows'
-    buckets are rewritten; running again on the same input changes nothing.
+    ``shows`` (the current catalogue records) seeds the table when given. Only changed rows are
+    written; running again on the same input changes nothing.
     """
     if shows is not None:
         merge_by_key(S.catalog_rows(shows), catalog_path, "id", S.newest_per_id)
-    documents = validated_ingest_job(spark, updates, quarantine_path)
-    merge_by_key(S.document_rows(documents), catalog_path, "id", S.newest_per_id)
-    return read_keyed_table(spark, catalog_path).select(*S.CATALOG_COLUMNS)
+    parsed = S.parsed_feed(updates).persist(StorageLevel.MEMORY_AND_DISK)  # read for misfits and for the merge
+    try:
+        S.misfit_documents(parsed).write.mode("overwrite").parquet(quarantine_path)
+        merge_by_key(S.document_rows(S.fitting_documents(parsed)), catalog_path, "id", S.newest_per_id)
+    finally:
+        parsed.unpersist()
+    return read_keyed_table(spark, catalog_path, S.newest_per_id).select(*S.CATALOG_COLUMNS)
 
 
 def longest_tenure_show(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,15 +96,15 @@ def files_by_header(
 ) -> dict[tuple[str, ...], list[str]]:
     """The files of a delivery under the columns that their own header lines name, in file order.
 
-    Each header is a small job of its own, several at a time; empty files are left out.
+    One job finds the first line of every file that isn't blank; files without one are left out.
     """
-    files = sorted(spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda file: tuple(read_header(spark, file, sep=sep, quote=quote)), files))
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    # The start of a file is read by one task from front to back, so the first line seen is the first.
+    first = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("line"))
     found: dict[tuple[str, ...], list[str]] = {}
-    for header, file in zip(headers, files, strict=True):
-        if header:
-            found.setdefault(header, []).append(file)
+    for file, line in sorted(first.collect()):
+        header = next(csv.reader([line.lstrip("\ufeff")], delimiter=sep, quotechar=quote or '"'))
+        found.setdefault(tuple(header), []).append(unquote(file))
     return found
 
 

@@ -1,35 +1,23 @@
-"""A Parquet table kept current by key: merges rewrite only the hash buckets whose rows change.
+"""A Parquet table kept current by key: merges append only the rows that change.
 
-Rows are stored partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. A merge reads only the
-buckets that the incoming rows touch (the semi-join lets dynamic partition pruning skip the
-rest), picks one row per key among the stored and incoming rows, and rewrites the buckets in
-which the picked rows differ from the stored ones. The new bucket contents are first written
-to a fresh staging folder and then swapped in by a dynamic partition overwrite, so the table
-is never read and overwritten by the same job. Merging the same input again changes nothing.
+The table holds every version of a row that a merge has picked; readers pick one for each key again.
+So a merge writes in proportion to its changes, never touches a stored file, and may be repeated after
+a failure: rows that are stored already are not written again. ``compact_keyed_table`` writes the
+current rows alone, for when old versions have piled up.
+
+``pick`` keeps one row for each key, the same whatever the order of the rows and however often some
+are repeated.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallyspark.sources.tables import write_partitioned
-
-BUCKET = "_bucket"
-
 
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The stored rows read under their known schema (no inference job), or None if absent."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+Pick = Callable[[DataFrame], DataFrame]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,44 +29,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed_table(spark: SparkSession, path: str, pick: Pick) -> DataFrame:
+    """The current row of every key."""
+    return pick(spark.read.parquet(path))
 
 
-def merge_by_key(
-    incoming: DataFrame,
-    path: str,
-    key: str,
-    pick: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Merge ``incoming`` into the table at ``path``; ``pick`` keeps one row per key."""
+def merge_by_key(incoming: DataFrame, path: str, key: str, pick: Pick) -> None:
+    """Merge rows into the table at ``path``, creating it if there is none."""
     spark = incoming.sparkSession
-    rows = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    stored = _stored(spark, path, rows.schema)
-    if stored is None:
-        write_partitioned(pick(rows).select(*rows.columns), path, BUCKET)
+    if not table_exists(spark, path):
+        pick(incoming).select(*incoming.columns).write.parquet(path)
         return
-    stored = stored.select(*rows.columns)
-    touched = rows.select(BUCKET).distinct()
-    current = stored.join(touched, BUCKET, "left_semi").select(*rows.columns)
-    # ``merged`` covers only the touched buckets and feeds two jobs, so it is cached between them.
-    merged = pick(current.unionByName(rows)).select(*rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    # Picking first leaves one row for each key, which the search for stored versions and the comparison
+    # share.
+    best = pick(incoming).select(*incoming.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # At most ``buckets`` small integers come back to the driver.
-        changed = [r[0] for r in merged.subtract(current).select(BUCKET).distinct().collect()]
-        if not changed:
-            return
-        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        write_partitioned(merged.where(F.col(BUCKET).isin(changed)), staging, BUCKET)
+        stored = spark.read.schema(incoming.schema).parquet(path).join(best.select(key), key, "left_semi")
+        stored = stored.select(*incoming.columns)
+        changed = pick(stored.unionByName(best)).select(*incoming.columns).exceptAll(pick(stored).select(*incoming.columns))
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        if changed.limit(1).count():
+            changed.write.mode("append").parquet(path)
+        changed.unpersist()
     finally:
-        merged.unpersist()
-    (
-        spark.read.parquet(staging)
-        .select(*rows.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+        best.unpersist()
+
+
+def compact_keyed_table(spark: SparkSession, path: str, output_path: str, pick: Pick) -> None:
+    """Write the current rows to a new table, which merges and readers can use from then on."""
+    read_keyed_table(spark, path, pick).write.parquet(output_path)

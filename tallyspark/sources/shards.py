@@ -38,8 +38,11 @@ def stack_shared_columns(
 def read_csv_shards(
     spark: SparkSession, folders: Sequence[str], sep: str = ",", quote: str | None = None
 ) -> list[tuple[str, DataFrame]]:
-    """Each folder of delimited files, every file read by its own header and every column as text."""
-    return [(folder, read_delivery(spark, folder, sep=sep, quote=quote).drop("surplus")) for folder in folders]
+    """Each folder of delimited files, every file read by its own header and every column as text.
+
+    A row with more fields than its header has its whole text in ``surplus``.
+    """
+    return [(folder, read_delivery(spark, folder, sep=sep, quote=quote)) for folder in folders]
 
 
 def load_connector_shards(

@@ -45,7 +45,7 @@ def word_count_stream(
 ) -> DataFrame:
     """Running word counts of streamed prose lines; returns the current counts."""
     counts = T.word_frequency(T.tokens(_source(spark, source_path, max_files_per_trigger)))
-    _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path))
+    _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path, ["word"]))
     return read_current(spark, table_path, ["word"], counts.schema)
 
 
@@ -60,7 +60,7 @@ def commercial_ratio_stream(
     """
     logs = _source(spark, source_path, max_files_per_trigger)
     codes = B.class_codes(classes).select("ProgramClassID", "ProgramClassCD")
-    flagged = logs.join(F.broadcast(codes), "ProgramClassID", "left").select(
+    flagged = logs.join(codes, "ProgramClassID", "left").select(
         "LogServiceID",
         duration_seconds("Duration").alias("d"),
         F.col("ProgramClassCD").isin(list(B.COMMERCIAL_CODES)).alias("commercial"),
@@ -80,7 +80,7 @@ def commercial_ratio_stream(
             total.alias("duration_total"),
             F.when(total != 0, comm / total).cast("double").alias("commercial_ratio"),
         )
-        write_batch(rows, batch_id, table_path)
+        write_batch(rows, batch_id, table_path, ["LogIdentifierID"])
 
     _run(per_service, checkpoint_path, handle)
     schema = StructType(
@@ -109,7 +109,7 @@ def drive_failure_stream_counts(
     counts = days.dropDuplicates(["date", "serial_number"]).groupBy("date", "model").agg(
         F.count(F.lit(1)).alias("drive_days"), F.count_if(F.col("failure") == 1).alias("failures")
     )
-    _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path))
+    _run(counts, checkpoint_path, lambda df, batch_id: write_batch(df, batch_id, table_path, ["date", "model"]))
     return read_current(spark, table_path, ["date", "model"], counts.schema)
 
 
@@ -135,4 +135,4 @@ def show_catalog_upsert_stream(
         parsed.unpersist()
 
     _run(updates, checkpoint_path, handle, output_mode="append")
-    return read_keyed_table(spark, catalog_path).select(*S.CATALOG_COLUMNS)
+    return read_keyed_table(spark, catalog_path, S.newest_per_id).select(*S.CATALOG_COLUMNS)

@@ -69,3 +69,15 @@ def test_types_come_from_every_value_of_every_file(spark, workdir):
 def test_fields_beyond_the_header_are_not_lost(spark, workdir):
     write_text(f"{workdir}/in/a.csv", "id,name\n1,a\n2,b,more\n")
     assert [tuple(r) for r in read_undeclared(spark, f"{workdir}/in").orderBy("id").collect()] == [(1, "a", None), (2, "b", "more")]
+
+
+def test_drive_rows_beyond_their_header_are_quarantined(spark, workdir):
+    from tallyspark.plans.fleet import REQUIRED_DRIVE_COLUMNS, ingest_quarter_folders
+
+    head = ",".join(REQUIRED_DRIVE_COLUMNS)
+    good = ",".join("2022-07-01" if c == "date" else "1" for c in REQUIRED_DRIVE_COLUMNS)
+    write_text(f"{workdir}/q3/a b.csv", f"\n{head}\n{good}\n{good},more\n")
+    write_text(f"{workdir}/q3/empty.csv", "")
+    assert ingest_quarter_folders(spark, [f"{workdir}/q3"], f"{workdir}/days").count() == 1
+    rejected = spark.read.parquet(f"{workdir}/days_quarantine")
+    assert [tuple(r) for r in rejected.collect()] == [(*good.split(","), "more")]

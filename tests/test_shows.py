@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import shows as S
-from tallyspark.sources.keyed_table import merge_by_key, read_keyed_table
+from tallyspark.sources.keyed_table import compact_keyed_table, merge_by_key, read_keyed_table
 from tallyspark.sources.show_documents import SHOW_SCHEMA
 
 D = dt.date
@@ -168,16 +168,22 @@ def test_catalog_merge_newest_wins_and_is_idempotent(spark, shows, feed, workdir
     merge_by_key(S.catalog_rows(shows), path, "id", S.newest_per_id)
     docs = S.document_rows(S.fitting_documents(S.parsed_feed(feed)))
     merge_by_key(docs, path, "id", S.newest_per_id)
-    first = {r["id"]: (r["name"], r["updated"], r["update_id"]) for r in read_keyed_table(spark, path).collect()}
+    first = {r["id"]: (r["name"], r["updated"], r["update_id"]) for r in read_keyed_table(spark, path, S.newest_per_id).collect()}
     assert first[1] == ("New name", 500, 1)          # the later, older version 10 does not win
     assert first[9] == ("brand new", 1, 6)           # inserted
     assert first[5] == ("same time, earlier arrival", 105, 8)  # ties on updated: a document beats the record
     assert first[2] == ("Show 2", 102, None)
+    assert spark.read.parquet(path).count() == len(first) + 2  # the two records that changed have an old version
     files_before = sorted(p.path for p in spark.read.parquet(path).select(F.input_file_name().alias("path")).distinct().collect())
     merge_by_key(docs, path, "id", S.newest_per_id)
     files_after = sorted(p.path for p in spark.read.parquet(path).select(F.input_file_name().alias("path")).distinct().collect())
     assert files_before == files_after
-    assert {r["id"]: (r["name"], r["updated"], r["update_id"]) for r in read_keyed_table(spark, path).collect()} == first
+    assert {r["id"]: (r["name"], r["updated"], r["update_id"]) for r in read_keyed_table(spark, path, S.newest_per_id).collect()} == first
+
+    compact_keyed_table(spark, path, f"{workdir}/compact", S.newest_per_id)
+    assert spark.read.parquet(f"{workdir}/compact").count() == len(first)
+    merge_by_key(docs, f"{workdir}/compact", "id", S.newest_per_id)
+    assert spark.read.parquet(f"{workdir}/compact").count() == len(first)
 
 
 def test_episode_air_gaps(shows):

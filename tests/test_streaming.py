@@ -59,17 +59,40 @@ def test_drive_stream_counts_rows_of_any_lateness(spark, workdir):
 
 
 def test_compacted_change_log_equals_current_state(spark, workdir):
-    from tallyspark.streaming.changelog import compact, read_current, write_batch
-
-    first = spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long")
-    second = spark.createDataFrame([("a", 3)], "word string, count long")
-    write_batch(first, 0, f"{workdir}/log")
-    write_batch(second, 1, f"{workdir}/log")
-    write_batch(second, 1, f"{workdir}/log")  # a replayed batch replaces its own folder
-    current = {r["word"]: r["count"] for r in read_current(spark, f"{workdir}/log", ["word"]).collect()}
-    assert current == {"a": 3, "b": 1}
-    compacted = {r["word"]: r["count"] for r in compact(spark, f"{workdir}/log", ["word"], f"{workdir}/c").collect()}
-    assert compacted == current
+    from pyspark.sql import functions as F
+
+    from tallyspark.streaming.changelog import read_current, write_batch
+
+    log, want = f"{workdir}/log", {}
+    for batch in [0, 1, 2, 2, 3, 3, 4]:  # replayed batches replace their own folders
+        rows = {"a": batch, f"w{batch}": 1}
+        want |= rows
+        write_batch(spark.createDataFrame(list(rows.items()), "word string, count long"), batch, log, ["word"], 2)
+        assert {r["word"]: r["count"] for r in read_current(spark, log, ["word"]).collect()} == want
+    full = spark.read.parquet(log).where("_full = 'true'").groupBy("_batch").agg(F.count(F.lit(1))).collect()
+    assert sorted(map(tuple, full)) == [(1, 3), (3, 5)]
+
+
+def test_share_and_catalogue_streams_survive_restarts(spark, data_root, workdir):
+    """Each stream runs once for every half of its input and ends with what the batch job finds."""
+    from tallyspark.operators import broadcast as B
+    from tallyspark.plans.shows import catalog_upsert_job
+    from tallyspark.sources.tables import load_table
+
+    logs, names, classes, shows, feed = (
+        load_table(spark, f"{data_root}/sf0.001", t)
+        for t in ("broadcast_logs", "log_identifiers", "program_classes", "tv_shows", "show_updates")
+    )
+    for half in (0, 1):
+        logs.where(f"BroadcastLogID % 2 = {half}").write.mode("append").parquet(f"{workdir}/logs")
+        feed.where(f"update_id % 2 = {half}").write.mode("append").parquet(f"{workdir}/feed")
+        shares = jobs.commercial_ratio_stream(spark, f"{workdir}/logs", names, classes, f"{workdir}/shares", f"{workdir}/c1")
+        found = jobs.show_catalog_upsert_stream(
+            spark, f"{workdir}/feed", shows, f"{workdir}/shows", f"{workdir}/bad", f"{workdir}/c2"
+        )
+    assert Counter(shares.collect()) == Counter(B.commercial_ratio_report(logs, names, classes).collect())
+    batch = catalog_upsert_job(spark, shows, feed, f"{workdir}/batch", f"{workdir}/bad2")
+    assert Counter(found.collect()) == Counter(batch.collect())
 
 
 def test_stream_whose_first_batch_yields_no_words(spark, workdir):
