@@ -457,19 +457,18 @@ def failure_risk(
     warnings = [F.concat(F.lit(f"{c} risen: "), (F.coalesce(c, F.lit(dt.date.max)) <= F.col("date")).cast("string")) for c in counters]
     age = F.concat(F.lit("years on: "), F.coalesce(F.floor(F.col("smart_9_raw") / 8760).cast("string"), F.lit("unknown")))
     seen = running.select(
-        "serial_number", "date", "model", F.explode(F.array(F.concat(F.lit("model: "), "model"), age, *warnings)).alias("trait"),
+        "serial_number", "date", "model", F.array(F.concat(F.lit("model: "), "model"), age, *warnings).alias("traits"),
         F.coalesce(F.col("failed") <= F.date_add("date", days_ahead), F.lit(False)).cast("int").alias("fails"),
     )
     past = seen.where(F.col("date") < F.lit(cutoff))
-    traits = past.groupBy("trait").agg(F.count(F.lit(1)).alias("drives"), F.sum("fails").alias("failures"))
-    # Every drive has one age, so the ages add up to the fleet.
-    fleet = traits.where(F.col("trait").startswith("years on: ")).select(
-        ((F.coalesce(F.sum("failures"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("drives"), F.lit(0)) + 1)).alias("rate")
+    rate = past.select(((F.coalesce(F.sum("fails"), F.lit(0)) + 0.5) / (F.count(F.lit(1)) + 1)).alias("rate")).scalar()
+    counted = past.select("fails", F.explode("traits").alias("trait")).groupBy("trait").agg(
+        F.ln((F.sum("fails") + weight * rate) / ((F.count(F.lit(1)) + weight) * rate)).alias("more")
     )
-    rate = fleet.scalar()
-    drives, failures = (F.coalesce(c, F.lit(0)) for c in ("drives", "failures"))
-    times = (failures + weight * rate) / ((drives + weight) * rate)
-    now = seen.where(F.col("date") == F.lit(cutoff)).join(traits, "trait", "left").withColumn("times", F.ln(times))
-    # Rounded, so that the order of the additions doesn't show.
-    risk = F.round(1 - F.exp(-rate * F.exp(F.sum("times"))), 12)
-    return now.groupBy("serial_number", "model").agg(risk.alias("risk"))
+    # One entry for each model, year of age and counter: a small map, looked up without a join on
+    # traits that most drives share. Traits not met before change nothing.
+    more = counted.select(F.map_from_entries(F.collect_list(F.struct("trait", "more"))).alias("more")).scalar()
+    times = F.aggregate("traits", F.lit(0.0), lambda sum, t: sum + F.coalesce(F.try_element_at(more, t), F.lit(0.0)))
+    # Rounded, so that the last digits of the sums don't show.
+    risk = F.round(1 - F.exp(-rate * F.exp(times)), 12)
+    return seen.where(F.col("date") == F.lit(cutoff)).select("serial_number", "model", risk.alias("risk"))
