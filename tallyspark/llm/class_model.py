@@ -107,11 +107,11 @@ class Places(dict):
 
     def __init__(self, words: Words):
         self.words = words
+        self.by_key = {key: at for at, key in enumerate(words.keys.tolist())}
 
     def __missing__(self, word: bytes) -> int:
-        key = word_key(word)
-        at = int(np.searchsorted(self.words.keys, key))
-        if at == len(self.words.keys) or self.words.keys[at] != key:
+        at = self.by_key.get(word_key(word))
+        if at is None:
             at = -1 - ending(word)
         if len(self) >= MOST_REMEMBERED:
             self.clear()
