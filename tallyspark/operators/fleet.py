@@ -468,7 +468,8 @@ def failure_risk(
     # One entry for each model, year of age and counter: a small map, looked up without a join on
     # traits that most drives share. Traits not met before change nothing.
     more = counted.select(F.map_from_entries(F.collect_list(F.struct("trait", "more"))).alias("more")).scalar()
-    times = F.aggregate("traits", F.lit(0.0), lambda sum, t: sum + F.coalesce(F.try_element_at(more, t), F.lit(0.0)))
+    times = F.aggregate("traits", F.lit(0.0), lambda sum, t: sum + F.coalesce(F.try_element_at("more", t), F.lit(0.0)))
     # Rounded, so that the last digits of the sums don't show.
     risk = F.round(1 - F.exp(-rate * F.exp(times)), 12)
-    return seen.where(F.col("date") == F.lit(cutoff)).select("serial_number", "model", risk.alias("risk"))
+    now = seen.where(F.col("date") == F.lit(cutoff)).withColumn("more", more)
+    return now.select("serial_number", "model", risk.alias("risk"))
