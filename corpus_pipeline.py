@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import bpe, language, lines, mixing, simhash
@@ -18,33 +18,41 @@ from tallyspark.llm.texts import word_count
 from tallyspark.sources.tables import load_table, new_work_dir
 
 
+def _packed(docs: DataFrame, *needed: Column | str) -> DataFrame:
+    """The columns that an operator needs beside the whole row, whose other names thus can't clash."""
+    return docs.select(*needed, F.struct("*").alias("_own"))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is clear: those without letters or between languages go."""
     model = language.learn_languages(docs, "doc_id", "text", "lang")
-    found = language.identify_language(docs, "text", model)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select(*docs.columns)
+    found = language.identify_language(_packed(docs, "text"), "text", model)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select("_own.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that an earlier document has, up to variable fields, out of the later ones."""
-    return lines.drop_repeated_lines(docs, "doc_id", "text").select(*docs.columns)
+    shorter = lines.drop_repeated_lines(_packed(docs, "doc_id", "text"), "doc_id", "text")
+    return shorter.select(F.col("_own").withField("text", F.col("text")).alias("_own")).select("_own.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints differ in three bits or fewer.
+    """Keep one row of each group whose fingerprints differ in three bits or fewer, the first in order.
 
-    Of rows that repeat a doc_id with other texts, only those go that are copies themselves.
+    Rows are numbered and stored first, so that repeated rows and rows without a doc_id can be told
+    apart, also after a lost executor.
     """
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=3)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"), "content")
-    is_copy = (docs["doc_id"] == copies["copy"]) & (F.xxhash64(docs["text"]) == copies["content"])
-    return docs.join(copies, is_copy, "left_anti")
+    path = new_work_dir(spark, "numbered")
+    _packed(docs, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select("row", "_own.text"), "row", "text", shingle=3, radius=3)
+    return rows.join(groups.where("row <> component_id"), "row", "left_anti").select("_own.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin documents until their sources have the wanted shares of the words."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return mixing.mix(sized, "doc_id", "source", F.col("_words")).select(*docs.columns)
+    sized = _packed(docs, "doc_id", "source", word_count(F.col("text")).alias("_words"))
+    return mixing.mix(sized, "doc_id", "source", F.col("_words")).select("_own.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
