@@ -1,11 +1,12 @@
 """Drop lines that repeat across documents, word for word or up to a few words.
 
-A line that an earlier document has word for word goes. Others are compared, as in a log parser, with
-the template they may follow: lines of as many words that agree in a part of them meet at that part,
-and each is compared place by place with the first line there. Fields such as numbers, addresses and
-links may differ freely, but lines that consist mostly of fields, such as rows of a table, only go if
-they are equal. Parts are hashed and lines only joined, so no group of lines is ever gathered in one
-place, however many it has.
+As in a log parser, lines descend a tree of templates: by their number of words first, then by the
+leading words at their start and at a few later places, so that lines may vary anywhere. Numbers,
+addresses and links are fields, which all count as the same word there. At a node each line is
+compared, place by place, with the first line there, the node's template. Lines that don't follow it
+go on to deeper nodes, by more leading words. Lines that consist mostly of fields, such as rows of a
+table, only go if they are equal. Nodes are hashed and lines only joined, so no group of lines is
+ever gathered in one place, however many it has.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from tallyspark.llm.texts import send_few_texts, sent_if_small
@@ -28,7 +30,13 @@ from tallyspark.sources.tables import ensure_scratch_dir, new_work_dir
 FIELD = re.compile(rb"[0-9@]|://|^[^A-Za-z\x80-\xff]*$")
 #: One of so many literal words may differ between lines of one template.
 VARIES = 5
+#: At most so many places of a line, evenly spaced, lead into the tree.
+ENTRIES = 6
+#: How many leading words the nodes of each level share.
+DEPTHS = (4, 8, 16)
 MOST_REMEMBERED = 1 << 17
+#: What tells a line from all others; the content tells rows apart that repeat a key.
+PLACE = ["_key", "_content", "line"]
 
 
 class Codes(dict):
@@ -45,142 +53,150 @@ class Codes(dict):
         return array("I", map(self.__getitem__, words))
 
 
-def part_count(n: int) -> int:
-    """Into how many parts a line of ``n`` words is cut: one more than places may differ, so one agrees."""
-    return n // VARIES + 1
-
-
-def line_paths(line: bytes, codes: Codes, least_words: int) -> list[int]:
-    """Hashes at which a line meets others: an even one of all its words, odd ones of its parts.
-
-    Lines with few literal words have no parts, very short lines no hashes at all.
-    """
-    words = line.split()
-    n = len(words)
-    if n < least_words:
-        return []
-    paths = [xxh64_intdigest(b" ".join(words)) >> 1 << 1]
-    own = codes.of(words)
-    literal = n - own.count(0)
-    if literal >= max(least_words, n / 2) and (literal < n or n >= VARIES):
-        packed, parts = own.tobytes(), part_count(n)
-        cuts = [own.itemsize * (n * i // parts) for i in range(parts + 1)]
-        paths += [xxh64_intdigest(packed[cuts[i] : cuts[i + 1]], n << 32 | i) | 1 for i in range(parts)]
-    return paths
-
-
 def same_template(line: bytes, first: bytes) -> bool:
     """Whether few enough places differ between two lines, given as packed codes."""
     own, other = np.frombuffer(line, np.uint32), np.frombuffer(first, np.uint32)
     return len(own) == len(other) and np.count_nonzero(own != other) * VARIES <= np.count_nonzero(own)
 
 
-def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int = 3) -> DataFrame:
-    """The documents without lines that a document of smaller key has, up to fields and a few words.
+@F.pandas_udf(BooleanType())
+def follows(own: pd.Series, first: pd.Series) -> pd.Series:
+    return pd.Series([same_template(a, b) for a, b in zip(own, first, strict=True)], dtype=bool)
 
-    What a line is dropped for stays in the corpus, and lines that repeat within one document only
-    are left alone. ``dropped_lines`` counts what went. Lines of fewer than ``least_words`` words
-    stay, as do texts that are null and documents without a key. Repeated rows are one document. A
-    document of which every line goes stays with an empty text. An input column named dropped_lines
-    is replaced.
+
+@F.pandas_udf(StringType())
+def without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for texts, dropped in batches:
+        kept = []
+        for t, gone in zip(texts, dropped, strict=True):
+            if t is not None and gone is not None and len(gone):
+                gone = set(gone)
+                t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
+            kept.append(t)
+        yield pd.Series(kept, dtype=object)
+
+
+def coded_lines(keyed: DataFrame, least_words: int) -> DataFrame:
+    """One row for each line of ``least_words`` words or more: its place, a hash of its words, their codes.
+
+    The codes are null if too few words are literal for the line to follow a template.
     """
-    spark = docs.sparkSession
-    ensure_scratch_dir(spark)
-    send_few_texts(spark)
 
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes()
         for batch in batches:
-            rows, numbers, found = array("q"), array("i"), array("Q")
+            rows, numbers, hashes, packed = [], [], array("Q"), []
             for row, t in enumerate(batch.column(2)):
                 for i, line in enumerate((t.as_py() or "").encode("utf-8").split(b"\n")):
-                    own = line_paths(line, codes, least_words)
-                    found.extend(own)
-                    numbers.extend([i] * len(own))
-                    rows.extend([row] * len(own))
-            at = pa.array(np.array(rows, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(numbers, np.int32)), pa.array(np.array(found, np.uint64).view(np.int64))],
-                ["_key", "_content", "line", "path"],
-            )
-
-    def wanted_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codes()
-        for batch in batches:
-            rows, numbers, found = [], [], []
-            for row, (t, wanted) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                own = t.as_py().encode("utf-8").split(b"\n")
-                for i in wanted.as_py():
+                    words = line.split()
+                    if len(words) < least_words:
+                        continue
+                    own = codes.of(words)
                     rows.append(row)
                     numbers.append(i)
-                    found.append(codes.of(own[i].split()).tobytes())
+                    hashes.append(xxh64_intdigest(b" ".join(words)))
+                    packed.append(own.tobytes() if len(own) - own.count(0) >= max(least_words, len(own) / 2) else None)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(numbers, pa.int32()), pa.array(found, pa.binary())],
-                ["_key", "_content", "line", "codes"],
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(numbers, pa.int32()),
+                 pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(packed, pa.binary())],
+                [*PLACE, "words", "codes"],
             )
 
-    @F.pandas_udf("boolean")
-    def agree(own: pd.Series, first: pd.Series) -> pd.Series:
-        return pd.Series([same_template(a, b) for a, b in zip(own, first, strict=True)], dtype=bool)
-
-    @F.pandas_udf("string")
-    def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, dropped in batches:
-            kept = []
-            for t, gone in zip(texts, dropped, strict=True):
-                if t is not None and gone is not None and len(gone):
-                    gone = set(gone)
-                    t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
-                kept.append(t)
-            yield pd.Series(kept, dtype=object)
-
-    content = F.xxhash64(text)  # with the key it tells rows apart that repeat a key
-    place = ["_key", "_content", "line"]
-    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), content.alias("_content"), F.col(text).alias("_text"))
     kind = keyed.schema["_key"].dataType.simpleString()
-    folder = new_work_dir(spark, "lines")
-    keyed.mapInArrow(paths, f"_key {kind}, _content long, line int, path long").write.parquet(folder)
-    places = spark.read.parquet(folder)
+    return keyed.mapInArrow(coded, f"_key {kind}, _content long, line int, words long, codes binary")
+
+
+def nodes(lines: DataFrame, depth: int) -> DataFrame:
+    """The nodes that each line passes: an even one for all its words, odd ones for leading words.
+
+    A line enters at one place more than may differ, up to ``ENTRIES``. So of two short lines of one
+    template, some stretch always agrees.
+    """
+    n = F.expr("length(codes) div 4")
+    entries = F.when(F.col("codes").isNull(), 0).otherwise(F.least(F.floor(n / VARIES) + 1, F.lit(ENTRIES))).cast("int")
+    entered = lines.select(*PLACE, "words", "codes", n.alias("n"), entries.alias("entries")).select(
+        "*", F.explode(F.sequence(F.lit(0), "entries")).alias("entry")
+    )
+    start, end = F.expr("n * (entry - 1) div entries"), F.expr("n * entry div entries")
+    leading = F.col("codes").substr((4 * start + 1).cast("int"), (4 * F.least(end - start, F.lit(depth))).cast("int"))
+    whole = F.col("words").bitwiseAND(F.lit(-2))
+    return entered.select(
+        *PLACE, F.when(F.col("entry") == 0, whole).otherwise(F.xxhash64("n", "entry", leading).bitwiseOR(F.lit(1))).alias("node")
+    )
+
+
+def templates_met(lines: DataFrame, depth: int) -> DataFrame:
+    """For each line that meets one of a smaller key: whether it equals one, and the templates it met."""
+    placed = nodes(lines, depth)
     repeated = (
-        places.groupBy("path").agg(F.min("_key").alias("first"), F.max("_key").alias("last"))
-        .where("first < last").select("path", "first").checkpoint()
+        placed.groupBy("node").agg(F.min("_key").alias("first"), F.max("_key").alias("last"))
+        .where("first < last").select("node", "first").checkpoint()
     )
-    shared = places.join(sent_if_small(repeated), "path").checkpoint()
+    shared = placed.join(sent_if_small(repeated), "node").checkpoint()
     firsts = (
-        shared.where("_key = first and path & 1 = 1")
-        .groupBy("path").agg(F.min(F.struct(*place)).alias("template")).checkpoint()
+        shared.where("_key = first and node & 1 = 1")
+        .groupBy("node").agg(F.min(F.struct(*PLACE)).alias("template")).checkpoint()
     )
-    met = (
-        shared.where("_key > first").join(sent_if_small(firsts), "path", "left")
-        .groupBy(*place).agg(F.bool_or(F.col("path") % 2 == 0).alias("equal"), F.collect_set("template").alias("templates"))
+    return (
+        shared.where("_key > first").join(sent_if_small(firsts), "node", "left")
+        .groupBy(*PLACE).agg(F.bool_or(F.col("node") % 2 == 0).alias("equal"), F.collect_set("template").alias("templates"))
         .checkpoint()
     )
-    pairs = met.where("not equal").select(*place, F.explode("templates").alias("template"))
-    wanted = (
-        pairs.select(*place).union(pairs.select("template.*"))
-        .groupBy("_key", "_content").agg(F.collect_set("line").alias("lines")).checkpoint()
-    )
-    asked = (keyed["_key"] == wanted["_key"]) & (keyed["_content"] == wanted["_content"])
-    coded = (
-        keyed.join(sent_if_small(wanted), asked).select(keyed["_key"], keyed["_content"], "_text", "lines")
-        .mapInArrow(wanted_codes, f"_key {kind}, _content long, line int, codes binary")
-        .dropDuplicates(place).checkpoint()
-    )
-    alike = (
-        pairs.join(coded, place)
-        .join(coded.select(F.struct(*place).alias("template"), F.col("codes").alias("first_codes")), "template")
-        .where(agree("codes", "first_codes")).select(*place, "template").checkpoint()
-    )
-    goes = alike.select(F.struct(*place).alias("template")).distinct()
-    dropped = (
-        met.where("equal").select(*place)
-        .union(alike.join(goes, "template", "left_anti").select(*place))  # only for lines that stay
-        .groupBy("_key", "_content").agg(F.collect_set("line").alias("_gone"))
-    )
+
+
+def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int = 3) -> DataFrame:
+    """The documents without lines that a document of smaller key has, up to fields and a few words.
+
+    What a line is dropped for stays in the corpus, and lines that repeat within one document only
+    are left alone. ``dropped_lines`` counts what went. Lines of fewer than ``least_words`` words
+    stay, as do texts that are null and documents without a key. Repeated rows are one document. A
+    document of which every line goes stays with an empty text. Texts and lines of any length are
+    compared whole, and an empty table gives an empty one. An input column named dropped_lines is
+    replaced.
+    """
+    spark = docs.sparkSession
+    ensure_scratch_dir(spark)
+    send_few_texts(spark)
+    content = F.xxhash64(text)
+    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), content.alias("_content"), F.col(text).alias("_text"))
+    folder = new_work_dir(spark, "lines")
+    coded_lines(keyed, least_words).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+
+    met = templates_met(lines, DEPTHS[0])
+    gone = met.where("equal").select(*PLACE)
+    pairs = met.where("not equal").select(*PLACE, F.explode("templates").alias("template"))
+    asked = pairs.select(*PLACE).union(pairs.select("template.*")).distinct().checkpoint()
+    left = lines.join(sent_if_small(asked), PLACE, "left_semi").dropDuplicates(PLACE).checkpoint()
+    needed = None  # templates that lines were dropped for
+    level = 0
+    while level < len(DEPTHS) and not pairs.isEmpty():  # who meets no one here meets no one deeper down
+        alike = (
+            pairs.join(left.select(*PLACE, "codes"), PLACE)
+            .join(left.select(F.struct(*PLACE).alias("template"), F.col("codes").alias("first_codes")), "template")
+            .where(follows("codes", "first_codes")).select(F.struct(*PLACE).alias("place"), "template")
+        )
+        if needed is not None:
+            alike = alike.join(needed.select(F.col("template").alias("place")), "place", "left_anti")
+        alike = alike.checkpoint()
+        going = alike.select(F.col("place").alias("template")).distinct()
+        dropped = alike.join(going, "template", "left_anti").checkpoint()  # only for lines that stay
+        if dropped.isEmpty():
+            level += 1  # the templates of this level have taken all their lines
+        else:
+            places = dropped.select("place.*").distinct()
+            gone = gone.union(places)
+            found = dropped.select("template").distinct()
+            needed = (found if needed is None else needed.union(found).distinct()).checkpoint()
+            left = left.join(places, PLACE, "left_anti").checkpoint()
+        if level < len(DEPTHS):
+            pairs = templates_met(left, DEPTHS[level]).select(*PLACE, F.explode("templates").alias("template"))
+
+    lost = gone.groupBy("_key", "_content").agg(F.collect_set("line").alias("_gone"))
     kept = docs.drop("dropped_lines").withColumn("_content", content)
-    joined = kept.join(dropped, (kept[key] == dropped["_key"]) & (kept["_content"] == dropped["_content"]), "left")
-    shorter = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(without(F.col(text), F.col("_gone")))
+    joined = kept.join(lost, (kept[key] == lost["_key"]) & (kept["_content"] == lost["_content"]), "left")
+    shorter = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(without_lines(F.col(text), F.col("_gone")))
     return joined.select(
         *[shorter.alias(text) if c == text else kept[c] for c in docs.columns if c != "dropped_lines"],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("dropped_lines"),

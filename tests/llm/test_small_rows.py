@@ -100,6 +100,35 @@ def test_lines_may_vary_anywhere(spark):
     assert {r.doc_id: r.dropped_lines for r in found.collect()} == {0: 0, 1: 1, 2: 0}
 
 
+def test_lines_of_a_chain_go_for_those_that_stay(spark):
+    chain = [[f"w{c}{'abcd'[i // 10]}" for i, c in enumerate("abcdefghij" * 4)]]
+    for step in "xyz":  # each differs from the one before in 8 of 40 words
+        at = 8 * "xyz".index(step)
+        chain.append([f"new{step}{w}" if at <= i < at + 8 else w for i, w in enumerate(chain[-1])])
+    found = lines.drop_repeated_lines(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(chain)], "doc_id int, text string"), "doc_id", "text")
+    assert {r.doc_id: r.dropped_lines for r in found.collect()} == {0: 0, 1: 1, 2: 0, 3: 1}
+
+
+def test_lines_equal_brute_force(spark):
+    """Families of lines with a few words changed: of those that stay, no two follow one template."""
+    rng = np.random.default_rng(12)
+    rows = []
+    for family in range(40):
+        words = np.array([f"{'pqrs'[family % 4]}{'xyz'[family % 3]}{chr(97 + w)}" for w in rng.integers(0, 26, 12 + family % 17)], object)
+        for _ in range(4):
+            own = words.copy()
+            own[rng.integers(0, len(own), len(own) // 10)] = "changed"
+            rows.append(" ".join(own))
+    rng.shuffle(rows)
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"), "doc_id", "text").collect()
+    codes = lines.Codes()
+    packed = [codes.of(r.encode().split()).tobytes() for r in rows]
+    stays = sorted(r.doc_id for r in found if not r.dropped_lines)
+    assert 40 <= len(stays) < len(rows)
+    assert not [(i, j) for i in stays for j in stays if i < j and lines.same_template(packed[j], packed[i])]
+    assert all(any(lines.same_template(packed[r.doc_id], packed[i]) for i in stays if i < r.doc_id) for r in found if r.dropped_lines)
+
+
 def test_components_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(400, 440)]
