@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ ENTRIES = 6
 #: How many leading words the nodes of each level share.
 DEPTHS = (4, 8, 16)
 MOST_REMEMBERED = 1 << 17
+#: Up to so many lines that meet others, and bytes of their codes, are sent to all executors.
+MOST_SENT = 50_000
+MOST_SENT_BYTES = 32 << 20
 #: What tells a line from all others; the content tells rows apart that repeat a key.
 PLACE = ["_key", "_content", "line"]
 
@@ -126,22 +130,29 @@ def nodes(lines: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def templates_met(lines: DataFrame, depth: int) -> DataFrame:
-    """For each line that meets one of a smaller key: whether it equals one, and the templates it met."""
-    placed = nodes(lines, depth)
+def repeated_nodes(lines: DataFrame) -> DataFrame:
+    """The lines that share a node of the first level with another document, and its smallest key."""
+    placed = nodes(lines, DEPTHS[0])
     repeated = (
         placed.groupBy("node").agg(F.min("_key").alias("first"), F.max("_key").alias("last"))
         .where("first < last").select("node", "first").checkpoint()
     )
-    shared = placed.join(sent_if_small(repeated), "node").checkpoint()
+    return placed.join(sent_if_small(repeated), "node").checkpoint()
+
+
+def lines_of_templates(lines: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lines that follow the template of a node on any level, as pairs of places."""
+    placed = reduce(DataFrame.union, [nodes(lines, depth) for depth in DEPTHS]).where("node & 1 = 1")
     firsts = (
-        shared.where("_key = first and node & 1 = 1")
-        .groupBy("node").agg(F.min(F.struct(*PLACE)).alias("template")).checkpoint()
+        placed.groupBy("node").agg(F.min(F.struct(*PLACE)).alias("template"), F.max("_key").alias("last"))
+        .where("template._key < last").select("node", "template")
     )
+    met = placed.join(send(firsts), "node").where("_key > template._key")
+    pairs = met.select(F.struct(*PLACE).alias("place"), "template").distinct()
+    coded = lines.select(F.struct(*PLACE).alias("place"), "codes")
     return (
-        shared.where("_key > first").join(sent_if_small(firsts), "node", "left")
-        .groupBy(*PLACE).agg(F.bool_or(F.col("node") % 2 == 0).alias("equal"), F.collect_set("template").alias("templates"))
-        .checkpoint()
+        pairs.join(send(coded), "place").join(send(coded.toDF("template", "first_codes")), "template")
+        .where(follows("codes", "first_codes")).select("place", "template").checkpoint()
     )
 
 
@@ -164,34 +175,26 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, least_words: int =
     coded_lines(keyed, least_words).write.parquet(folder)
     lines = spark.read.parquet(folder)
 
-    met = templates_met(lines, DEPTHS[0])
-    gone = met.where("equal").select(*PLACE)
-    pairs = met.where("not equal").select(*PLACE, F.explode("templates").alias("template"))
-    asked = pairs.select(*PLACE).union(pairs.select("template.*")).distinct().checkpoint()
-    left = lines.join(sent_if_small(asked), PLACE, "left_semi").dropDuplicates(PLACE).checkpoint()
-    needed = None  # templates that lines were dropped for
-    level = 0
-    while level < len(DEPTHS) and not pairs.isEmpty():  # who meets no one here meets no one deeper down
-        alike = (
-            pairs.join(left.select(*PLACE, "codes"), PLACE)
-            .join(left.select(F.struct(*PLACE).alias("template"), F.col("codes").alias("first_codes")), "template")
-            .where(follows("codes", "first_codes")).select(F.struct(*PLACE).alias("place"), "template")
-        )
+    shared = repeated_nodes(lines)
+    equal = shared.where("node & 1 = 0 and _key > first").select(*PLACE).distinct().checkpoint()
+    alone = shared.where("node & 1 = 1").select(*PLACE).distinct().join(sent_if_small(equal), PLACE, "left_anti").checkpoint()
+    left = lines.join(sent_if_small(alone), PLACE, "left_semi").dropDuplicates(PLACE).checkpoint()
+    rows, size = left.agg(F.count("codes"), F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()
+    send = F.broadcast if rows <= MOST_SENT and size <= MOST_SENT_BYTES else lambda table: table
+    gone, needed = equal, None  # needed: templates that lines were dropped for
+    while rows:
+        alike = lines_of_templates(left, send)
         if needed is not None:
-            alike = alike.join(needed.select(F.col("template").alias("place")), "place", "left_anti")
-        alike = alike.checkpoint()
+            alike = alike.join(send(needed.toDF("place")), "place", "left_anti")
         going = alike.select(F.col("place").alias("template")).distinct()
-        dropped = alike.join(going, "template", "left_anti").checkpoint()  # only for lines that stay
+        dropped = alike.join(send(going), "template", "left_anti").checkpoint()  # only for lines that stay
         if dropped.isEmpty():
-            level += 1  # the templates of this level have taken all their lines
-        else:
-            places = dropped.select("place.*").distinct()
-            gone = gone.union(places)
-            found = dropped.select("template").distinct()
-            needed = (found if needed is None else needed.union(found).distinct()).checkpoint()
-            left = left.join(places, PLACE, "left_anti").checkpoint()
-        if level < len(DEPTHS):
-            pairs = templates_met(left, DEPTHS[level]).select(*PLACE, F.explode("templates").alias("template"))
+            break
+        places = dropped.select("place.*").distinct()
+        gone = gone.union(places)
+        found = dropped.select("template")
+        needed = (found if needed is None else needed.union(found)).distinct().checkpoint()
+        left = left.join(send(places), PLACE, "left_anti").checkpoint()
 
     lost = gone.groupBy("_key", "_content").agg(F.collect_set("line").alias("_gone"))
     kept = docs.drop("dropped_lines").withColumn("_content", content)
