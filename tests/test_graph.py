@@ -38,3 +38,15 @@ def test_components_match_union_find(spark):
     all_nodes = spark.createDataFrame([(n,) for n in nodes], "node string")
     got = {r["node"]: (r["component"], r["component_size"]) for r in connected_components(df, all_nodes).collect()}
     assert got == union_find(nodes, memberships)
+
+
+def test_a_long_chain_keeps_the_plan_small(spark):
+    """Guessed sizes that multiply in every round once filled the driver's memory on such a chain."""
+    names = [f"N{i:03d}" for i in range(200)]
+    random.Random(5).shuffle(names)
+    memberships = [(name, f"h{i + end}") for i, name in enumerate(names) for end in (0, 1)]
+    groups = connected_components(
+        spark.createDataFrame(memberships, "node string, hub string"), spark.createDataFrame([(n,) for n in names], "node string")
+    )
+    assert {tuple(r) for r in groups.collect()} == {(n, "N000", 200) for n in names}
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
