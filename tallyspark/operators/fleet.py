@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Most drive-days that one task holds in memory, some 100 to 400 bytes each.
+ROWS_PER_TASK = 500_000
+
 GIB = 1024**3
 TIB = 1024**4
 
@@ -43,12 +46,17 @@ def dedup_drive_days(
 
     Copies agree on every column, so a distinct over the narrowed columns keeps exactly one row
     per key; it runs as a hash aggregate with map-side partial de-duplication. With ``by_drive``
-    the rows are dealt out by drive, which later steps for each drive use without a shuffle.
+    the rows are dealt out by drive, which later steps for each drive use without a shuffle. Their
+    number sets the number of tasks: drive-days compress so well that tasks of a set size in bytes, which
+    Spark would choose, hold too many of them. Counting reads no columns.
     """
     if columns is not None:
         keep = ["date", "serial_number"] + [c for c in columns if c not in ("date", "serial_number")]
         drive_days = drive_days.select(*keep)
-    return (drive_days.repartition("serial_number") if by_drive else drive_days).distinct()
+    if by_drive:
+        tasks = max(drive_days.sparkSession.sparkContext.defaultParallelism, -(-drive_days.count() // ROWS_PER_TASK))
+        drive_days = drive_days.repartition(tasks, "serial_number")
+    return drive_days.distinct()
 
 
 def distinct_rows(drive_days: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import fleet as FL
 
@@ -96,3 +97,11 @@ def test_daily_status_and_quarters(days):
     assert status[day(2)] == (1, 1, 2.0, 1)
     quarters = {(r["year"], r["quarter"], r["model"]): (r["drive_days"], r["failures"]) for r in FL.drive_days_by_quarter(days).collect()}
     assert quarters[(2022, "Q3", "M1")] == (3, 1)
+
+
+@pytest.mark.parametrize("job", [FL.drive_lifecycle])
+def test_tasks_hold_a_bounded_number_of_drive_days(spark, days, job, monkeypatch):
+    """More drive-days make more tasks, however few bytes they take once compressed."""
+    monkeypatch.setattr(FL, "ROWS_PER_TASK", 100)
+    many = days.crossJoin(spark.range(200)).withColumn("serial_number", F.concat("serial_number", F.col("id").cast("string")))
+    assert job(many).rdd.getNumPartitions() == len(ROWS) * 200 // 100
