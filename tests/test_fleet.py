@@ -99,7 +99,7 @@ def test_daily_status_and_quarters(days):
     assert quarters[(2022, "Q3", "M1")] == (3, 1)
 
 
-@pytest.mark.parametrize("job", [FL.drive_lifecycle, FL.reallocation_jumps])
+@pytest.mark.parametrize("job", [FL.drive_lifecycle, FL.reallocation_jumps, FL.temperature_trends])
 def test_tasks_hold_a_bounded_number_of_drive_days(spark, days, job, monkeypatch):
     """More drive-days make more tasks, however few bytes they take once compressed."""
     monkeypatch.setattr(FL, "ROWS_PER_TASK", 100)
