@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Opening a document's file takes about as long as reading so many bytes. With Spark's 4 MB, a task
+#: would get some 30 documents.
+OPENING_BYTES = 1 << 16
+
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """file_name and body of every file of a folder that keeps each document in a file of its own.
@@ -16,12 +20,17 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     The name has no folders. Empty files have an empty body, and files that aren't UTF-8 a null one.
     Spark packs many small files into a task and never splits one.
     """
-    files = spark.read.format("binaryFile").load(path)
+    # What opening a file counts for is a setting of the session, so the reader has one of its own.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.openCostInBytes", OPENING_BYTES)
+    files = reader.read.format("binaryFile").load(path)
     read = files.select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-    # The reader leaves empty files out, though it lists them.
-    listed = [(unquote(file).replace("file:///", "file:/"),) for file in files.inputFiles()]
+    # The reader leaves empty files out, though it lists them. Their names, URIs without line feeds, come as
+    # one text: fetched one by one, they would take longer than reading the files.
+    names = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    listed = [(unquote(file).replace("file:///", "file:/"),) for file in names.split("\n") if file]
     empty = spark.createDataFrame(listed, "path string").join(files.select("path"), "path", "left_anti")
-    every = read.unionByName(empty.withColumn("body", F.lit("")))
+    every = empty.withColumn("body", F.lit("")).unionByName(read)
     return every.select(F.substring_index("path", "/", -1).alias("file_name"), "body")
 
 

@@ -75,6 +75,14 @@ def test_broken_files_are_named_and_the_others_read(spark, workdir):
     }
 
 
+def test_many_small_files_share_tasks(spark, workdir):
+    for i in range(640):
+        write_text(f"{workdir}/archive/{i}.json", "{}" if i else "")
+    loaded = plans.load_show_files(spark, f"{workdir}/archive")
+    assert loaded.count() == 640
+    assert loaded.rdd.getNumPartitions() < 20
+
+
 def test_schema_report(spark):
     from pyspark.sql.types import StructType
 
