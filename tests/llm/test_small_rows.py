@@ -67,6 +67,14 @@ def test_tokens_match_tiktoken_and_decode(docs, empty):
     assert bpe.encode(empty, "text", vocabulary).count() == 0
 
 
+def test_short_pieces_merge_like_long_ones():
+    ranks = {bytes([b]): b for b in b"abc"} | {p: 300 + i for i, p in enumerate([b"ab", b"aa", b"bc", b"aab", b"abab", b"ca", b"caa"])}
+    rng = np.random.default_rng(3)
+    for size in range(40):
+        piece = bytes(rng.choice(list(b"abc"), size).tolist())
+        assert bpe.merged_short(piece, ranks) == bpe.merged(piece, ranks)
+
+
 def test_perfect_hash_fills_every_slot():
     keys = [str(i).encode() for i in range(2000)]
     table = bpe.PerfectHash(keys)
