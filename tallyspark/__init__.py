@@ -10,15 +10,6 @@ Subpackages:
   text, TV show documents, drive fleet statistics, weather readings and exact fractions.
 * ``plans`` -- the named queries: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 * ``streaming`` -- incremental versions of some queries built on Structured Streaming.
-
-Functions that run inside Spark tasks travel to the Python workers by value, so the workers don't need
-this package.
 """
 
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 __version__ = "0.1.0"

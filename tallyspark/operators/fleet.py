@@ -10,13 +10,18 @@ aggregate of that de-duplication collapses copies map-side.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Functions of this module travel to the Python workers by value, so the workers don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Most drive-days that one task holds in memory, some 100 to 400 bytes each.
 ROWS_PER_TASK = 500_000
 
