@@ -2,8 +2,10 @@
 
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +139,17 @@ def test_lines_equal_brute_force(spark):
     assert all(any(lines.same_template(packed[r.doc_id], packed[i]) for i in stays if i < r.doc_id) for r in found if r.dropped_lines)
 
 
+def test_lines_that_meet_no_other_are_not_stored(spark, workdir, monkeypatch):
+    def own(i):
+        return " ".join(f"{w}{''.join('abcdefghij'[int(d)] for d in str(i))}" for w in "klmnopqrstuv")
+
+    rows = [(i, own(i) + ("\na line that two documents have" if i < 2 else "")) for i in range(300)]
+    monkeypatch.setattr(lines, "new_work_dir", lambda *_: f"{workdir}/lines")
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id", "text")
+    assert {r.doc_id for r in found.where("dropped_lines > 0").collect()} == {1}
+    assert 2 <= sum(pq.read_metadata(f).num_rows for f in Path(workdir).rglob("*.parquet") if f.is_file()) < 10
+
+
 def test_components_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(400, 440)]
