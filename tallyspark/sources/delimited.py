drive_quarter_ingest: look for overlong rows only in files that may have them

Symptom: the load of quarterly drive files parsed every CSV file twice, once for the table and once for rows with more fields than their header.
Evidence: on 2,997,071 drive-days it read 20,979,506 rows; the second parse took 8 task seconds and found nothing, and the search for header lines sorted all lines.
Fix: the job that finds the header lines also counts separators, so files without overlong rows are parsed once; it now aggregates by hash instead of sorting.
Effect: at 1 GB of input CPU 480 -> 463 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 6.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2199 -> 1657 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 50.52 -> 36.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 529 -> 404 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 6.08 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -92,19 +92,27 @@ def read_delimited_as_text(
 
 
 def files_by_header(
-    spark: SparkSession, path: str, sep: str = ",", quote: str | None = None
-) -> dict[tuple[str, ...], list[str]]:
+    spark: SparkSession, path: str, sep: str = ",", quote: str | None = None, multi_line: bool = False
+) -> dict[tuple[tuple[str, ...], bool], list[str]]:
     """The files of a delivery under the columns that their own header lines name, in file order.
 
+    Beside the columns stands whether rows of these files may have more fields. A line has at most one field
+    more than separators, quoted ones included; with ``multi_line`` rows go beyond a line, so any file may.
     One job finds the first line of every file that isn't blank; files without one are left out.
     """
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-    # The start of a file is read by one task from front to back, so the first line seen is the first.
-    first = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("line"))
-    found: dict[tuple[str, ...], list[str]] = {}
-    for file, line in sorted(first.collect()):
+    lines, at_start = spark.read.text(path).where("trim(value) <> ''"), F.col("_metadata.file_block_start") == 0
+    separators = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(sep), F.lit("")))
+    if multi_line:
+        lines, separators = lines.where(at_start), F.lit(0)
+    # The start of a file is read by one task from front to back, so the first line seen is the first. With a set of
+    # the few counts, unlike their maximum, Spark aggregates by hash and doesn't sort the lines.
+    first = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.first(F.when(at_start, F.col("value")), ignorenulls=True).alias("line"), F.collect_set(separators).alias("counts")
+    )
+    found: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for file, line, counts in sorted(first.where("line is not null").collect()):
         header = next(csv.reader([line.lstrip("\ufeff")], delimiter=sep, quotechar=quote or '"'))
-        found.setdefault(tuple(header), []).append(unquote(file))
+        found.setdefault((tuple(header), multi_line or max(counts) >= len(header)), []).append(unquote(file))
     return found
 
 
@@ -125,14 +133,16 @@ def read_delivery(
     a file lacks a ``required`` column.
     """
     frames = []
-    for header, files in files_by_header(spark, path, sep=sep, quote=quote).items():
+    for (header, longer), files in files_by_header(spark, path, sep=sep, quote=quote, multi_line=multi_line).items():
         require_columns(header, required, path)
         # The reader keeps the text of a row whose number of fields is not that of the schema.
+        beyond = ["_next", "_corrupt_record"] if longer else []
         rows = read_delimited_as_text(
-            spark, files, [*header, "_next", "_corrupt_record"], sep=sep, quote=quote, multi_line=multi_line, **options
+            spark, files, [*header, *beyond], sep=sep, quote=quote, multi_line=multi_line, **options
         )
-        surplus = F.when(F.col("_next").isNotNull(), F.coalesce("_corrupt_record", "_next"))
-        frames.append(rows.select(*[F.col(f"`{c}`") for c in header], surplus.alias("surplus")))
+        # Where no row can be longer, Spark knows that surplus is null and doesn't read the files to look for it.
+        surplus = F.when(F.col("_next").isNotNull(), F.coalesce("_corrupt_record", "_next")) if longer else F.lit(None)
+        frames.append(rows.select(*[F.col(f"`{c}`") for c in header], surplus.cast("string").alias("surplus")))
     if not frames:
         raise ValueError(f"{path}: no file with a header")
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,11 +1,13 @@
 """Loads of orders and customers as they are delivered; all rows are made up for the test."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from tallyspark.plans import orders as O
-from tallyspark.sources.delimited import read_undeclared
+from tallyspark.plans.fleet import ingest_quarter_folders
+from tallyspark.sources.delimited import read_delivery, read_undeclared
 from tests.test_sources import write_text
 
 NIGHT = dt.datetime(2021, 3, 14, 2, 30, 0, 123456)  # an hour that clocks in New York skip
@@ -81,3 +83,23 @@ def test_drive_rows_beyond_their_header_are_quarantined(spark, workdir):
     assert ingest_quarter_folders(spark, [f"{workdir}/q3"], f"{workdir}/days").count() == 1
     rejected = spark.read.parquet(f"{workdir}/days_quarantine")
     assert [tuple(r) for r in rejected.collect()] == [(*good.split(","), "more")]
+
+
+def test_only_files_with_longer_rows_are_searched_for_surplus(spark, workdir):
+    write_text(f"{workdir}/in/a.csv", 'id,name\n1,a\n\n2\n3,\n')
+    write_text(f"{workdir}/in/b.csv", 'id,name\n4,"d,d"\n')
+    write_text(f"{workdir}/in/c.csv", "name,id\ne,5,more\nf,6\n")
+    rows = read_delivery(spark, f"{workdir}/in")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("1", "a", None), ("2", None, None), ("3", None, None), ("4", "d,d", None), ("5", "e", "more"), ("6", "f", None),
+    ]
+    assert [os.path.basename(f) for f in sorted(rows.where("surplus is not null").inputFiles())] == ["b.csv", "c.csv"]
+
+
+def test_a_quarter_without_longer_rows_has_an_empty_quarantine(spark, workdir):
+    write_text(f"{workdir}/q3/a.csv", "date,serial_number,model,capacity_bytes,failure\n2022-07-01,s1,M,,0\n2022-07-01,s1,M,,0\n2022-07-02,,M,5,1\n")
+    days = ingest_quarter_folders(spark, [f"{workdir}/q3"], f"{workdir}/days")
+    first, second = dt.date(2022, 7, 1), dt.date(2022, 7, 2)
+    assert sorted(map(tuple, days.collect()), key=str) == [(first, "s1", "M", None, 0), (first, "s1", "M", None, 0), (second, None, "M", 5, 1)]
+    rejected = spark.read.parquet(f"{workdir}/days_quarantine")
+    assert rejected.columns == ["date", "serial_number", "model", "capacity_bytes", "failure", "surplus"] and rejected.count() == 0
