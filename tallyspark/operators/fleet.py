@@ -429,16 +429,20 @@ def median_slope(day: pd.Series, value: pd.Series) -> float:
 def temperature_trends(drive_days: DataFrame, reading: str = "smart_194_raw") -> DataFrame:
     """Per drive: its latest model, its temperature readings and their trend in degrees per day.
 
-    The trend is null with fewer than two readings. Rows are dealt out by drive once, and both
-    aggregates and their join work on that.
+    The trend is null with fewer than two readings; rows without a serial number belong to no drive. Rows are
+    dealt out by drive and read once: Spark can't mix its own aggregates with one in Python, so a window over
+    each drive's days finds its model and number of readings.
     """
-    days = dedup_drive_days(drive_days, ["model", reading], by_drive=True)
-    drives = days.groupBy("serial_number").agg(
-        F.max(F.struct("date", "model"))["model"].alias("model"), F.count(reading).alias("readings")
+    days = dedup_drive_days(drive_days, ["model", reading], by_drive=True).where("serial_number is not null")
+    drive = Window.partitionBy("serial_number")
+    readings = days.select(
+        "serial_number", "date", reading,
+        F.max(F.struct("date", "model")).over(drive)["model"].alias("model"), F.count(reading).over(drive).alias("readings"),
     )
     trend = F.pandas_udf(median_slope, "double")
-    trends = days.groupBy("serial_number").agg(trend(F.unix_date("date"), F.col(reading)).alias("degrees_per_day"))
-    return drives.join(trends, "serial_number").select("serial_number", "model", "readings", "degrees_per_day")
+    return readings.groupBy("serial_number", "model", "readings").agg(
+        trend(F.unix_date("date"), F.col(reading)).alias("degrees_per_day")
+    )
 
 
 def failure_risk(

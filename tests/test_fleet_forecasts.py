@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import fleet as FL
 from tallyspark.sources.tables import load_table
+from tests.test_plans import plan
 
 START = dt.date(2022, 7, 1)
 SCHEMA = (
@@ -50,6 +51,20 @@ def test_one_false_reading_does_not_bend_a_trend(spark):
     assert got == {"a": ("M", 30, 0.5), "b": ("N", 1, None), "c": ("M", 0, None)}
 
 
+def test_trends_of_odd_rows(spark):
+    days = [(0, "a", "M", 0, None, None, None, 30), (2, "a", None, 0, None, None, None, 34), (0, None, "M", 0, None, None, None, 5)]
+    days += [(0, "b", "M", 0), (1, "b", "M", 0, None, None, None, 9), (1, "b", "N", 0, None, None, None, 9)]  # one day with two models
+    df = drive(spark, days)
+    got = {r.serial_number: tuple(r)[1:3] for r in FL.temperature_trends(df).collect()}
+    assert got == {"a": (None, 2), "b": ("N", 2)}
+    assert FL.temperature_trends(df.where("serial_number = 'a'")).first().degrees_per_day == 2.0
+    assert FL.temperature_trends(df.limit(0)).collect() == []
+
+
+def test_trends_read_the_dealt_out_rows_once(spark, tiny_dir):
+    assert plan(FL.temperature_trends(load_table(spark, tiny_dir, "drive_days"))).count("Arguments: hashpartitioning(") == 1
+
+
 def test_risk_finds_the_weak_model_and_ignores_the_future(spark):
     rng, days = np.random.default_rng(4), []
     for i in range(300):
