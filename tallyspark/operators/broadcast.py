shared_airtime_by_service: count shared seconds without a join back

Symptom: the query shuffled its segments seven times, as it added up each title's seconds apart from the segments and joined them back.
Evidence: on 496,609 log rows it wrote and read 149 MB of shuffle, read 1,489,827 rows in three scans and held up to 42 MB in a task.
Fix: windows count the shared seconds on the segments themselves, one shuffle for each service's order and one for each title's; airtime comes straight from the scan that lists the services. Days are cut in quarters so that a title on air everywhere is spread over tasks.
Effect: at 1 GB of input CPU 401 -> 258 s, shuffle 1.82 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1382 -> 723 s, shuffle 11.57 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.49 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 434 -> 275 s, shuffle 1.73 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -447,8 +447,9 @@ def commercial_breaks(logs: DataFrame, classes: DataFrame, codes: Sequence[str]
     )
 
 
-#: Seconds of a day, and a time of day from 00:00:00 to 23:59:59.
+#: Seconds of a day and of its quarters, and a time of day from 00:00:00 to 23:59:59.
 DAY = 86_400
+QUARTER_DAY = DAY // 4
 TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -460,36 +461,41 @@ def _second_of_day(time: str) -> Column:
 def shared_airtime(logs: DataFrame) -> DataFrame:
     """Per service: seconds on air, and those at which another service runs the same title.
 
-    A segment that ends earlier than it starts goes on from midnight, under the same date. Segments are
-    first added up to changes at the seconds where they start and end. From these come, for each date and
-    title, the seconds so far at which two or more services ran it; a segment's share is that count at its
-    end less that at its start. Windows and join thus see at most one row for each second of a day and
-    service, however many segments a title has.
+    A segment that ends earlier than it starts goes on from midnight, under the same date. Segments with a title
+    become changes at the seconds where they start and end. From these come, for each date and title, the seconds
+    so far at which two or more services ran it; a segment's share is that count at its end less that at its
+    start. Days are cut in quarters, each counted by itself, so that a title on air everywhere all day is not
+    the work of one task.
     """
     start, end = _second_of_day("StartTime"), _second_of_day("EndTime")
-    within = F.struct(start.alias("at"), F.lit(1).alias("on")), F.struct(end.alias("at"), F.lit(-1).alias("on"))
-    over = F.struct(F.lit(0).alias("at"), F.lit(1).alias("on")), F.struct(F.lit(DAY).alias("at"), F.lit(-1).alias("on"))
-    edges = F.when(start < end, F.array(*within)).when(start > end, F.array(*within, *over))
+    length = F.when(start > end, end - start + DAY).otherwise(end - start)
+    # A missing service has no airtime of its own, but others can share theirs with it.
+    aired = logs.groupBy("LogServiceID").agg(F.sum(F.when(F.col("LogServiceID").isNotNull(), length)).alias("airtime_seconds"))
+
+    within = F.struct(start.alias("since"), end.alias("until"))
+    over = F.struct(start.alias("since"), F.lit(DAY).alias("until")), F.struct(F.lit(0).alias("since"), end.alias("until"))
+    spans = F.when(start < end, F.array(within)).when(start > end, F.array(*over))
+    first, last = F.floor(F.col("since") / QUARTER_DAY), F.floor((F.col("until") - 1) / QUARTER_DAY)
+    opens = F.col("quarter") * QUARTER_DAY
+    edges = F.array(
+        F.struct(F.greatest("since", opens).alias("at"), F.lit(1).alias("on")),
+        F.struct(F.least("until", opens + QUARTER_DAY).alias("at"), F.lit(-1).alias("on")),
+    )
+    group = ["LogDate", "ProgramTitle", "quarter"]
     changes = (
-        logs.select("LogServiceID", "LogDate", "ProgramTitle", F.inline(edges))
-        .groupBy("LogServiceID", "LogDate", "ProgramTitle", "at")
-        .agg(F.sum("on").alias("on"))
-    )
-    own = Window.partitionBy("LogDate", "ProgramTitle", "LogServiceID").orderBy("at")
-    running = changes.where("ProgramTitle is not null").withColumn("runs", (F.sum("on").over(own) > 0).cast("int"))
+        logs.where("LogDate is not null AND ProgramTitle is not null")
+        .select("LogServiceID", "LogDate", "ProgramTitle", F.inline(spans))
+        .where("since < until")
+        .withColumn("quarter", F.explode(F.sequence(first, last)))
+        .select("LogServiceID", *group, F.inline(edges))
+    )
+    own, title = Window.partitionBy(*group, "LogServiceID").orderBy("at"), Window.partitionBy(*group).orderBy("at")
+    running = changes.withColumn("runs", (F.sum("on").over(own) > 0).cast("int"))
     turned = running.withColumn("turned", F.col("runs") - F.lag("runs", 1, 0).over(own))
-    seconds = turned.groupBy("LogDate", "ProgramTitle", "at").agg(F.sum("turned").alias("turned"))
-    title = Window.partitionBy("LogDate", "ProgramTitle").orderBy("at")
-    spans = seconds.select(
-        "LogDate", "ProgramTitle", "at",
-        F.when(F.sum("turned").over(title) > 1, F.lead("at").over(title) - F.col("at")).otherwise(0).alias("span"),
-    )
-    before = F.coalesce(F.sum("span").over(title.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    so_far = spans.select("LogDate", "ProgramTitle", "at", before.alias("shared"))
-    times = changes.join(so_far, ["LogDate", "ProgramTitle", "at"], "left")
-    sums = times.groupBy("LogServiceID").agg(
-        (-F.sum(F.col("on") * F.col("at"))).alias("airtime_seconds"),
-        (-F.sum(F.col("on") * F.coalesce("shared", F.lit(0)))).alias("shared_seconds"),
-    )
-    services = logs.select("LogServiceID").distinct().join(sums, "LogServiceID", "left").na.fill(0)
+    # Of several changes at one second only the last is followed by a later second, so its time counts once.
+    span = F.when(F.sum("turned").over(title) > 1, F.lead("at").over(title) - F.col("at")).otherwise(0)
+    before = F.coalesce(F.sum("span").over(title.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    so_far = turned.withColumn("span", span).withColumn("shared", before)
+    sums = so_far.groupBy("LogServiceID").agg((-F.sum(F.col("on") * F.col("shared"))).alias("shared_seconds"))
+    services = aired.join(sums, "LogServiceID", "left").na.fill(0)
     return services.withColumn("shared_ratio", F.try_divide("shared_seconds", "airtime_seconds"))

@@ -9,6 +9,7 @@ import pytest
 
 from tallyspark.operators import broadcast as B
 from tallyspark.operators import weather as W
+from tests.test_plans import plan
 
 DAY = dt.date(2022, 7, 1)
 
@@ -59,6 +60,29 @@ def test_shared_airtime(spark):
     assert {r[0]: tuple(r)[1:] for r in B.shared_airtime(logs).collect()} == want
 
 
+LOGS = "LogServiceID long, LogDate date, ProgramTitle string, StartTime string, EndTime string"
+
+
+def test_shared_airtime_of_long_and_odd_rows(spark):
+    rows = [
+        (1, DAY, "A", "05:00:00", "19:00:00"), (2, DAY, "A", "22:00:00", "06:30:00"), (2, DAY, "A", "11:59:59", "12:00:01"),
+        (3, DAY, "B", "00:00:00", "23:59:59"), (3, DAY, "B", "00:00:00", "23:59:59"), (4, DAY, "B", "18:00:00", "00:00:00"),
+        (None, DAY, "C", "01:00:00", "02:00:00"), (5, DAY, "C", "01:30:00", "03:00:00"), (6, None, "A", "05:00:00", "06:00:00"),
+        (7, None, "A", "05:00:00", "06:00:00"), (8, DAY, "A", None, "06:00:00"),
+    ]
+    got = {r[0]: tuple(r)[1:3] for r in B.shared_airtime(spark.createDataFrame(rows, LOGS)).collect()}
+    assert got == {
+        0: (0, 0), 1: (50400, 5402), 2: (30602, 5402), 3: (2 * 86399, 2 * 21599), 4: (21600, 21599), 5: (5400, 1800),
+        6: (3600, 0), 7: (3600, 0), 8: (0, 0),
+    }
+    assert B.shared_airtime(spark.createDataFrame([], LOGS)).collect() == []
+
+
+def test_shared_airtime_deals_out_changes_twice_and_totals_once(spark):
+    """Two shuffles for a service's and a title's own order, two for the totals of services."""
+    assert plan(B.shared_airtime(spark.createDataFrame([], LOGS))).count("Arguments: hashpartitioning(") <= 4
+
+
 @pytest.mark.parametrize("year", [2019, 2020])
 def test_readings_on_a_curve_give_it_back(spark, year):
     days = 366 if year == 2020 else 365
